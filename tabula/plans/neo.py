@@ -23,6 +23,7 @@ from tabula.operators.quarantine import quarantine
 from tabula.operators.split import assign_part
 from tabula.operators.versions import latest_versions, write_current
 from tabula.plans import workflows
+from tabula.plans.sqltext import is_nan
 from tabula.session import fresh_dir
 
 TABLE = "neo_approaches"
@@ -181,18 +182,18 @@ def neo_quarantine_incomplete(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path).select("approach_id", "ingested_at", "reason")
 
 
-NEO_QUARANTINE_INCOMPLETE_SQL = """
+NEO_QUARANTINE_INCOMPLETE_SQL = f"""
 SELECT approach_id, ingested_at,
   CASE WHEN label IS NULL THEN 'label_missing'
        WHEN est_diameter_min IS NULL OR est_diameter_max IS NULL THEN 'diameter_missing'
        WHEN relative_velocity IS NULL THEN 'velocity_missing'
        WHEN miss_distance IS NULL THEN 'miss_distance_missing'
-       WHEN absolute_magnitude IS NULL OR isnan(absolute_magnitude) THEN 'magnitude_missing'
+       WHEN absolute_magnitude IS NULL OR {is_nan('absolute_magnitude')} THEN 'magnitude_missing'
   END AS reason
 FROM neo_approaches
 WHERE label IS NULL OR est_diameter_min IS NULL OR est_diameter_max IS NULL
    OR relative_velocity IS NULL OR miss_distance IS NULL
-   OR absolute_magnitude IS NULL OR isnan(absolute_magnitude)
+   OR absolute_magnitude IS NULL OR {is_nan('absolute_magnitude')}
 """
 
 

@@ -17,6 +17,7 @@ from tabula import catalog
 from tabula.catalog import WINE_MEASUREMENTS
 from tabula.operators import cleaning, features, inspection, metrics, models
 from tabula.plans import workflows
+from tabula.plans.sqltext import is_nan, present
 from tabula.session import fresh_dir
 from tabula.sources import views
 
@@ -25,10 +26,7 @@ ALL_COLUMNS = ["sample_id", *WINE_MEASUREMENTS, "quality"]
 
 
 def _all_present(cols) -> str:
-    return " AND ".join(
-        f"{c} IS NOT NULL" + ("" if c in ("sample_id", "quality") else f" AND NOT isnan({c})")
-        for c in cols
-    )
+    return " AND ".join(present(c, floating=c not in ("sample_id", "quality")) for c in cols)
 
 
 # Rows with no NULL and no NaN in any column, as DuckDB SQL.
@@ -63,7 +61,7 @@ def wine_describe(spark: SparkSession, data_dir: str) -> DataFrame:
 def _describe_sql(cols) -> str:
     parts = []
     for c in cols:
-        v = c if c == "quality" else f"CASE WHEN isnan({c}) THEN NULL ELSE {c} END"
+        v = c if c == "quality" else f"CASE WHEN {is_nan(c)} THEN NULL ELSE {c} END"
         parts.append(
             f"SELECT '{c}' AS name, count({v}) AS n, avg({v}) AS mean, "
             f"stddev_samp({v}) AS stddev, min({v})::DOUBLE AS min, max({v})::DOUBLE AS max "

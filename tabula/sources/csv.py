@@ -121,7 +121,7 @@ def ingest_csv(
         .when(any_of(missing), F.lit("missing"))
         .when(any_of(nan), F.lit("nan"))
     )
-    checked = parsed.select("line", *typed).withColumn("reason", reason)
+    checked = parsed.select("line", *typed, reason.alias("reason"))
     # Both outputs come from one scan: persist so the text is parsed once.
     checked = checked.persist()
     try:
