@@ -9,11 +9,17 @@
 * A decision tree and a random forest, grown level by level from per-node
   histograms aggregated on the executors.
 
+Iterative learners read their input many times.  They train on a persisted
+projection of just the feature vector and the label, rebalanced across the
+cluster's cores when the input arrives in fewer partitions than that (a few
+large files); the copy is released once the model is fitted.
+
 Scoring is a projection (``transform``) that appends prediction columns.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.ml.classification import (
     DecisionTreeClassificationModel,
     DecisionTreeClassifier,
@@ -29,6 +35,35 @@ from pyspark.sql import functions as F
 from tabula.operators.features import as_array
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` redistributed over all cores when it has fewer partitions than cores.
+
+    Input already split finer than the cluster's parallelism is left as it is,
+    so large inputs are never shuffled for this.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
+def training_set(df: DataFrame, features: str = "features", label: str = "label") -> DataFrame:
+    """The (features, label) projection of ``df``, spread over the cores and persisted.
+
+    The caller unpersists it after fitting; see ``fit_iterative``.
+    """
+    return spread(df.select(features, label)).persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def fit_iterative(estimator, df: DataFrame, features: str = "features", label: str = "label"):
+    """Fit ``estimator`` on a persisted, balanced training set, released afterwards."""
+    data = training_set(df, features, label)
+    try:
+        return estimator.fit(data)
+    finally:
+        data.unpersist()
+
+
 def fit_linear(
     df: DataFrame,
     max_iter: int = 100,
@@ -64,7 +99,7 @@ def fit_logistic(
     label: str = "label",
 ) -> LogisticRegressionModel:
     """Logistic regression; ``family='auto'`` is binomial for two classes, softmax for more."""
-    return LogisticRegression(
+    estimator = LogisticRegression(
         featuresCol=features,
         labelCol=label,
         maxIter=max_iter,
@@ -74,7 +109,8 @@ def fit_logistic(
         family=family,
         standardization=True,
         fitIntercept=True,
-    ).fit(df)
+    )
+    return fit_iterative(estimator, df, features, label)
 
 
 def fit_tree(
@@ -86,14 +122,15 @@ def fit_tree(
     label: str = "label",
 ) -> DecisionTreeClassificationModel:
     """One Gini classification tree."""
-    return DecisionTreeClassifier(
+    estimator = DecisionTreeClassifier(
         featuresCol=features,
         labelCol=label,
         maxDepth=max_depth,
         maxBins=max_bins,
         impurity="gini",
         seed=seed,
-    ).fit(df)
+    )
+    return fit_iterative(estimator, df, features, label)
 
 
 def fit_forest(
@@ -105,14 +142,15 @@ def fit_forest(
     label: str = "label",
 ) -> RandomForestClassificationModel:
     """A seeded random forest of Gini trees with Spark's default sampling."""
-    return RandomForestClassifier(
+    estimator = RandomForestClassifier(
         featuresCol=features,
         labelCol=label,
         numTrees=num_trees,
         maxDepth=max_depth,
         seed=seed,
         impurity="gini",
-    ).fit(df)
+    )
+    return fit_iterative(estimator, df, features, label)
 
 
 def score_regression(model, df: DataFrame) -> DataFrame:

@@ -15,9 +15,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
-from pyspark.ml.classification import DecisionTreeClassifier
+from pyspark.ml import PipelineModel
 from pyspark.ml.feature import IndexToString, VectorAssembler
 from pyspark.ml.regression import LinearRegression
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -233,12 +234,10 @@ def tree_holdout(
     df = features.assemble_features(df, feature_cols, out="raw_features")
     df, _ = features.index_categoricals(df, "raw_features", out="features", max_categories=max_categories)
     train, test = split_rows(df, weights, seed=seed, key=key)
-    pipeline = features.fit_pipeline(
-        train,
-        [
-            DecisionTreeClassifier(labelCol="label_index", maxDepth=max_depth, impurity="gini", seed=seed),
-            IndexToString(inputCol="prediction", outputCol="predictedLabel", labels=labels),
-        ],
+    tree = models.fit_tree(train, max_depth=max_depth, seed=seed, label="label_index")
+    # The tree and its label decoder form one model, so the dictionary travels with it.
+    pipeline = PipelineModel(
+        stages=[tree, IndexToString(inputCol="prediction", outputCol="predictedLabel", labels=labels)]
     )
     test_pred = pipeline.transform(test)
     spark = df.sparkSession
@@ -247,7 +246,7 @@ def tree_holdout(
         {
             "test_predictions": test_pred,
             "metrics": metrics.accuracy(test_pred, label="label_index"),
-            "tree": inspection.tree_structure(spark, pipeline.stages[0], feature_cols, labels),
+            "tree": inspection.tree_structure(spark, tree, feature_cols, labels),
         },
         labels,
     )
@@ -305,8 +304,10 @@ def forest_sweep(
     (feature_set, max_depth): n_test, weighted_f1, accuracy.
     """
     candidates = list(dict.fromkeys(c for cols in feature_sets.values() for c in cols))
-    prepared = forest_prepare(df, candidates, label).select(key, "label", *candidates)
-    prepared = assign_part(prepared, weights, seed, key, out="_part").persist()
+    prepared = assign_part(
+        forest_prepare(df, candidates, label).select(key, "label", *candidates), weights, seed, key, out="_part"
+    )
+    prepared = models.spread(prepared).persist(StorageLevel.MEMORY_AND_DISK)
     rows = []
     try:
         for name, cols in feature_sets.items():

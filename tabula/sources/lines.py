@@ -35,6 +35,16 @@ def reject_tokens(
     return lines.where(~field.eqNullSafe(F.lit(token)))
 
 
+def _fields_from_array(lines: DataFrame, keep: Sequence[str], values, names: Sequence[str]) -> DataFrame:
+    """Project an array of parsed values once per line, then name its elements.
+
+    The array is one expression per line, so the tokeniser runs once per line
+    even when a later filter on the named fields is pushed below this step.
+    """
+    staged = lines.select(*keep, values.alias("__values"))
+    return staged.select(*keep, *[F.get(F.col("__values"), i).alias(n) for i, n in enumerate(names)])
+
+
 def parse_delimited(
     lines: DataFrame,
     names: Sequence[str],
@@ -54,11 +64,9 @@ def parse_delimited(
     """
     for position, token in (reject or {}).items():
         lines = reject_tokens(lines, position, token, sep=sep, col=col)
-    fields = delimited_fields(F.col(col), sep)
-    return lines.select(
-        *keep,
-        *[parse_number(F.get(fields, skip + i)).alias(n) for i, n in enumerate(names)],
-    )
+    fields = F.slice(delimited_fields(F.col(col), sep), skip + 1, len(names))
+    values = F.transform(fields, lambda f: parse_number(f))
+    return _fields_from_array(lines, keep, values, names)
 
 
 def parse_whitespace(
@@ -76,13 +84,10 @@ def parse_whitespace(
     ``missing`` (such as ``['.']``), a token equal to a marker becomes
     ``sentinel``; otherwise markers and any non-numeric token are NULL.
     """
-    tokens = whitespace_tokens(F.col(col))
-    out = []
-    for i, n in enumerate(names):
-        tok = F.get(tokens, i)
-        if missing:
-            value = parse_number_or_sentinel(tok, missing, sentinel, trim=False)
-        else:
-            value = tok.try_cast("double")
-        out.append(value.alias(n))
-    return lines.select(*keep, *out)
+    tokens = F.slice(whitespace_tokens(F.col(col)), 1, len(names))
+    if missing:
+        markers = list(missing)
+        values = F.transform(tokens, lambda t: parse_number_or_sentinel(t, markers, sentinel, trim=False))
+    else:
+        values = F.transform(tokens, lambda t: t.try_cast("double"))
+    return _fields_from_array(lines, keep, values, names)
