@@ -285,6 +285,11 @@ def neo_tree_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def neo_tree_test_error(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test accuracy and test error (1 − accuracy) of the depth-3 tree hold-out."""
+    return tree_holdout(spark, data_dir)["metrics"]
+
+
 def neo_tree_structure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Depth-3 Gini tree on all complete rows as a node table."""
     df = cleaning.drop_missing(approaches(spark, data_dir), ["label", *NEO_FEATURES])

@@ -203,6 +203,12 @@ def wine_linear_holdout_metrics(spark: SparkSession, data_dir: str) -> DataFrame
     return regression_diagnostics(spark, data_dir)["metrics"]
 
 
+def wine_regression_test_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hold-out regression's test rows scored: sample_id, rank label and prediction."""
+    scored = regression_diagnostics(spark, data_dir)["test_predictions"]
+    return scored.select("sample_id", "label", "prediction")
+
+
 def wine_training_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Objective per solver iteration of the penalised rank regression on all complete rows."""
     df = complete_wine(spark, data_dir)
@@ -263,6 +269,11 @@ def wine_logistic_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     return logistic_holdout(spark, data_dir)["outcomes"]
 
 
+def wine_logistic_holdout_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weights and intercept per class of the elastic-net hold-out model, on the original scale."""
+    return logistic_holdout(spark, data_dir)["coefficients"]
+
+
 def wine_quality_one_vs_rest_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """ROC area of each quality class against the rest on the hold-out's test rows."""
     result = logistic_holdout(spark, data_dir)
