@@ -10,9 +10,9 @@
   histograms aggregated on the executors.
 
 Iterative learners read their input many times.  They train on a persisted
-projection of just the feature vector and the label, rebalanced across the
-cluster's cores when the input arrives in fewer partitions than that (a few
-large files); the copy is released once the model is fitted.
+projection of just the feature vector and the label, released once the model
+is fitted.  Tree learners also rebalance it across the cluster's cores when
+the input arrives in fewer partitions than that (a few large files).
 
 Scoring is a projection (``transform``) that appends prediction columns.
 """
@@ -47,17 +47,30 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
-def training_set(df: DataFrame, features: str = "features", label: str = "label") -> DataFrame:
-    """The (features, label) projection of ``df``, spread over the cores and persisted.
+def training_set(
+    df: DataFrame, features: str = "features", label: str = "label", balance: bool = True
+) -> DataFrame:
+    """The (features, label) projection of ``df``, persisted; with ``balance`` also spread over the cores.
 
     The caller unpersists it after fitting; see ``fit_iterative``.
     """
-    return spread(df.select(features, label)).persist(StorageLevel.MEMORY_AND_DISK)
+    data = df.select(features, label)
+    if balance:
+        data = spread(data)
+    return data.persist(StorageLevel.MEMORY_AND_DISK)
 
 
-def fit_iterative(estimator, df: DataFrame, features: str = "features", label: str = "label"):
-    """Fit ``estimator`` on a persisted, balanced training set, released afterwards."""
-    data = training_set(df, features, label)
+def fit_iterative(
+    estimator, df: DataFrame, features: str = "features", label: str = "label", balance: bool = True
+):
+    """Fit ``estimator`` on a persisted training set, released afterwards.
+
+    Tree learners gain from ``balance``: every level of every tree scans all
+    rows.  Gradient solvers pass once per iteration over rows they reduce in a
+    tree of partial sums; on small inputs extra partitions only add
+    per-iteration task overhead, so they keep the input's own partitioning.
+    """
+    data = training_set(df, features, label, balance)
     try:
         return estimator.fit(data)
     finally:
@@ -110,7 +123,7 @@ def fit_logistic(
         standardization=True,
         fitIntercept=True,
     )
-    return fit_iterative(estimator, df, features, label)
+    return fit_iterative(estimator, df, features, label, balance=False)
 
 
 def fit_tree(
