@@ -89,12 +89,15 @@ def filter_rows(df: DataFrame, *predicates: Column) -> DataFrame:
 
 
 def drop_token_rows(
-    df: DataFrame, col: str, token: str = "?", position: int | None = None, sep: str = ","
+    df: DataFrame, col: str | int, token: str = "?", position: int | None = None, sep: str = ","
 ) -> DataFrame:
     """Drop rows where a column (or field ``position`` of a delimited text column) is ``token``.
 
-    The comparison is exact and NULL-safe: rows where the value is absent stay.
+    ``col`` is a column name or its 0-based position.  The comparison is exact
+    and NULL-safe: rows where the value is absent stay.
     """
+    if isinstance(col, int):
+        col = df.columns[col]
     value = df[col].cast("string")
     if position is not None:
         value = F.get(delimited_fields(value, sep), position)

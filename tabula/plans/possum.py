@@ -88,9 +88,10 @@ def possum_age_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Rows a cast turned to NULL are dropped with the other incomplete rows.
     """
-    df = typed(possum(spark, data_dir), age_type="double")
-    return workflows.regression_report(
-        df, AGE_FEATURES, "age", max_iter=5, reg=0.01, l1_ratio=0.01
+    return workflows.coded_regression_report(
+        possum(spark, data_dir), AGE_FEATURES, "age", codes=CODES,
+        casts={"age": "double", "footlgth": "double"}, missing_tokens=["NA"],
+        max_iter=5, reg=0.01, l1_ratio=0.01,
     )["metrics"]
 
 

@@ -91,6 +91,23 @@ def survey_index_categoricals(spark: SparkSession, data_dir: str) -> DataFrame:
     return indexed.select("line_no", features.as_array("features").alias("features"))
 
 
+SURVEY_INDEX_CATEGORICALS_SQL = f"""
+WITH r AS ({SURVEY_DROP_SENTINEL_ROWS_SQL}),
+long AS (
+  SELECT line_no, unnest(range({len(SURVEY_FIELDS)})) AS pos, unnest([{", ".join(SURVEY_FIELDS)}]) AS v FROM r
+),
+stats AS (SELECT pos, count(DISTINCT v) AS k FROM long GROUP BY pos),
+codes AS (
+  SELECT pos, v,
+         (row_number() OVER (PARTITION BY pos ORDER BY CASE WHEN v = 0 THEN 0 ELSE 1 END, v) - 1)::DOUBLE AS code
+  FROM (SELECT DISTINCT pos, v FROM long)
+)
+SELECT l.line_no, list(CASE WHEN s.k <= 4 THEN c.code ELSE l.v END ORDER BY l.pos) AS features
+FROM long l JOIN stats s USING (pos) JOIN codes c USING (pos, v)
+GROUP BY l.line_no
+"""
+
+
 def survey_fndx_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unpenalised logistic regression of FNDX's frequency rank, scored on the same records."""
     result = workflows.logistic_in_sample(

@@ -82,6 +82,29 @@ def regression_report(
     )
 
 
+def coded_regression_report(
+    df: DataFrame,
+    feature_cols: Sequence[str],
+    label: str,
+    codes: dict[str, dict[str, int]],
+    casts: dict[str, str],
+    missing_tokens: Sequence[str] = ("NA",),
+    max_iter: int = 5,
+    reg: float = 0.01,
+    l1_ratio: float = 0.01,
+) -> Result:
+    """Regress a label on features some of which are category codes used as plain numbers.
+
+    Marker values become NULL, categories are recoded by exact match (others
+    NULL), then text columns are cast.  Rows left incomplete, including those
+    a cast turned to NULL, are dropped before the fit (see ``regression_report``).
+    """
+    df = cleaning.nullify_tokens(df, list(casts), missing_tokens)
+    df = cleaning.recode_categories(df, codes)
+    df = cleaning.cast_columns(df, casts)
+    return regression_report(df, feature_cols, label, max_iter=max_iter, reg=reg, l1_ratio=l1_ratio)
+
+
 def regression_diagnostics(
     df: DataFrame,
     feature_cols: Sequence[str],

@@ -11,6 +11,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tabula.functions.numbers import parse_number, parse_number_or_sentinel
 from tabula.functions.tokens import delimited_fields, whitespace_tokens
@@ -71,7 +72,7 @@ def parse_delimited(
 
 def parse_whitespace(
     lines: DataFrame,
-    names: Sequence[str],
+    names: Sequence[str] | T.StructType,
     missing: Sequence[str] | None = None,
     sentinel: float = -1.0,
     keep: Sequence[str] = ("line_no",),
@@ -83,11 +84,18 @@ def parse_whitespace(
     absent tokens are NULL and tokens past the last name are ignored.  With
     ``missing`` (such as ``['.']``), a token equal to a marker becomes
     ``sentinel``; otherwise markers and any non-numeric token are NULL.
+    ``names`` may be an explicit schema; its fields are then read as doubles
+    and cast to their declared types.
     """
+    schema = names if isinstance(names, T.StructType) else None
+    names = [f.name for f in schema.fields] if schema is not None else list(names)
     tokens = F.slice(whitespace_tokens(F.col(col)), 1, len(names))
     if missing:
         markers = list(missing)
         values = F.transform(tokens, lambda t: parse_number_or_sentinel(t, markers, sentinel, trim=False))
     else:
         values = F.transform(tokens, lambda t: t.try_cast("double"))
-    return _fields_from_array(lines, keep, values, names)
+    parsed = _fields_from_array(lines, keep, values, names)
+    if schema is not None:
+        parsed = parsed.withColumns({f.name: F.col(f.name).try_cast(f.dataType) for f in schema.fields})
+    return parsed

@@ -81,3 +81,8 @@ def test_quarantine_first_failing_reason(spark):
     assert sorted((r.id, r.reason) for r in failed.collect()) == [(1, "a_missing"), (2, "b_missing"), (3, "a_missing")]
     assert passed.count() + failed.count() == df.count()
     assert not math.isnan(passed.first().b)
+
+
+def test_drop_token_rows_by_column_position(spark):
+    df = spark.createDataFrame([(1, "?"), (2, "x"), (3, None)], "id int, v string")
+    assert sorted(r.id for r in cleaning.drop_token_rows(df, 1, "?").collect()) == [2, 3]

@@ -130,3 +130,16 @@ def test_vectors_survive_sparse_input(spark):
     )
     model = models.fit_logistic(df, max_iter=50)
     assert models.score_classification(model, df).count() == 40
+
+
+def test_coded_regression_report_drops_rows_a_cast_empties(spark):
+    from tabula.plans.workflows import coded_regression_report
+
+    rows = [("a", "1.5", float(i), str(2 * i + (1 if i % 2 else 0))) for i in range(40)]
+    rows += [("b", "NA", 3.0, "7"), ("zz", "2.0", 4.0, "9"), ("a", "oops", 5.0, "11"), ("a", "1.0", 6.0, "NA")]
+    df = spark.createDataFrame(rows, "cat string, w string, x double, y string")
+    result = coded_regression_report(
+        df, ["cat", "w", "x"], "y", codes={"cat": {"a": 1, "b": 2}}, casts={"w": "double", "y": "double"},
+        max_iter=50, reg=0.0, l1_ratio=0.0,
+    )
+    assert result["metrics"].first().n == 40

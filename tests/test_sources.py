@@ -146,3 +146,14 @@ def test_cache_publish_and_preview(spark):
     assert view.count() == 50
     top = preview(df, 3, order_by=["k", "v"]).collect()
     assert top == [Row(k=0, v=0.0), Row(k=0, v=7.0), Row(k=0, v=14.0)]
+
+
+def test_parse_whitespace_applies_an_explicit_schema(spark):
+    schema = T.StructType(
+        [T.StructField("a", T.IntegerType()), T.StructField("b", T.DoubleType()), T.StructField("c", T.DoubleType())]
+    )
+    lines = spark.createDataFrame([(1, "  7.9 . 3"), (2, "")], "line_no long, value string")
+    out = {r.line_no: r for r in parse_whitespace(lines, schema).collect()}
+    assert parse_whitespace(lines, schema).dtypes == [("line_no", "bigint"), ("a", "int"), ("b", "double"), ("c", "double")]
+    assert (out[1].a, out[1].b, out[1].c) == (7, None, 3.0)
+    assert (out[2].a, out[2].b, out[2].c) == (None, None, None)
