@@ -136,7 +136,7 @@ def wine_cache_table(spark: SparkSession, data_dir: str) -> DataFrame:
         n = kept.count()
         views.preview(kept, 5, order_by=["sample_id"]).collect()
         complete = cleaning.drop_missing(kept)
-        if complete.limit(2).count() >= 2:
+        if complete.count() >= 2:
             workflows.regression_report(complete, WINE_MEASUREMENTS, "quality", max_iter=5)["metrics"].collect()
         if n != source.count():
             raise RuntimeError("cached table disagrees with its source")

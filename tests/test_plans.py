@@ -177,3 +177,94 @@ def test_cell_and_survey_model_jobs(spark, tiny):
     assert fit.count() == survey.survey_drop_sentinel_rows(spark, tiny).count()
     cats = survey.survey_index_categoricals(spark, tiny).collect()
     assert all(len(r.features) == 14 for r in cats)
+
+
+def _elastic_net_kkt(x, y, beta, intercept, lam, alpha, tol=1e-5):
+    """Check the penalised least-squares optimality conditions on standardised data."""
+    sx, sy = x.std(axis=0), y.std()
+    keep = sx > 0
+    xs = (x[:, keep] - x[:, keep].mean(axis=0)) / sx[keep]
+    ys = (y - y.mean()) / sy
+    w = beta[keep] * sx[keep] / sy
+    grad = xs.T @ (xs @ w - ys) / len(y) + (lam / sy) * (1 - alpha) * w
+    l1 = (lam / sy) * alpha
+    for j in range(len(w)):
+        if abs(w[j]) > 1e-10:
+            assert abs(grad[j] + l1 * np.sign(w[j])) < tol
+        else:
+            assert abs(grad[j]) <= l1 + tol
+    assert abs(intercept - (y.mean() - beta @ x.mean(axis=0))) < 1e-6 * max(1.0, abs(intercept))
+
+
+def test_wine_linear_coefficients_are_the_penalised_optimum(spark, tiny):
+    coefs = {r.term: r.coefficient for r in wine.wine_linear_coefficients(spark, tiny).collect()}
+    x, y = _complete_wine_arrays(spark, tiny)
+    beta = np.array([coefs[c] for c in catalog.WINE_MEASUREMENTS])
+    _elastic_net_kkt(x, y, beta, coefs["intercept"], 0.01, 0.01)
+
+
+def test_possum_coefficients_are_the_penalised_optimum(spark, odd):
+    from tabula.operators.cleaning import drop_missing
+
+    coefs = {r.term: r.coefficient for r in possum.possum_linear_coefficients(spark, odd).collect()}
+    rows = drop_missing(possum.typed(possum.possum(spark, odd), age_type="double")).collect()
+    x = np.array([[float(row[c]) for c in possum.AGE_FEATURES] for row in rows])
+    y = np.array([float(int(row.age)) for row in rows])
+    beta = np.array([coefs[c] for c in possum.AGE_FEATURES])
+    _elastic_net_kkt(x, y, beta, coefs["intercept"], 0.01, 0.01)
+
+
+def test_wine_softmax_gradient_vanishes_at_the_fit(spark, tiny):
+    coefs = wine.wine_logistic_coefficients(spark, tiny).collect()
+    k = max(r.class_idx for r in coefs) + 1
+    names = catalog.WINE_MEASUREMENTS
+    w = np.zeros((k, len(names)))
+    b = np.zeros(k)
+    for r in coefs:
+        if r.term == "intercept":
+            b[r.class_idx] = r.coefficient
+        else:
+            w[r.class_idx, names.index(r.term)] = r.coefficient
+    scored = {r.sample_id: r for r in wine.wine_logistic_probabilities(spark, tiny).collect()}
+    rows = wine.complete_wine(spark, tiny).collect()
+    x = np.array([[r[c] for c in names] for r in rows])
+    y = np.array([int(scored[r.sample_id].label) for r in rows])
+    z = x @ w.T + b
+    p = np.exp(z - z.max(axis=1, keepdims=True))
+    p /= p.sum(axis=1, keepdims=True)
+    assert np.allclose(p, np.array([scored[r.sample_id].probability for r in rows]), atol=1e-6)
+    onehot = np.eye(k)[y]
+    sx = x.std(axis=0)
+    # Gradient of the mean log-loss with respect to the weights of standardised features.
+    grad_std = ((p - onehot).T @ (x / sx)) / len(y)
+    assert np.max(np.abs(grad_std)) < 1e-3
+    assert np.max(np.abs((p - onehot).mean(axis=0))) < 1e-4
+
+
+def test_wine_pca_matches_numpy(spark, tiny):
+    rows = {r.sample_id: r for r in wine.wine_drop_missing(spark, tiny).collect()}
+    got = {r.sample_id: r.pca[0] for r in wine.wine_project_pca(spark, tiny).collect()}
+    ids = sorted(rows)
+    x = np.array([[rows[i][c] for c in catalog.WINE_MEASUREMENTS] for i in ids])
+    vals, vecs = np.linalg.eigh(np.cov(x, rowvar=False))
+    lead = vecs[:, np.argmax(vals)]
+    if lead[np.argmax(np.abs(lead))] < 0:
+        lead = -lead
+    assert np.allclose([got[i] for i in ids], x @ lead, rtol=1e-6, atol=1e-6)
+
+
+def test_one_vs_rest_matches_pairwise_counts(spark, tiny):
+    import itertools
+
+    result = wine.logistic_holdout(spark, tiny)
+    rows = result["test_scored"].select("label", "probabilities").collect()
+    out = {r.class_idx: r for r in wine.wine_quality_one_vs_rest_auc(spark, tiny).collect()}
+    for c, name in enumerate(result.labels):
+        pos = [r.probabilities[c] for r in rows if r.label == c]
+        neg = [r.probabilities[c] for r in rows if r.label != c]
+        assert out[c].n_pos == len(pos) and out[c].quality == name
+        if not pos or not neg:
+            assert out[c].auc_roc is None
+            continue
+        wins = sum(1.0 if p > n else 0.5 if p == n else 0.0 for p, n in itertools.product(pos, neg))
+        assert abs(out[c].auc_roc - wins / (len(pos) * len(neg))) < 1e-9
