@@ -320,7 +320,9 @@ def neo_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
         key="approach_id",
         order="ingested_at",
     )
-    return read_current(spark, f"{root}/table", key="approach_id", order="ingested_at")
+    return read_current(
+        spark, f"{root}/table", key="approach_id", order="ingested_at", schema=catalog.NEO_APPROACHES
+    )
 
 
 def neo_stream_score(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,29 +1,43 @@
 """Streaming ingest of a keyed feed into a current-version table.
 
-Each micro-batch is reduced to its latest row per key (a map-side-combined
-``max_by`` aggregation) and appended to the table's batch log under the
-shared folder.  The current table is the latest row per key over the whole
-log.  Because "latest wins" is associative, commutative and idempotent:
+Layout under the table folder (all under the shared checkpoint folder):
+
+* ``log/batch_id=<n>/`` — each micro-batch reduced to its latest row per key
+  (a map-side-combined ``max_by`` aggregation), appended;
+* ``snapshots/<id>/`` — a compacted current table covering batches ≤ ``upto``;
+* ``snapshots/_index/`` — one appended row (upto, path) per finished snapshot.
+
+The current table is the latest row per key over the newest indexed snapshot
+plus the log batches after it, so a read touches one snapshot and a bounded
+tail of batches.  "Latest wins" is associative, commutative and idempotent:
 
 * a batch replayed after a failure (Spark re-runs the last uncommitted batch
   on restart) appends identical rows, which collapse on read, so nothing is
   counted twice and nothing is deleted;
 * a revision that arrives after the original, or a row that arrives weeks
   late, still wins if its ``order`` value is newer; an older revision never
-  replaces a newer one.  No watermark is used, so no time bound drops rows.
+  replaces a newer one.  No watermark is used, so no time bound drops rows;
+* a compaction that dies half-way never reaches the index, so readers ignore
+  its folder and the next compaction writes a fresh one.
 
-Progress (which source files were consumed) lives in the checkpoint folder,
-so a restarted query resumes where it stopped.  ``compact`` folds the log
-into one snapshot so reads stay one scan as the log grows.
+Progress (which source files were consumed) lives in the query's checkpoint
+folder, so a restarted query resumes where it stopped.  Superseded snapshots
+and compacted log batches are left in place for operators to expire.
 """
 
 from __future__ import annotations
 
+import uuid
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tabula.operators.versions import latest_versions
 
+BATCH_COLUMN = "batch_id"
+
 
 def feed(
     spark: SparkSession,
@@ -43,6 +57,81 @@ def _log_path(table_path: str) -> str:
     return f"{table_path}/log"
 
 
+def _index_path(table_path: str) -> str:
+    return f"{table_path}/snapshots/_index"
+
+
+def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return None
+
+
+def latest_snapshot(spark: SparkSession, table_path: str) -> tuple[int, str] | None:
+    """(upto, path) of the newest finished snapshot, or None before the first compaction."""
+    index = _read_or_none(spark, _index_path(table_path))
+    if index is None:
+        return None
+    row = index.agg(F.max_by(F.struct("upto", "path"), "upto").alias("s")).first()["s"]
+    return (int(row["upto"]), row["path"]) if row is not None else None
+
+
+def _live_rows(spark: SparkSession, table_path: str) -> tuple[DataFrame | None, int | None]:
+    """The newest snapshot's rows plus the log batches after it, and the newest batch seen."""
+    snap = latest_snapshot(spark, table_path)
+    log = _read_or_none(spark, _log_path(table_path))
+    parts = []
+    upto = None
+    if snap is not None:
+        upto = snap[0]
+        parts.append(spark.read.parquet(snap[1]))
+    if log is not None:
+        tail = log if upto is None else log.where(F.col(BATCH_COLUMN) > F.lit(upto))
+        parts.append(tail.drop(BATCH_COLUMN))
+        newest = log.agg(F.max(BATCH_COLUMN)).first()[0]
+        upto = newest if upto is None or (newest is not None and newest > upto) else upto
+    if not parts:
+        return None, None
+    rows = parts[0]
+    for p in parts[1:]:
+        rows = rows.unionByName(p)
+    return rows, upto
+
+
+def read_current(
+    spark: SparkSession, table_path: str, key: str, order: str, schema: T.StructType | None = None
+) -> DataFrame:
+    """The current table: one row per key, the greatest ``order``.
+
+    Before any batch has arrived the table is empty (``schema`` gives its columns).
+    """
+    rows, _ = _live_rows(spark, table_path)
+    if rows is None:
+        if schema is None:
+            raise ValueError(f"no batches under {table_path} and no schema given")
+        return spark.createDataFrame([], schema)
+    return latest_versions(rows, key, order)
+
+
+def compact(spark: SparkSession, table_path: str, key: str, order: str) -> DataFrame | None:
+    """Fold the newest snapshot and the batches after it into a new snapshot.
+
+    The snapshot is written to a new folder and registered in the index only
+    after the write has finished.  Returns the new snapshot, or None when
+    there is nothing to compact.
+    """
+    rows, upto = _live_rows(spark, table_path)
+    if rows is None or upto is None:
+        return None
+    path = f"{table_path}/snapshots/{uuid.uuid4().hex}"
+    latest_versions(rows, key, order).write.parquet(path)
+    spark.createDataFrame([(int(upto), path)], "upto long, path string").write.mode("append").parquet(
+        _index_path(table_path)
+    )
+    return spark.read.parquet(path)
+
+
 def ingest_current(
     spark: SparkSession,
     source_dir: str,
@@ -53,17 +142,23 @@ def ingest_current(
     key: str,
     order: str,
     max_files_per_trigger: int | None = None,
+    compact_every: int | None = 50,
     wait: bool = True,
 ):
     """Run the ingest stream over everything available now, then stop.
 
-    Returns the finished (or, with ``wait=False``, running) streaming query.
-    Run it again with the same ``checkpoint_path`` to pick up new files.
+    Every ``compact_every`` micro-batches the table is compacted.  Returns the
+    finished (or, with ``wait=False``, running) streaming query.  Run it again
+    with the same ``checkpoint_path`` to pick up new files.
     """
     log_path = _log_path(table_path)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        latest_versions(batch, key, order).write.mode("append").parquet(log_path)
+        latest_versions(batch, key, order).write.mode("append").parquet(
+            f"{log_path}/{BATCH_COLUMN}={batch_id}"
+        )
+        if compact_every and batch_id > 0 and batch_id % compact_every == 0:
+            compact(spark, table_path, key, order)
 
     query = (
         feed(spark, source_dir, pattern, schema, max_files_per_trigger)
@@ -75,14 +170,3 @@ def ingest_current(
     if wait:
         query.awaitTermination()
     return query
-
-
-def read_current(spark: SparkSession, table_path: str, key: str, order: str) -> DataFrame:
-    """The current table: one row per key, the greatest ``order`` over the batch log."""
-    return latest_versions(spark.read.parquet(_log_path(table_path)), key, order)
-
-
-def compact(spark: SparkSession, table_path: str, snapshot_path: str, key: str, order: str) -> DataFrame:
-    """Write the current table as one keyed snapshot and return it read back."""
-    read_current(spark, table_path, key, order).write.parquet(snapshot_path)
-    return spark.read.parquet(snapshot_path)

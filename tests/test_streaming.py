@@ -10,7 +10,7 @@ from pyspark.ml.classification import RandomForestClassificationModel
 from tabula import catalog
 from tabula.operators.versions import latest_versions
 from tabula.plans import neo
-from tabula.streaming import ingest_current, read_current, score_stream
+from tabula.streaming import ingest_current, latest_snapshot, read_current, score_stream
 
 
 def _split_feed(spark, data_dir, target, pieces):
@@ -51,8 +51,9 @@ def test_ingest_with_restarts_equals_the_batch_result(spark, tiny, scratch):
         # Each run stops after the files present; the next run resumes from the checkpoint.
         ingest_current(
             spark, source, "feed-*.parquet", catalog.NEO_APPROACHES, table, checkpoint,
-            key="approach_id", order="ingested_at", max_files_per_trigger=1,
+            key="approach_id", order="ingested_at", max_files_per_trigger=1, compact_every=2,
         )
+    assert latest_snapshot(spark, table)[0] == 2
     got = read_current(spark, table, "approach_id", "ingested_at")
     expected = latest_versions(feed, "approach_id", "ingested_at")
     assert got.count() == feed.select("approach_id").distinct().count()
@@ -60,7 +61,7 @@ def test_ingest_with_restarts_equals_the_batch_result(spark, tiny, scratch):
     # Replaying everything (a lost checkpoint) leaves the table unchanged.
     ingest_current(
         spark, source, "feed-*.parquet", catalog.NEO_APPROACHES, table, os.path.join(scratch, "ck2"),
-        key="approach_id", order="ingested_at",
+        key="approach_id", order="ingested_at", compact_every=None,
     )
     assert _rows(read_current(spark, table, "approach_id", "ingested_at")) == _rows(expected)
 
@@ -86,3 +87,8 @@ def test_stream_scores_match_batch_scores_once_each(spark, tiny, scratch):
     expected = sorted((r.approach_id, r.ingested_at, tuple(r.probability.toArray().tolist()), r.prediction) for r in batch)
     assert len(streamed) == len(expected)
     assert streamed == expected
+
+
+def test_empty_table_reads_as_empty(spark, scratch):
+    empty = read_current(spark, os.path.join(scratch, "none"), "approach_id", "ingested_at", catalog.NEO_APPROACHES)
+    assert empty.count() == 0 and empty.schema == catalog.NEO_APPROACHES
