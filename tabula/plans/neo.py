@@ -270,10 +270,13 @@ def neo_forest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tree_holdout(spark: SparkSession, data_dir: str) -> workflows.Result:
-    return workflows.tree_holdout(
+    """The depth-3 tree hold-out; the tree and its label decoder are saved together."""
+    result = workflows.tree_holdout(
         approaches(spark, data_dir), NEO_FEATURES, "label", key="approach_id",
         weights=TREE_SPLIT, seed=TREE_SEED, max_depth=3, max_categories=4,
     )
+    result.model.write().save(fresh_dir(spark, "neo-tree-model"))
+    return result
 
 
 def neo_tree_holdout(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -152,11 +152,15 @@ WINE_CACHE_TABLE_SQL = "SELECT * FROM wine_samples"
 def wine_linear_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Regress quality on the 11 measurements over every complete row; report n, rmse, r2.
 
-    Penalty λ 0.01 with L1 share 0.01, at most 50 solver iterations.
+    Penalty λ 0.01 with L1 share 0.01, at most 50 solver iterations.  The
+    fitted pipeline (assembler and model) is saved under the shared folder so
+    later jobs can score with it.
     """
-    return workflows.regression_report(
+    result = workflows.regression_report(
         wine(spark, data_dir), WINE_MEASUREMENTS, "quality", max_iter=50, reg=0.01, l1_ratio=0.01
-    )["metrics"]
+    )
+    result.model.write().save(fresh_dir(spark, "wine-linear-model"))
+    return result["metrics"]
 
 
 def converged_linear(spark: SparkSession, data_dir: str):

@@ -268,3 +268,26 @@ def test_one_vs_rest_matches_pairwise_counts(spark, tiny):
             continue
         wins = sum(1.0 if p > n else 0.5 if p == n else 0.0 for p, n in itertools.product(pos, neg))
         assert abs(out[c].auc_roc - wins / (len(pos) * len(neg))) < 1e-9
+
+
+def _majority_share(values) -> float:
+    from collections import Counter
+
+    counts = Counter(values)
+    return max(counts.values()) / len(values)
+
+
+def test_tree_holdout_accuracy_and_test_error(spark, small):
+    pred = neo.neo_tree_holdout(spark, small).collect()
+    acc = sum(r.label == r.predicted_label for r in pred) / len(pred)
+    err = neo.neo_tree_test_error(spark, small).first()
+    assert abs(err.accuracy - acc) < 1e-12 and abs(err.test_error - (1 - acc)) < 1e-12
+    assert acc > _majority_share([r.label for r in pred])
+
+
+def test_logistic_jobs_beat_the_majority_class(spark, small):
+    out = cells.cell_class_logistic(spark, small).first()
+    assert out.ratio_correct > 0.5
+    fit = survey.survey_fndx_logistic(spark, small).collect()
+    acc = sum(r.label == r.prediction for r in fit) / len(fit)
+    assert acc >= _majority_share([r.label for r in fit])
