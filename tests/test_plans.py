@@ -241,16 +241,19 @@ def test_wine_softmax_gradient_vanishes_at_the_fit(spark, tiny):
     assert np.max(np.abs((p - onehot).mean(axis=0))) < 1e-4
 
 
-def test_wine_pca_matches_numpy(spark, tiny):
-    rows = {r.sample_id: r for r in wine.wine_drop_missing(spark, tiny).collect()}
-    got = {r.sample_id: r.pca[0] for r in wine.wine_project_pca(spark, tiny).collect()}
-    ids = sorted(rows)
-    x = np.array([[rows[i][c] for c in catalog.WINE_MEASUREMENTS] for i in ids])
+def test_wine_pca_matches_numpy(spark, odd):
+    from tabula.operators.cleaning import drop_missing
+
+    # Every row complete in the 11 measurements counts, repeats included.
+    rows = drop_missing(wine.wine(spark, odd), catalog.WINE_MEASUREMENTS).collect()
+    got = {r.sample_id: r.pca[0] for r in wine.wine_project_pca(spark, odd).collect()}
+    x = np.array([[r[c] for c in catalog.WINE_MEASUREMENTS] for r in rows])
     vals, vecs = np.linalg.eigh(np.cov(x, rowvar=False))
     lead = vecs[:, np.argmax(vals)]
     if lead[np.argmax(np.abs(lead))] < 0:
         lead = -lead
-    assert np.allclose([got[i] for i in ids], x @ lead, rtol=1e-6, atol=1e-6)
+    assert len(got) == len({r.sample_id for r in rows})
+    assert np.allclose([got[r.sample_id] for r in rows], x @ lead, rtol=1e-6, atol=1e-6)
 
 
 def test_one_vs_rest_matches_pairwise_counts(spark, tiny):
