@@ -13,6 +13,7 @@ split is repeatable under any partitioning.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.ml import PipelineModel
@@ -318,6 +319,7 @@ def forest_sweep(
     weights: Sequence[float] = (0.85, 0.15),
     seed: int = 5043,
     num_trees: int = 20,
+    max_parallel_fits: int = 4,
 ) -> DataFrame:
     """Fit the seeded forest for every feature set and depth on one shared hold-out.
 
@@ -331,16 +333,20 @@ def forest_sweep(
         forest_prepare(df, candidates, label).select(key, "label", *candidates), weights, seed, key, out="_part"
     )
     prepared = models.spread(prepared).persist(StorageLevel.MEMORY_AND_DISK)
-    rows = []
+    def fit_one(name: str, cols: Sequence[str], depth: int):
+        assembled = features.assemble_features(prepared, cols)
+        train = assembled.where(F.col("_part") == 0)
+        test = assembled.where(F.col("_part") == 1)
+        model = models.fit_forest(train, num_trees=num_trees, max_depth=depth, seed=seed)
+        m = forest_metrics(model.transform(test)).first()
+        return (name, int(depth), int(m["n_test"]), m["weighted_f1"], m["accuracy"])
+
+    grid = [(name, cols, depth) for name, cols in feature_sets.items() for depth in depths]
     try:
-        for name, cols in feature_sets.items():
-            assembled = features.assemble_features(prepared, cols)
-            train = assembled.where(F.col("_part") == 0)
-            test = assembled.where(F.col("_part") == 1)
-            for depth in depths:
-                model = models.fit_forest(train, num_trees=num_trees, max_depth=depth, seed=seed)
-                m = forest_metrics(model.transform(test)).first()
-                rows.append((name, int(depth), int(m["n_test"]), m["weighted_f1"], m["accuracy"]))
+        # The fits are independent; submitting them from several driver threads
+        # lets Spark overlap one fit's driver-side split search with another's tasks.
+        with ThreadPoolExecutor(max_workers=min(len(grid), max_parallel_fits)) as pool:
+            rows = list(pool.map(lambda g: fit_one(*g), grid))
     finally:
         prepared.unpersist()
     return df.sparkSession.createDataFrame(
