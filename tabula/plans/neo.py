@@ -234,7 +234,7 @@ def neo_current_forest_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
 def neo_forest_depth_compare(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forest at maximum depth 4 and 5 on one shared hold-out."""
     sweep = workflows.forest_sweep(
-        approaches(spark, data_dir), {"reference": FOREST_FEATURES}, "label", key="approach_id",
+        approaches(spark, data_dir), {"all_with_id": FOREST_FEATURES}, "label", key="approach_id",
         depths=(4, 5), weights=FOREST_SPLIT, seed=FOREST_SEED,
     )
     return sweep.select("max_depth", "n_test", "weighted_f1", "accuracy")

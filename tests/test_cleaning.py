@@ -59,6 +59,7 @@ def test_token_sentinel_and_replacement_steps(spark):
 
 
 def test_recode_and_nullify(spark):
+    # Made-up field-sheet rows with dirty spellings.
     df = spark.createDataFrame([("Vic", "m", "NA"), ("other ", "f", "3"), ("VIC", "M", "4")], "Pop string, sex string, age string")
     out = cleaning.recode_categories(df, {"Pop": {"Vic": 1, "other": 2}, "sex": {"m": 1, "f": 2}})
     assert [(r.Pop, r.sex) for r in out.collect()] == [(1, 1), (None, 2), (None, None)]

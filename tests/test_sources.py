@@ -62,6 +62,7 @@ def test_read_lines_splits_on_lf_crlf_and_cr(spark, scratch):
 
 
 def test_parse_delimited_handles_odd_lines(spark):
+    # Made-up biopsy lines, damaged on purpose for the test.
     header = ",".join(["id", *CELL_FIELDS])
     lines = spark.createDataFrame(
         [
@@ -95,6 +96,7 @@ def test_reject_tokens_keeps_everything_but_the_exact_marker(spark):
 
 
 def test_parse_whitespace_with_and_without_sentinel(spark):
+    # Made-up survey lines with markers, tabs and a short line.
     lines = spark.createDataFrame(
         [
             (1, "    .    1   28    0    0    2    2   15   13    .    1  128   24    5"),
@@ -116,6 +118,7 @@ def test_parse_whitespace_with_and_without_sentinel(spark):
 
 
 def test_ingest_csv_quarantines_bad_rows_with_their_line(spark, scratch):
+    # Made-up rows; some are incomplete or unparsable on purpose.
     schema = T.StructType(
         [T.StructField("id", T.LongType()), T.StructField("x", T.DoubleType()), T.StructField("q", T.IntegerType())]
     )

@@ -13,6 +13,7 @@ from tabula.operators.versions import latest_versions, merge_versions
 
 
 def _feed(spark):
+    # A made-up feed with a replay, a revision and a late older revision.
     t0 = dt.datetime(2024, 1, 1)
     rows = [
         (1, "a", t0, 1.0),
