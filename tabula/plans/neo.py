@@ -197,6 +197,20 @@ WHERE label IS NULL OR est_diameter_min IS NULL OR est_diameter_max IS NULL
 """
 
 
+def neo_quarantine_passing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The approach rows that pass every completeness check, unchanged: the model input."""
+    passed, _ = quarantine(approaches(spark, data_dir), incomplete_checks())
+    return passed
+
+
+NEO_QUARANTINE_PASSING_SQL = f"""
+SELECT * FROM neo_approaches
+WHERE label IS NOT NULL AND est_diameter_min IS NOT NULL AND est_diameter_max IS NOT NULL
+  AND relative_velocity IS NOT NULL AND miss_distance IS NOT NULL
+  AND absolute_magnitude IS NOT NULL AND NOT {is_nan('absolute_magnitude')}
+"""
+
+
 def neo_split_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keyed 70/30 split by approach_id, seed 2210: part 0 trains, part 1 tests."""
     df = approaches(spark, data_dir).select("approach_id", "ingested_at")
@@ -266,6 +280,14 @@ def neo_forest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def neo_forest_feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each feature contributes to the forest's splits (importances sum to 1)."""
+    model, _ = fit_scoring_forest(spark, data_dir)
+    weights = model.featureImportances.toArray()
+    rows = [(name, float(w)) for name, w in zip(FOREST_FEATURES, weights)]
+    return spark.createDataFrame(rows, "feature string, importance double")
+
+
 # --- a single tree ------------------------------------------------------------------
 
 

@@ -207,6 +207,18 @@ def wine_linear_holdout_metrics(spark: SparkSession, data_dir: str) -> DataFrame
     return regression_diagnostics(spark, data_dir)["metrics"]
 
 
+def wine_grade_regression_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hold-out regression on the grade itself rather than its frequency rank.
+
+    The rank loses the order of the grades; regressing the grade keeps it.
+    Same rows, split and penalty as ``wine_regression_diagnostics``.
+    """
+    return workflows.regression_diagnostics(
+        wine(spark, data_dir), WINE_MEASUREMENTS, "quality", key="sample_id",
+        weights=(0.7, 0.3), seed=2210, max_iter=10, reg=0.3, l1_ratio=0.8, index_label=False,
+    )["coefficients"]
+
+
 def wine_regression_test_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hold-out regression's test rows scored: sample_id, rank label and prediction."""
     scored = regression_diagnostics(spark, data_dir)["test_predictions"]

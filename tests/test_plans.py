@@ -34,6 +34,7 @@ SQL_JOBS = [
     (neo.neo_cast_label, neo.NEO_CAST_LABEL_SQL),
     (neo.neo_label_to_text, neo.NEO_LABEL_TO_TEXT_SQL),
     (neo.neo_quarantine_incomplete, neo.NEO_QUARANTINE_INCOMPLETE_SQL),
+    (neo.neo_quarantine_passing, neo.NEO_QUARANTINE_PASSING_SQL),
     (neo.neo_current_approaches, neo.NEO_CURRENT_APPROACHES_SQL),
     (neo.neo_filter_rows, neo.NEO_FILTER_ROWS_SQL),
     (neo.neo_select_features, neo.NEO_SELECT_FEATURES_SQL),
@@ -294,3 +295,23 @@ def test_logistic_jobs_beat_the_majority_class(spark, small):
     fit = survey.survey_fndx_logistic(spark, small).collect()
     acc = sum(r.label == r.prediction for r in fit) / len(fit)
     assert acc >= _majority_share([r.label for r in fit])
+
+
+def test_quarantine_splits_every_row_once(spark, odd):
+    total = neo.approaches(spark, odd).count()
+    assert neo.neo_quarantine_passing(spark, odd).count() + neo.neo_quarantine_incomplete(spark, odd).count() == total
+
+
+def test_forest_importances_are_a_distribution(spark, tiny):
+    rows = neo.neo_forest_feature_importances(spark, tiny).collect()
+    assert [r.feature for r in rows] == neo.FOREST_FEATURES
+    assert all(r.importance >= 0 for r in rows)
+    assert abs(sum(r.importance for r in rows) - 1.0) < 1e-9
+
+
+def test_grade_regression_keeps_the_grade_scale(spark, tiny):
+    coefs = {r.term: r.coefficient for r in wine.wine_grade_regression_coefficients(spark, tiny).collect()}
+    x, y = _complete_wine_arrays(spark, tiny)
+    assert list(coefs)[:11] == catalog.WINE_MEASUREMENTS
+    # With strong penalty the intercept stays near the mean grade of the training rows.
+    assert 3.0 <= coefs["intercept"] + sum(coefs[c] * x[:, i].mean() for i, c in enumerate(catalog.WINE_MEASUREMENTS)) <= 8.0
