@@ -337,8 +337,7 @@ def neo_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     root = fresh_dir(spark, "neo-stream-ingest")
     ingest_current(
         spark,
-        source_dir=data_dir,
-        pattern=f"{TABLE}.parquet",
+        source=catalog.table_path(data_dir, TABLE),
         schema=catalog.NEO_APPROACHES,
         table_path=f"{root}/table",
         checkpoint_path=f"{root}/checkpoint",
@@ -360,8 +359,7 @@ def neo_stream_score(spark: SparkSession, data_dir: str) -> DataFrame:
     model.write().save(model_path)
     return score_stream(
         spark,
-        source_dir=data_dir,
-        pattern=f"{TABLE}.parquet",
+        source=catalog.table_path(data_dir, TABLE),
         schema=catalog.NEO_APPROACHES,
         model_path=model_path,
         required=["label", *FOREST_FEATURES],

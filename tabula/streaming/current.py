@@ -41,16 +41,23 @@ BATCH_COLUMN = "batch_id"
 
 def feed(
     spark: SparkSession,
-    source_dir: str,
-    pattern: str,
+    source: str,
     schema: T.StructType,
+    pattern: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """A streaming read of the Parquet files in ``source_dir`` whose names match ``pattern``."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
+    """A streaming read of the Parquet files under ``source``.
+
+    ``source`` may be a single file or a folder that receives new files; files
+    in sub-folders are found too.  ``pattern`` keeps only file names matching
+    a glob such as ``feed-*.parquet``.
+    """
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
+    if pattern:
+        reader = reader.option("pathGlobFilter", pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(source_dir)
+    return reader.parquet(source)
 
 
 def _log_path(table_path: str) -> str:
@@ -134,13 +141,13 @@ def compact(spark: SparkSession, table_path: str, key: str, order: str) -> DataF
 
 def ingest_current(
     spark: SparkSession,
-    source_dir: str,
-    pattern: str,
+    source: str,
     schema: T.StructType,
     table_path: str,
     checkpoint_path: str,
     key: str,
     order: str,
+    pattern: str | None = None,
     max_files_per_trigger: int | None = None,
     compact_every: int | None = 50,
     wait: bool = True,
@@ -161,7 +168,7 @@ def ingest_current(
             compact(spark, table_path, key, order)
 
     query = (
-        feed(spark, source_dir, pattern, schema, max_files_per_trigger)
+        feed(spark, source, schema, pattern, max_files_per_trigger)
         .writeStream.foreachBatch(upsert)
         .option("checkpointLocation", checkpoint_path)
         .trigger(availableNow=True)

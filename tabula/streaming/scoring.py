@@ -23,8 +23,7 @@ from tabula.streaming.current import feed
 
 def score_stream(
     spark: SparkSession,
-    source_dir: str,
-    pattern: str,
+    source: str,
     schema: T.StructType,
     model_path: str,
     required: Sequence[str],
@@ -33,17 +32,18 @@ def score_stream(
     output_path: str,
     checkpoint_path: str,
     model_class=RandomForestClassificationModel,
+    pattern: str | None = None,
     max_files_per_trigger: int | None = None,
     wait: bool = True,
 ) -> DataFrame:
-    """Score every arriving row that is complete in ``required``; append the scores.
+    """Score every row arriving under ``source`` that is complete in ``required``; append the scores.
 
     Output columns: ``keep``, ``probability`` (array of class probabilities)
     and ``prediction``.  Runs over everything available now, then stops, and
     returns the output table as written so far.
     """
     model = model_class.load(model_path)
-    rows = drop_missing(feed(spark, source_dir, pattern, schema, max_files_per_trigger), list(required))
+    rows = drop_missing(feed(spark, source, schema, pattern, max_files_per_trigger), list(required))
     scored = model.transform(assemble_features(rows, feature_cols))
     out = scored.select(
         *keep, as_array("probability").alias("probability"), F.col("prediction")

@@ -50,8 +50,9 @@ def test_ingest_with_restarts_equals_the_batch_result(spark, tiny, scratch):
         _publish(folder, source, i)
         # Each run stops after the files present; the next run resumes from the checkpoint.
         ingest_current(
-            spark, source, "feed-*.parquet", catalog.NEO_APPROACHES, table, checkpoint,
-            key="approach_id", order="ingested_at", max_files_per_trigger=1, compact_every=2,
+            spark, source, catalog.NEO_APPROACHES, table, checkpoint,
+            key="approach_id", order="ingested_at", pattern="feed-*.parquet", max_files_per_trigger=1,
+            compact_every=2,
         )
     assert latest_snapshot(spark, table)[0] == 2
     got = read_current(spark, table, "approach_id", "ingested_at")
@@ -60,7 +61,7 @@ def test_ingest_with_restarts_equals_the_batch_result(spark, tiny, scratch):
     assert _rows(got) == _rows(expected)
     # Replaying everything (a lost checkpoint) leaves the table unchanged.
     ingest_current(
-        spark, source, "feed-*.parquet", catalog.NEO_APPROACHES, table, os.path.join(scratch, "ck2"),
+        spark, source, catalog.NEO_APPROACHES, table, os.path.join(scratch, "ck2"),
         key="approach_id", order="ingested_at", compact_every=None,
     )
     assert _rows(read_current(spark, table, "approach_id", "ingested_at")) == _rows(expected)
@@ -77,10 +78,10 @@ def test_stream_scores_match_batch_scores_once_each(spark, tiny, scratch):
     for i, folder in enumerate(folders):
         _publish(folder, source, i)
         scores = score_stream(
-            spark, source, "feed-*.parquet", catalog.NEO_APPROACHES, model_path,
+            spark, source, catalog.NEO_APPROACHES, model_path,
             required=["label", *neo.FOREST_FEATURES], feature_cols=neo.FOREST_FEATURES,
             keep=["approach_id", "ingested_at"], output_path=out, checkpoint_path=checkpoint,
-            model_class=RandomForestClassificationModel,
+            model_class=RandomForestClassificationModel, pattern="feed-*.parquet",
         )
     streamed = sorted((r.approach_id, r.ingested_at, tuple(r.probability), r.prediction) for r in scores.collect())
     batch = model.transform(rows).select("approach_id", "ingested_at", "probability", "prediction").collect()
@@ -92,3 +93,17 @@ def test_stream_scores_match_batch_scores_once_each(spark, tiny, scratch):
 def test_empty_table_reads_as_empty(spark, scratch):
     empty = read_current(spark, os.path.join(scratch, "none"), "approach_id", "ingested_at", catalog.NEO_APPROACHES)
     assert empty.count() == 0 and empty.schema == catalog.NEO_APPROACHES
+
+
+def test_stream_reads_a_table_stored_as_a_folder_of_files(spark, tiny, scratch):
+    # The same feed stored as several part files inside one table folder.
+    feed = catalog.load(spark, tiny, "neo_approaches")
+    folder = os.path.join(scratch, "neo_approaches.parquet")
+    feed.repartition(3).write.parquet(folder)
+    table = os.path.join(scratch, "table")
+    ingest_current(
+        spark, folder, catalog.NEO_APPROACHES, table, os.path.join(scratch, "ck"),
+        key="approach_id", order="ingested_at",
+    )
+    got = read_current(spark, table, "approach_id", "ingested_at")
+    assert _rows(got) == _rows(latest_versions(feed, "approach_id", "ingested_at"))
