@@ -75,7 +75,8 @@ def ingest_csv(
 ) -> tuple[DataFrame, DataFrame]:
     """Load header CSV with a declared schema, split clean rows from bad ones, write both.
 
-    The files are read as lines so every rejected row keeps its raw text.  Each
+    The files are read as lines so every rejected row keeps its raw text, which
+    assumes one record per line (no line breaks inside quoted fields).  Each
     line is parsed with CSV quoting rules into text fields, and each field is
     converted to its declared type.  A row is clean when every field converts
     and none is empty or NaN.  Header lines (equal to the schema's names joined
