@@ -71,3 +71,25 @@ def test_pca_matches_numpy_leading_eigenvector(spark):
     assert np.allclose(comps[0], lead, atol=1e-8)
     got = np.array([r.pca[0] for r in projected.collect()])
     assert np.allclose(got, x @ lead, atol=1e-8)
+
+
+def test_columns_with_blanks_travel_from_csv_to_features(spark, scratch):
+    import os
+
+    from tabula.sources import read_csv
+
+    os.makedirs(scratch, exist_ok=True)
+    path = os.path.join(scratch, "w.csv")
+    with open(path, "w") as fh:
+        fh.write("fixed acidity,pH,quality\n7.4,3.51,5\n7.8,3.2,6\n")
+    df = read_csv(spark, path)
+    out = features.assemble_features(df, ["fixed acidity", "pH"]).select(features.as_array("features").alias("f"))
+    assert [r.f for r in out.collect()] == [[7.4, 3.51], [7.8, 3.2]]
+
+
+def test_unseen_label_is_an_error(spark):
+    train = spark.createDataFrame([("a",), ("b",)], "t string")
+    _, model = features.index_labels(train, "t", out="idx")
+    unseen = spark.createDataFrame([("c",)], "t string").withColumn("__t_text", F.col("t"))
+    with pytest.raises(Exception):
+        model.transform(unseen).collect()

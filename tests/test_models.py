@@ -143,3 +143,13 @@ def test_coded_regression_report_drops_rows_a_cast_empties(spark):
         max_iter=50, reg=0.0, l1_ratio=0.0,
     )
     assert result["metrics"].first().n == 40
+
+
+def test_constant_feature_gets_zero_weight(spark):
+    rng = np.random.default_rng(8)
+    x = rng.normal(size=200)
+    rows = [(float(v), 3.0, float(2 * v + rng.normal())) for v in x]
+    df = _xy(spark, rows, names=("x", "const"))
+    model = models.fit_linear(df, max_iter=100, reg=0.01, l1_ratio=0.01, tol=1e-12)
+    coefs = {r.term: r.coefficient for r in inspection.linear_coefficients(spark, model, ["x", "const"]).collect()}
+    assert coefs["const"] == 0.0 and abs(coefs["x"] - 2.0) < 0.2
