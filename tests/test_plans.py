@@ -315,3 +315,27 @@ def test_grade_regression_keeps_the_grade_scale(spark, tiny):
     assert list(coefs)[:11] == catalog.WINE_MEASUREMENTS
     # With strong penalty the intercept stays near the mean grade of the training rows.
     assert 3.0 <= coefs["intercept"] + sum(coefs[c] * x[:, i].mean() for i, c in enumerate(catalog.WINE_MEASUREMENTS)) <= 8.0
+
+
+def test_tree_leaves_predict_the_majority_of_their_rows(spark, small):
+    from collections import Counter
+
+    from tabula.operators.cleaning import drop_missing
+
+    nodes = {n.node: n for n in neo.neo_tree_structure(spark, small).collect()}
+    rows = drop_missing(neo.approaches(spark, small), ["label", *catalog.NEO_FEATURES]).collect()
+    # Nodes are numbered in preorder, so a node's left child is the next number.
+    for leaf in (n for n in nodes.values() if n.feature is None):
+        path, node = [], leaf
+        while node.parent is not None:
+            parent = nodes[node.parent]
+            path.append((parent.feature, parent.threshold, node.node == parent.node + 1))
+            node = parent
+        reached = [
+            r for r in rows
+            if all((r[f] <= t) == went_left for f, t, went_left in path)
+        ]
+        if reached:
+            counts = Counter(str(r.label).lower() for r in reached)
+            top = max(counts.values())
+            assert counts[leaf.prediction] == top
