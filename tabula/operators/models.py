@@ -126,6 +126,21 @@ def fit_logistic(
     return fit_iterative(estimator, df, features, label, balance=False)
 
 
+def fit_logistic_elastic(
+    df: DataFrame,
+    max_iter: int = 15,
+    reg: float = 0.3,
+    l1_ratio: float = 0.8,
+    family: str = "auto",
+    features: str = "features",
+    label: str = "label",
+) -> LogisticRegressionModel:
+    """Logistic regression with an elastic-net penalty that drives weak weights to exactly zero."""
+    return fit_logistic(
+        df, max_iter=max_iter, reg=reg, l1_ratio=l1_ratio, family=family, features=features, label=label
+    )
+
+
 def fit_tree(
     df: DataFrame,
     max_depth: int = 3,

@@ -213,7 +213,7 @@ def logistic_holdout(
     df, indexer = features.index_labels(df, label, out="label")
     df = features.assemble_features(df, feature_cols)
     train, test = split_rows(df, weights, seed=seed, key=key)
-    model = models.fit_logistic(train, max_iter=max_iter, reg=reg, l1_ratio=l1_ratio, family=family)
+    model = models.fit_logistic_elastic(train, max_iter=max_iter, reg=reg, l1_ratio=l1_ratio, family=family)
     spark = df.sparkSession
     test_scored = models.score_classification(model, test)
     auc = metrics.roc_area(
