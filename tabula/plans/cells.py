@@ -15,6 +15,7 @@ from tabula import catalog
 from tabula.catalog import CELL_FIELDS
 from tabula.operators import cleaning
 from tabula.plans import workflows
+from tabula.session import fresh_dir, write_and_reload
 from tabula.sources.lines import parse_delimited, reject_tokens
 
 TABLE = "cell_lines"
@@ -62,8 +63,14 @@ WHERE string_split(value, ',')[{MARKER_FIELD + 1}] IS DISTINCT FROM '{MARKER}'
 
 
 def cell_class_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Elastic-net logistic regression of the class on a 70/30 keyed hold-out; test outcomes and ROC area."""
-    records = cleaning.drop_missing(parsed(lines(spark, data_dir)), CELL_FIELDS)
+    """Elastic-net logistic regression of the class on a 70/30 keyed hold-out; test outcomes and ROC area.
+
+    The complete records are written once to the shared folder, so the label
+    index, the fit and the evaluation read columns instead of re-parsing text.
+    """
+    records = write_and_reload(
+        cleaning.drop_missing(parsed(lines(spark, data_dir)), CELL_FIELDS), fresh_dir(spark, "cell-records")
+    )
     result = workflows.logistic_holdout(
         records, SCORES, "class", key="line_no",
         weights=(0.7, 0.3), seed=2210, max_iter=15, reg=0.3, l1_ratio=0.8,

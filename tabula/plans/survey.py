@@ -13,7 +13,7 @@ from tabula import catalog
 from tabula.catalog import SURVEY_FIELDS
 from tabula.operators import cleaning, features
 from tabula.plans import workflows
-from tabula.session import fresh_dir
+from tabula.session import fresh_dir, write_and_reload
 from tabula.sources.lines import parse_whitespace
 
 TABLE = "survey_lines"
@@ -66,6 +66,11 @@ def complete_records(df: DataFrame) -> DataFrame:
     return cleaning.drop_sentinel_rows(encoded(df), SURVEY_FIELDS, SENTINEL)
 
 
+def written_records(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The complete records, parsed once and written to the shared folder for jobs that pass over them repeatedly."""
+    return write_and_reload(complete_records(lines(spark, data_dir)), fresh_dir(spark, name))
+
+
 def survey_drop_sentinel_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records whose 14 fields are all present and above the sentinel."""
     return complete_records(lines(spark, data_dir))
@@ -83,7 +88,7 @@ def survey_index_categoricals(spark: SparkSession, data_dir: str) -> DataFrame:
     The category map of each categorical slot is written as a table under the
     shared folder, next to the model's output.
     """
-    df = features.assemble_features(complete_records(lines(spark, data_dir)), SURVEY_FIELDS, out="raw")
+    df = features.assemble_features(written_records(spark, data_dir, "survey-records"), SURVEY_FIELDS, out="raw")
     indexed, model = features.index_categoricals(df, "raw", out="features", max_categories=4)
     features.category_maps(spark, model, SURVEY_FIELDS).write.parquet(
         fresh_dir(spark, "survey-category-maps")
@@ -111,6 +116,6 @@ GROUP BY l.line_no
 def survey_fndx_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unpenalised logistic regression of FNDX's frequency rank, scored on the same records."""
     result = workflows.logistic_in_sample(
-        complete_records(lines(spark, data_dir)), FNDX_FEATURES, "FNDX", max_iter=100
+        written_records(spark, data_dir, "survey-records"), FNDX_FEATURES, "FNDX", max_iter=100
     )
     return result["scored"].select("line_no", "label", "prediction")
