@@ -30,7 +30,6 @@ from pyspark.ml.classification import (
 )
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tabula.operators.features import as_array
 
@@ -202,7 +201,3 @@ def score_classification(model, df: DataFrame, arrays: bool = True) -> DataFrame
         )
     return scored
 
-
-def class_probability(probability_col: str, class_idx: int):
-    """The probability of one class from a probability vector column."""
-    return F.get(as_array(probability_col), class_idx)

@@ -2,14 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tabula.functions.numbers import is_missing
-
 
 def read_csv(
     spark: SparkSession,
@@ -134,12 +130,3 @@ def ingest_csv(
         checked.unpersist()
     return spark.read.parquet(clean_path), spark.read.parquet(quarantine_path)
 
-
-def complete_rows(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
-    """Rows with no NULL, and no NaN in floating-point columns, among ``cols``."""
-    cols = list(cols) if cols is not None else df.columns
-    types = dict(df.dtypes)
-    cond = F.lit(True)
-    for c in cols:
-        cond = cond & ~is_missing(df[c], numeric=types[c] in ("double", "float"))
-    return df.where(cond)
