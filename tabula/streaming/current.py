@@ -84,26 +84,22 @@ def latest_snapshot(spark: SparkSession, table_path: str) -> tuple[int, str] | N
     return (int(row["upto"]), row["path"]) if row is not None else None
 
 
-def _live_rows(spark: SparkSession, table_path: str) -> tuple[DataFrame | None, int | None]:
-    """The newest snapshot's rows plus the log batches after it, and the newest batch seen."""
+def _live_rows(spark: SparkSession, table_path: str) -> DataFrame | None:
+    """The newest snapshot's rows plus the log batches after it (None when both are absent)."""
     snap = latest_snapshot(spark, table_path)
     log = _read_or_none(spark, _log_path(table_path))
     parts = []
-    upto = None
     if snap is not None:
-        upto = snap[0]
         parts.append(spark.read.parquet(snap[1]))
     if log is not None:
-        tail = log if upto is None else log.where(F.col(BATCH_COLUMN) > F.lit(upto))
+        tail = log if snap is None else log.where(F.col(BATCH_COLUMN) > F.lit(snap[0]))
         parts.append(tail.drop(BATCH_COLUMN))
-        newest = log.agg(F.max(BATCH_COLUMN)).first()[0]
-        upto = newest if upto is None or (newest is not None and newest > upto) else upto
     if not parts:
-        return None, None
+        return None
     rows = parts[0]
     for p in parts[1:]:
         rows = rows.unionByName(p)
-    return rows, upto
+    return rows
 
 
 def read_current(
@@ -113,7 +109,7 @@ def read_current(
 
     Before any batch has arrived the table is empty (``schema`` gives its columns).
     """
-    rows, _ = _live_rows(spark, table_path)
+    rows = _live_rows(spark, table_path)
     if rows is None:
         if schema is None:
             raise ValueError(f"no batches under {table_path} and no schema given")
@@ -121,16 +117,25 @@ def read_current(
     return latest_versions(rows, key, order)
 
 
-def compact(spark: SparkSession, table_path: str, key: str, order: str) -> DataFrame | None:
+def compact(
+    spark: SparkSession, table_path: str, key: str, order: str, upto: int | None = None
+) -> DataFrame | None:
     """Fold the newest snapshot and the batches after it into a new snapshot.
 
-    The snapshot is written to a new folder and registered in the index only
-    after the write has finished.  Returns the new snapshot, or None when
-    there is nothing to compact.
+    ``upto`` is the newest batch id the snapshot covers; the stream passes the
+    batch it has just written, otherwise it is read from the log.  The snapshot
+    is written to a new folder and registered in the index only after the
+    write has finished.  Returns the new snapshot, or None when there is
+    nothing to compact.
     """
-    rows, upto = _live_rows(spark, table_path)
-    if rows is None or upto is None:
+    rows = _live_rows(spark, table_path)
+    if rows is None:
         return None
+    if upto is None:
+        log = _read_or_none(spark, _log_path(table_path))
+        newest = log.agg(F.max(BATCH_COLUMN)).first()[0] if log is not None else None
+        snap = latest_snapshot(spark, table_path)
+        upto = max(v for v in (newest, snap[0] if snap else None) if v is not None)
     path = f"{table_path}/snapshots/{uuid.uuid4().hex}"
     latest_versions(rows, key, order).write.parquet(path)
     spark.createDataFrame([(int(upto), path)], "upto long, path string").write.mode("append").parquet(
@@ -165,7 +170,7 @@ def ingest_current(
             f"{log_path}/{BATCH_COLUMN}={batch_id}"
         )
         if compact_every and batch_id > 0 and batch_id % compact_every == 0:
-            compact(spark, table_path, key, order)
+            compact(spark, table_path, key, order, upto=batch_id)
 
     query = (
         feed(spark, source, schema, pattern, max_files_per_trigger)

@@ -107,3 +107,18 @@ def test_stream_reads_a_table_stored_as_a_folder_of_files(spark, tiny, scratch):
     )
     got = read_current(spark, table, "approach_id", "ingested_at")
     assert _rows(got) == _rows(latest_versions(feed, "approach_id", "ingested_at"))
+
+
+def test_compaction_on_request_keeps_the_table(spark, tiny, scratch):
+    from tabula.streaming import compact
+
+    feed = catalog.load(spark, tiny, "neo_approaches")
+    folder = os.path.join(scratch, "feed")
+    feed.repartition(2).write.parquet(folder)
+    table = os.path.join(scratch, "table")
+    ingest_current(spark, folder, catalog.NEO_APPROACHES, table, os.path.join(scratch, "ck"),
+                   key="approach_id", order="ingested_at", max_files_per_trigger=1, compact_every=None)
+    before = _rows(read_current(spark, table, "approach_id", "ingested_at"))
+    compact(spark, table, "approach_id", "ingested_at")
+    assert latest_snapshot(spark, table)[0] == 1
+    assert _rows(read_current(spark, table, "approach_id", "ingested_at")) == before
