@@ -14,13 +14,16 @@ def read_csv(
     header: bool = True,
     schema: T.StructType | str | None = None,
     null_value: str | None = None,
+    sampling_ratio: float = 1.0,
 ) -> DataFrame:
     """Read delimited text.
 
     With ``schema`` the types are declared and no inference pass runs; without
-    it Spark infers them from every value.  Empty fields are NULL; ``null_value``
-    names one more marker (such as ``NA``) to read as NULL.  LF, CRLF and a
-    missing final newline all read the same.
+    it Spark infers them from every value (an extra full pass over the input;
+    ``sampling_ratio`` below 1 infers from a sample instead, at the risk of
+    missing a rare value that would change a type).  Empty fields are NULL;
+    ``null_value`` names one more marker (such as ``NA``) to read as NULL.  LF,
+    CRLF and a missing final newline all read the same.
     """
     reader = spark.read.option("header", header).option("sep", sep)
     if null_value is not None:
@@ -28,7 +31,7 @@ def read_csv(
     if schema is not None:
         reader = reader.schema(schema)
     else:
-        reader = reader.option("inferSchema", True)
+        reader = reader.option("inferSchema", True).option("samplingRatio", sampling_ratio)
     return reader.csv(path)
 
 
