@@ -102,6 +102,9 @@ POSSUM_RAW = T.StructType(
     ]
 )
 
+# The declared record of a survey line: 14 nullable doubles.
+SURVEY_RECORD = T.StructType([T.StructField(c, _D, nullable=True) for c in SURVEY_FIELDS])
+
 TEXT_LINES = T.StructType(
     [T.StructField("line_no", T.LongType()), T.StructField("value", T.StringType())]
 )

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tabula import catalog
-from tabula.catalog import SURVEY_FIELDS
+from tabula.catalog import SURVEY_FIELDS, SURVEY_RECORD
 from tabula.operators import cleaning, features
 from tabula.plans import workflows
 from tabula.session import fresh_dir, write_and_reload
@@ -28,8 +28,8 @@ def lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def survey_lines_parse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each line as 14 nullable doubles; markers and non-numbers are NULL."""
-    return parse_whitespace(lines(spark, data_dir), SURVEY_FIELDS)
+    """Each line as the declared record of 14 nullable doubles; markers and non-numbers are NULL."""
+    return parse_whitespace(lines(spark, data_dir), SURVEY_RECORD)
 
 
 def _token(i: int) -> str:
