@@ -5,6 +5,7 @@
 
 The job is ``<module>.<function>`` from ``tabula.plans``.  Without ``--out`` the
 first rows are shown; with it the result is written as Parquet to a new folder.
+``--explain`` prints the final physical plan (model jobs still fit first).
 Session settings come from ``spark-submit``/``spark-defaults.conf``; jobs that
 write need ``spark.checkpoint.dir`` on shared storage.
 """
@@ -21,6 +22,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("data_dir", help="folder holding one Parquet table per name")
     parser.add_argument("--out", help="write the result as Parquet to this new folder")
     parser.add_argument("--show", type=int, default=20, help="rows to show when not writing")
+    parser.add_argument("--explain", action="store_true", help="print the physical plan instead of running")
     args = parser.parse_args(argv)
 
     module_name, _, function_name = args.job.partition(".")
@@ -30,7 +32,9 @@ def main(argv: list[str] | None = None) -> None:
 
     spark = SparkSession.builder.appName(f"tabula {args.job}").getOrCreate()
     result = job(spark, args.data_dir)
-    if args.out:
+    if args.explain:
+        result.explain(mode="formatted")
+    elif args.out:
         result.write.parquet(args.out)
     else:
         result.show(args.show, truncate=False)
