@@ -155,13 +155,16 @@ def ingest_current(
     pattern: str | None = None,
     max_files_per_trigger: int | None = None,
     compact_every: int | None = 50,
+    every: str | None = None,
     wait: bool = True,
 ):
-    """Run the ingest stream over everything available now, then stop.
+    """Run the ingest stream.
 
-    Every ``compact_every`` micro-batches the table is compacted.  Returns the
-    finished (or, with ``wait=False``, running) streaming query.  Run it again
-    with the same ``checkpoint_path`` to pick up new files.
+    By default it processes everything available now and stops; run it again
+    with the same ``checkpoint_path`` to pick up new files.  With ``every``
+    (such as ``"1 minute"``) it keeps running, one micro-batch per interval;
+    pass ``wait=False`` to get the running query back.  Every
+    ``compact_every`` micro-batches the table is compacted.
     """
     log_path = _log_path(table_path)
 
@@ -172,13 +175,13 @@ def ingest_current(
         if compact_every and batch_id > 0 and batch_id % compact_every == 0:
             compact(spark, table_path, key, order, upto=batch_id)
 
-    query = (
+    writer = (
         feed(spark, source, schema, pattern, max_files_per_trigger)
         .writeStream.foreachBatch(upsert)
         .option("checkpointLocation", checkpoint_path)
-        .trigger(availableNow=True)
-        .start()
     )
+    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+    query = writer.start()
     if wait:
         query.awaitTermination()
     return query

@@ -13,6 +13,7 @@ from collections.abc import Sequence
 
 from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -34,13 +35,16 @@ def score_stream(
     model_class=RandomForestClassificationModel,
     pattern: str | None = None,
     max_files_per_trigger: int | None = None,
+    every: str | None = None,
     wait: bool = True,
-) -> DataFrame:
+) -> DataFrame | StreamingQuery:
     """Score every row arriving under ``source`` that is complete in ``required``; append the scores.
 
     Output columns: ``keep``, ``probability`` (array of class probabilities)
-    and ``prediction``.  Runs over everything available now, then stops, and
-    returns the output table as written so far.
+    and ``prediction``.  By default it runs over everything available now and
+    stops, and returns the output table as written.  With ``every`` (such as
+    ``"1 minute"``) it keeps running, one micro-batch per interval; with
+    ``wait=False`` the running query is returned instead of the table.
     """
     model = model_class.load(model_path)
     rows = drop_missing(feed(spark, source, schema, pattern, max_files_per_trigger), list(required))
@@ -48,13 +52,14 @@ def score_stream(
     out = scored.select(
         *keep, as_array("probability").alias("probability"), F.col("prediction")
     )
-    query = (
+    writer = (
         out.writeStream.format("parquet")
         .option("checkpointLocation", checkpoint_path)
         .outputMode("append")
-        .trigger(availableNow=True)
-        .start(output_path)
     )
-    if wait:
-        query.awaitTermination()
+    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+    query = writer.start(output_path)
+    if not wait:
+        return query
+    query.awaitTermination()
     return spark.read.schema(out.schema).parquet(output_path)

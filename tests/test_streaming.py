@@ -122,3 +122,24 @@ def test_compaction_on_request_keeps_the_table(spark, tiny, scratch):
     compact(spark, table, "approach_id", "ingested_at")
     assert latest_snapshot(spark, table)[0] == 1
     assert _rows(read_current(spark, table, "approach_id", "ingested_at")) == before
+
+
+def test_continuous_ingest_picks_up_new_files(spark, tiny, scratch):
+    feed, folders = _split_feed(spark, tiny, os.path.join(scratch, "pieces"), 2)
+    source = os.path.join(scratch, "source")
+    os.makedirs(source)
+    _publish(folders[0], source, 0)
+    table = os.path.join(scratch, "table")
+    query = ingest_current(
+        spark, source, catalog.NEO_APPROACHES, table, os.path.join(scratch, "ck"),
+        key="approach_id", order="ingested_at", pattern="feed-*.parquet", every="1 second", wait=False,
+    )
+    try:
+        query.processAllAvailable()
+        _publish(folders[1], source, 1)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert _rows(read_current(spark, table, "approach_id", "ingested_at")) == _rows(
+        latest_versions(feed, "approach_id", "ingested_at")
+    )
