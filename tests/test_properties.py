@@ -1,7 +1,7 @@
 """Property tests: operators against plain-Python versions on generated inputs.
 
-The generated inputs include ties, NULLs, repeated keys, empty lines and
-stray markers.  Each example runs Spark jobs, so the example counts are small.
+The generated inputs include ties, NULLs, NaNs, repeated keys, empty lines
+and stray markers.  Each example runs Spark jobs, so the example counts are small.
 """
 
 from __future__ import annotations
@@ -10,13 +10,16 @@ import datetime as dt
 import itertools
 import math
 import re
+import tempfile
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import types as T
 
 from tabula.operators import metrics
 from tabula.operators.split import assign_part
 from tabula.operators.versions import latest_versions
+from tabula.sources import ingest_csv
 from tabula.sources.lines import parse_delimited, parse_whitespace
 
 SETTINGS = settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
@@ -136,3 +139,29 @@ def test_comma_parser_matches_str_split(spark, lines):
             continue
         values = [_py_number(f.strip(" \t\r")) for f in fields[1:11]]
         assert got[i] == values + [None] * (10 - len(values))
+
+
+VALUE = st.one_of(st.none(), st.just(float("nan")), st.floats(-1e6, 1e6, allow_nan=False, allow_infinity=False))
+
+
+@SETTINGS
+@given(rows=st.lists(st.tuples(st.integers(1, 50), VALUE, VALUE, st.one_of(st.none(), st.integers(3, 8))), min_size=1, max_size=30))
+def test_csv_ingest_round_trip_keeps_exactly_the_complete_rows(spark, rows):
+    schema = T.StructType(
+        [
+            T.StructField("sample_id", T.LongType()),
+            T.StructField("a", T.DoubleType()),
+            T.StructField("b", T.DoubleType()),
+            T.StructField("quality", T.IntegerType()),
+        ]
+    )
+    root = tempfile.mkdtemp(prefix="tabula-roundtrip-")
+    spark.createDataFrame(rows, schema).write.option("header", True).csv(f"{root}/csv")
+    clean, bad = ingest_csv(spark, f"{root}/csv", schema, f"{root}/clean", f"{root}/bad")
+
+    def complete(r):
+        return all(v is not None and not (isinstance(v, float) and math.isnan(v)) for v in r)
+
+    expected = sorted(r for r in rows if complete(r))
+    assert sorted(tuple(r) for r in clean.collect()) == expected
+    assert clean.count() + bad.count() == len(rows)
