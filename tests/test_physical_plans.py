@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import contextlib
 import io
+import re
 
 import pytest
 
@@ -80,3 +81,12 @@ def test_no_cartesian_or_nested_loop_joins(spark, tiny, job):
 def test_line_parsers_tokenise_once_per_line(spark, tiny):
     text = plan_text(survey.survey_lines_parse(spark, tiny))
     assert text.count("regexp_extract_all(") == 1
+
+
+def test_forest_evaluation_reads_only_key_label_and_features(spark, tiny):
+    text = plan_text(neo.neo_forest_holdout(spark, tiny))
+    schemas = re.findall(r"ReadSchema: struct<([^>]*)>", text)
+    assert schemas
+    for schema in schemas:
+        cols = {c.split(":")[0] for c in schema.split(",")}
+        assert cols <= {"approach_id", "label", *neo.FOREST_FEATURES}
