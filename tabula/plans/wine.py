@@ -290,6 +290,11 @@ def wine_logistic_holdout_coefficients(spark: SparkSession, data_dir: str) -> Da
     return logistic_holdout(spark, data_dir)["coefficients"]
 
 
+def wine_logistic_holdout_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per (label, prediction) on the hold-out's test rows: the table behind its outcome counts."""
+    return metrics.confusion_counts(logistic_holdout(spark, data_dir)["test_scored"])
+
+
 def wine_quality_one_vs_rest_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """ROC area of each quality class against the rest on the hold-out's test rows."""
     result = logistic_holdout(spark, data_dir)

@@ -339,3 +339,11 @@ def test_tree_leaves_predict_the_majority_of_their_rows(spark, small):
             counts = Counter(str(r.label).lower() for r in reached)
             top = max(counts.values())
             assert counts[leaf.prediction] == top
+
+
+def test_confusion_table_adds_up_to_the_outcomes(spark, tiny):
+    conf = wine.wine_logistic_holdout_confusion(spark, tiny).collect()
+    out = wine.wine_logistic_holdout(spark, tiny).first()
+    assert sum(r.n for r in conf) == out.total
+    assert sum(r.n for r in conf if r.label == r.prediction) == out.correct
+    assert sum(r.n for r in conf if r.prediction == 0 and r.label != 0) == out.pred0_wrong
