@@ -112,6 +112,16 @@ def word_keys(words: Words) -> np.ndarray:
     return scramble(np.add.reduceat(values, words.starts - begin))
 
 
+def char_values(padded: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A value per character and the byte position where each begins."""
+    begins = np.flatnonzero((padded & 0xC0) != 0x80)
+    values = BYTE_VALUES[padded]
+    place = np.arange(len(padded)) - np.repeat(begins, np.diff(begins, append=len(padded)))
+    for k in (1, 2, 3):
+        values[place == k] *= MULTIPLIER ** np.uint64(k)
+    return scramble(np.add.reduceat(values, begins)), begins
+
+
 class KeyIndex:
     """Positions of 64-bit keys in a fixed list, found for whole arrays at once."""
 
