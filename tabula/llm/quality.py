@@ -102,15 +102,16 @@ def _bags(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def train_quality(docs: DataFrame, texts: int = TRAINING_TEXTS, epochs: int = EPOCHS, seed: int = 0) -> QualityModel:
-    """Fit the classifier on at most ``texts`` rows of ``docs(doc_id, text, label)``.
+def train_quality(docs: DataFrame, labels: DataFrame, texts: int = TRAINING_TEXTS, epochs: int = EPOCHS, seed: int = 0) -> QualityModel:
+    """Fit the classifier on ``docs(doc_id, text)`` with ``labels(doc_id, label)``.
 
-    They are the rows with the smallest hashes of ``doc_id``, each read whole.
-    Rows with a NULL label teach nothing; without rows every text scores 0.5.
+    At most ``texts`` labels are used, those with the smallest hashes of
+    ``doc_id``, so they are small enough to broadcast; their texts are read
+    whole.  NULL labels teach nothing; without labels every text scores 0.5.
     """
-    labelled = docs.filter("label IS NOT NULL").withColumn("draw", F.xxhash64(F.lit(seed), "doc_id"))
-    chosen = labelled.select("draw").orderBy("draw").limit(texts).distinct()
-    rows = labelled.join(F.broadcast(chosen), "draw")
+    draw = F.xxhash64(F.lit(seed), "doc_id")
+    chosen = labels.filter("label IS NOT NULL").select("doc_id", "label", draw.alias("draw")).orderBy("draw").limit(texts)
+    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     bags = (
         rows.select("draw", "text", F.col("label").cast("int").alias("label"))
         .mapInArrow(_bags, "draw bigint, label int, buckets array<int>, shares array<float>")
@@ -171,7 +172,7 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
     labels = spark.read.parquet(f"{data_dir}/labels.parquet").select("doc_id", F.col("quality").alias("label"))
     out = held_out("doc_id", 4, 2)
-    model = train_quality(docs.join(labels.filter(~out), "doc_id"))
+    model = train_quality(docs, labels.filter(~out))
     return score_quality(docs, model).select(
         "doc_id", out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted")
     )
