@@ -156,3 +156,14 @@ def sums(values: np.ndarray, first: np.ndarray) -> np.ndarray:
     """Sums of consecutive runs of ``values``; ``first`` holds each run's begin plus the total."""
     total = np.concatenate([np.zeros((1, *values.shape[1:]), values.dtype), np.cumsum(values, axis=0)])
     return total[first[1:]] - total[first[:-1]]
+
+
+def ragged(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Positions of all items of runs given by begin and length, run after run."""
+    ends = np.cumsum(lengths)
+    return np.repeat(starts - (ends - lengths), lengths) + np.arange(int(ends[-1]) if len(ends) else 0)
+
+
+def lists(values: pa.Array, lengths: np.ndarray) -> pa.ListArray:
+    """A list column from its items and the length of each list."""
+    return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)), values)
