@@ -182,8 +182,8 @@ def mixed_texts(docs: DataFrame, mix: DataFrame) -> DataFrame:
     """The mix itself: the documents' columns, a row per taken copy or part.
 
     ``mix`` comes from :func:`mix_sources` on the same documents.  Rows that
-    repeat a ``doc_id`` (NULL included) count as one document.  A part keeps
-    the white space after each of its words.
+    repeat a ``doc_id`` count as one document, and a row without one is not in
+    the mix.  A part keeps the white space after each of its words.
     """
     kept = docs.dropDuplicates(["doc_id"])
     plan = (
@@ -205,7 +205,7 @@ def mixed_texts(docs: DataFrame, mix: DataFrame) -> DataFrame:
         F.when(m.part_words > 0, F.array(F.lit(False))).otherwise(F.array().cast("array<boolean>")),
     )
     return (
-        kept.join(plan, F.col("doc_id").eqNullSafe(F.col("of_doc")))
+        kept.join(plan, F.col("doc_id") == F.col("of_doc"))
         .withColumn("_whole", F.explode(pieces))
         .withColumn("text", F.when(F.col("_whole"), F.col("text")).otherwise(part))
         .select(*docs.columns)

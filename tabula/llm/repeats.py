@@ -274,13 +274,15 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     ``doc_id, n_bytes, n_removed, n_spans`` (runs of removed bytes) and ``kept``,
     the remaining bytes joined, for every row.  Strings are judged on the input
     and do not cross documents.  Rows with one ``doc_id`` do not remove from
-    each other; a NULL id counts as the largest.
+    each other; a NULL id counts as the largest.  All columns of the row follow
+    as the struct ``row``, but for ``text``.
     """
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     buckets = 4 * parts
     docs = docs.select(
-        F.pmod(F.xxhash64("doc_id"), F.lit(buckets)).cast("int").alias("bucket"), F.col("doc_id").cast("long"), "text"
+        F.pmod(F.xxhash64("doc_id"), F.lit(buckets)).cast("int").alias("bucket"), F.col("doc_id").cast("long"), "text", F.struct(*(F.col(f"`{c}`") for c in docs.columns if c != "text")).alias("row")
     )
+    kind = docs.schema["row"].dataType.simpleString()
 
     def cut(spans: pa.Table, texts: pa.Table) -> pa.Table:
         ids = _ids(texts.column("doc_id"))
@@ -304,15 +306,15 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
             out.append((len(raw), int(gone.sum()), spans_, np.frombuffer(raw, np.uint8)[~gone].tobytes()))
         columns = list(zip(*out, strict=True)) if out else [()] * 4
         return pa.table(
-            [texts.column("doc_id"), *(pa.array(c, pa.int64()) for c in columns[:3]), pa.array(columns[3], pa.binary())],
-            names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"],
+            [texts.column("doc_id"), *(pa.array(c, pa.int64()) for c in columns[:3]), pa.array(columns[3], pa.binary()), texts.column("row")],
+            names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept", "row"],
         )
 
-    spans = repeated_passages(docs, length, parts)
+    spans = repeated_passages(docs.drop("row"), length, parts)
     return (
         spans.groupBy("bucket")
         .cogroup(docs.groupBy("bucket"))
-        .applyInArrow(cut, "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary")
+        .applyInArrow(cut, f"doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary, row {kind}")
     )
 
 
