@@ -102,11 +102,12 @@ def digests(part: TextSlice, ranks: np.ndarray) -> list[np.ndarray]:
         step = min(reach, NEIGHBOURS - reach)
         padded = np.minimum(padded[:-step], padded[step:])
         reach += step
-    winner = padded[: len(rank)] & 0xFFFFFFFF
-    edges = np.flatnonzero(np.diff(winner, prepend=-1))
+    whole = _inside(part, WINDOW + NEIGHBOURS - 1)
+    winner = np.where(whole, padded[: len(whole)] & 0xFFFFFFFF, -1)
+    edges = np.flatnonzero(np.diff(winner, prepend=-2))
     lasting = np.diff(edges, append=len(winner)) >= LEAST_WINS
     chosen = winner[edges[lasting]]
-    chosen = chosen[rank[chosen] < 1 << 20]
+    chosen = chosen[chosen >= 0]
     # every text has the rarest window of all of it, however short it is
     text = np.flatnonzero(sizes >= WINDOW)
     if len(text):

@@ -136,7 +136,8 @@ def learn(p: Parameters, memory: Parameters, symbols: np.ndarray, n_words: int,
         group = _classes(p, symbol, n_words)
         error = np.exp(_log_softmax(given @ p["class"] + p["class_bias"]))
         error[np.arange(len(rows)), group] -= 1
-        grad = {k: np.zeros_like(v) for k, v in p.items()}
+        grad = {k: np.zeros_like(v) for k, v in p.items() if k != "input"}
+        to_input = []
         grad["class"], grad["class_bias"] = given.T @ error, error.sum(axis=0)
         back = error @ p["class"].T
         for c, r in _by_class(group, len(p["word"])):
@@ -155,10 +156,14 @@ def learn(p: Parameters, memory: Parameters, symbols: np.ndarray, n_words: int,
             d_hold = error * (before - new) * hold * (1 - hold)
             d_reset = d_new * recalled * reset * (1 - reset)
             inner = np.concatenate([d_hold, d_reset, d_new * reset], axis=1)
-            np.add.at(grad["input"], x[k], np.concatenate([d_hold, d_reset, d_new], axis=1))
+            to_input.append(np.concatenate([d_hold, d_reset, d_new], axis=1))
             grad["state"] += before.T @ inner
             later = error * hold + inner @ p["state"].T
-        for name, g in grad.items():
+        # only the symbols that were read change their row
+        order = np.argsort(x[::-1].ravel(), kind="stable")
+        seen, edges = np.unique(x[::-1].ravel()[order], return_index=True)
+        steps = [("input", seen, np.add.reduceat(np.concatenate(to_input)[order], edges, axis=0))]
+        for name, rows, g in [*steps, *((k, slice(None), g) for k, g in grad.items())]:
             g /= len(x)
-            memory[name] += g * g
-            p[name] -= LEARNING_RATE * g / np.sqrt(memory[name] + 1e-6)
+            memory[name][rows] += g * g
+            p[name][rows] -= LEARNING_RATE * g / np.sqrt(memory[name][rows] + 1e-6)

@@ -183,7 +183,7 @@ def mixed_texts(docs: DataFrame, mix: DataFrame) -> DataFrame:
 
     ``mix`` comes from :func:`mix_sources` on the same documents.  Rows that
     repeat a ``doc_id`` count as one document, and a row without one is not in
-    the mix.  A part keeps the white space after each of its words.
+    the mix.  A part keeps the white space after each of its words; where it goes round, a new line begins.
     """
     kept = docs.dropDuplicates(["doc_id"])
     plan = (
@@ -196,7 +196,9 @@ def mixed_texts(docs: DataFrame, mix: DataFrame) -> DataFrame:
     ahead = F.least(m.part_words, m["size"] - m.part_from).cast("int")
     part = F.array_join(
         F.concat(
-            F.slice(words, m.part_from.cast("int") + 1, ahead), F.slice(words, F.lit(1), m.part_words.cast("int") - ahead)
+            F.slice(words, m.part_from.cast("int") + 1, ahead),
+            F.when(m.part_words > ahead, F.array(F.lit("\n"))).otherwise(F.array().cast("array<string>")),
+            F.slice(words, F.lit(1), m.part_words.cast("int") - ahead),
         ),
         "",
     )

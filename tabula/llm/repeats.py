@@ -10,7 +10,7 @@ do too.  The work goes in three steps, each spread by hash:
 2. The stretches of text under such keys are dealt to shards by key.  Equal
    stretches are reduced to the earliest document on the way, so a line that a
    third of all documents hold arrives a few times only.
-3. Each shard sorts its suffixes by induction.  Suffixes whose common prefixes
+3. Each shard sorts the suffixes of the stretches that differ by induction.  Suffixes whose common prefixes
    reach the length hold the same passage, and all but the earliest document's
    go.
 
@@ -124,10 +124,11 @@ def _shared_keys(docs: DataFrame, common: np.ndarray, length: int, parts: int) -
                 key, home = key[rare], bucket[piece.start : piece.stop][text[rare]].astype(np.int32)
                 order = np.argsort(key % parts, kind="stable")
                 edges = np.searchsorted((key % parts)[order], np.arange(parts + 1))
-                rows = [order[a:b] for a, b in zip(edges[:-1], edges[1:], strict=True)]
+                filled = np.flatnonzero(np.diff(edges))
+                rows = [order[edges[p] : edges[p + 1]] for p in filled]
                 yield pa.RecordBatch.from_arrays(
                     [
-                        pa.array(np.arange(parts, dtype=np.int32)),
+                        pa.array(filled.astype(np.int32)),
                         pa.array([_blob(key[r].view(np.uint8).reshape(-1, 8)[:, :6]) for r in rows], pa.binary()),
                         pa.array([_blob(home[r]) for r in rows], pa.binary()),
                     ],
@@ -153,7 +154,7 @@ def _shared_keys(docs: DataFrame, common: np.ndarray, length: int, parts: int) -
     return dealt.groupBy("part").applyInArrow(match, "bucket int, keys binary")
 
 
-STRETCHES = "part int, home int, bytes binary, sizes binary, docs binary, rows binary, starts binary, counts binary"
+STRETCHES = "part int, home int, bytes binary, sizes binary, docs binary, rows binary, starts binary, counts binary, keys binary"
 SPANS = "bucket int, rows binary, starts binary, counts binary"
 
 
@@ -175,6 +176,18 @@ def _later(content: np.ndarray, docs: np.ndarray) -> np.ndarray:
     return later
 
 
+def _varied(key: np.ndarray, content: np.ndarray) -> np.ndarray:
+    """Which stretches have a different one under the same key, with which they may share a part."""
+    order = np.lexsort([content, key])
+    new_key = np.append(True, key[order][1:] != key[order][:-1])
+    last = np.append(new_key[1:], True)
+    first = order[np.flatnonzero(new_key)][np.cumsum(new_key) - 1]
+    final = order[np.flatnonzero(last)][np.cumsum(new_key) - 1]
+    out = np.zeros(len(key), dtype=bool)
+    out[order] = content[first] != content[final]
+    return out
+
+
 def _contents(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """A key for each stretch of bytes."""
     if not len(starts):
@@ -223,7 +236,7 @@ def repeated_passages(docs: DataFrame, length: int, parts: int) -> DataFrame:
             row, doc, begin = rows[piece.start + text], ids[piece.start + text], starts - piece.offsets[text]
             later = _later(_contents(piece.data, starts, sizes), doc)
             first = np.flatnonzero(~later)
-            out.append((home % parts, home, b"", b"", b"", *map(_blob, (row[later], begin[later], counts[later]))))
+            out.append((home % parts, home, b"", b"", b"", *map(_blob, (row[later], begin[later], counts[later])), b""))
             part = key[first] % parts
             order = first[np.argsort(part, kind="stable")]
             edges = np.searchsorted(np.sort(part), np.arange(parts + 1))
@@ -231,10 +244,10 @@ def repeated_passages(docs: DataFrame, length: int, parts: int) -> DataFrame:
                 if a < b:
                     r = order[a:b]
                     raw = piece.data[ragged(starts[r], sizes[r])]
-                    out.append((p, home, *map(_blob, (raw, sizes[r], doc[r], row[r], begin[r], counts[r]))))
+                    out.append((p, home, *map(_blob, (raw, sizes[r], doc[r], row[r], begin[r], counts[r], key[r]))))
         names = [c.split()[0] for c in STRETCHES.split(", ")]
-        kinds = [pa.int32()] * 2 + [pa.binary()] * 6
-        columns = zip(*out, strict=True) if out else [()] * 8
+        kinds = [pa.int32()] * 2 + [pa.binary()] * 7
+        columns = zip(*out, strict=True) if out else [()] * 9
         return pa.table([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names=names)
 
     def search(table: pa.Table) -> pa.Table:
@@ -249,9 +262,12 @@ def repeated_passages(docs: DataFrame, length: int, parts: int) -> DataFrame:
             sizes, docs_, begin, counts = (_joined(table.column(c), np.int64) for c in ("sizes", "docs", "starts", "counts"))
             row = _joined(table.column("rows"), np.uint64)
             starts = np.cumsum(sizes) - sizes
-            later = _later(_contents(data, starts, sizes), docs_)
-            first = np.flatnonzero(~later)
-            stretch, place = _covered(data[ragged(starts[first], sizes[first])], sizes[first], docs_[first], length)
+            content = _contents(data, starts, sizes)
+            later = _later(content, docs_)
+            first = np.flatnonzero(~later & _varied(_joined(table.column("keys"), np.int64), content))
+            stretch, place = np.zeros(0, np.int64), np.zeros(0, np.int64)
+            if len(first):
+                stretch, place = _covered(data[ragged(starts[first], sizes[first])], sizes[first], docs_[first], length)
             at = np.concatenate([np.flatnonzero(later), first[stretch]])
             begins = np.concatenate([begin[later], begin[first[stretch]] + place])
             windows = np.concatenate([counts[later], np.ones(len(place), np.int64)])
