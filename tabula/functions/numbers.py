@@ -17,6 +17,14 @@ from pyspark.sql import functions as F
 FIELD_PADDING = " \t\r"
 
 
+#: A plain decimal number.  A cast alone would also take ``7d``, ``0x1p3`` and ``NaN``.
+PLAIN_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+
+
+def _plain_double(text: Column) -> Column:
+    return F.when(text.rlike(PLAIN_NUMBER), text.try_cast("double"))
+
+
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -26,7 +34,7 @@ def parse_number(c: Column | str, trim: bool = True) -> Column:
     c = _col(c).cast("string")
     if trim:
         c = F.btrim(c, F.lit(FIELD_PADDING))
-    return c.try_cast("double")
+    return _plain_double(c)
 
 
 def parse_number_or_sentinel(
@@ -40,9 +48,7 @@ def parse_number_or_sentinel(
     raw = _col(c).cast("string")
     if trim:
         raw = F.btrim(raw, F.lit(FIELD_PADDING))
-    return F.when(raw.isin(*list(tokens)), F.lit(float(sentinel))).otherwise(
-        raw.try_cast("double")
-    )
+    return F.when(raw.isin(*list(tokens)), F.lit(float(sentinel))).otherwise(_plain_double(raw))
 
 
 def to_truncated_int(c: Column | str) -> Column:

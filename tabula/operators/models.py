@@ -11,8 +11,8 @@
 
 Iterative learners read their input many times.  They train on a persisted
 projection of just the feature vector and the label, released once the model
-is fitted.  Tree learners also rebalance it across the cluster's cores when
-the input arrives in fewer partitions than that (a few large files).
+is fitted.  Tree learners also deal it out by content first, so that a seed gives
+the same trees whatever the input's partitions.
 
 Scoring is a projection (``transform``) that appends prediction columns.
 """
@@ -30,32 +30,33 @@ from pyspark.ml.classification import (
 )
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tabula.operators.features import as_array
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """``df`` redistributed over all cores when it has fewer partitions than cores.
+def spread(df: DataFrame, features: str = "features", label: str = "label") -> DataFrame:
+    """``df`` in one layout that depends on its rows only, not on how they arrived.
 
-    Input already split finer than the cluster's parallelism is left as it is,
-    so large inputs are never shuffled for this.
+    Rows go to ``spark.sql.shuffle.partitions`` partitions by their content and
+    are sorted there, so seeded learners, which sample by partition and place,
+    grow the same trees on any cluster.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = df.withColumn("_place", F.xxhash64(as_array(features), F.col(label)))
+    return dealt.repartition(partitions, "_place").sortWithinPartitions("_place").drop("_place")
 
 
 def training_set(
     df: DataFrame, features: str = "features", label: str = "label", balance: bool = True
 ) -> DataFrame:
-    """The (features, label) projection of ``df``, persisted; with ``balance`` also spread over the cores.
+    """The (features, label) projection of ``df``, persisted; with ``balance`` in the layout of ``spread``.
 
     The caller unpersists it after fitting; see ``fit_iterative``.
     """
     data = df.select(features, label)
     if balance:
-        data = spread(data)
+        data = spread(data, features, label)
     return data.persist(StorageLevel.MEMORY_AND_DISK)
 
 

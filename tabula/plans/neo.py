@@ -330,6 +330,9 @@ def neo_tree_structure(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- streams ------------------------------------------------------------------------
 
+#: Files in a micro-batch, so that a backlog is worked off, and retried, in parts.
+FILES_PER_BATCH = 256
+
 
 def neo_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the feed into the current-approach table and return the table."""
@@ -342,6 +345,7 @@ def neo_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
         checkpoint_path=f"{root}/checkpoint",
         key="approach_id",
         order="ingested_at",
+        max_files_per_trigger=FILES_PER_BATCH,
     )
     return read_current(
         spark, f"{root}/table", key="approach_id", order="ingested_at", schema=catalog.NEO_APPROACHES

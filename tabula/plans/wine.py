@@ -95,8 +95,7 @@ def wine_index_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = graded.groupBy(F.col("quality").cast("string").alias("value")).agg(
         F.count(F.lit(1)).alias("n")
     )
-    # The dictionary has one row per class, a size fixed by the model.
-    return F.broadcast(dictionary).join(counts, "value").select("idx", "value", "n")
+    return dictionary.join(counts, "value").select("idx", "value", "n")
 
 
 WINE_INDEX_QUALITY_SQL = """
@@ -132,13 +131,12 @@ def wine_cache_table(spark: SparkSession, data_dir: str) -> DataFrame:
     returned from the source plan.
     """
     source = wine(spark, data_dir)
+    n = source.count()  # before anything is cached
     with views.cached(source) as kept:
-        n = kept.count()
         views.preview(kept, 5, order_by=["sample_id"]).collect()
         complete = cleaning.drop_missing(kept)
-        if complete.count() >= 2:
-            workflows.regression_report(complete, WINE_MEASUREMENTS, "quality", max_iter=5)["metrics"].collect()
-        if n != source.count():
+        workflows.regression_report(complete, WINE_MEASUREMENTS, "quality", max_iter=5)["metrics"].collect()
+        if kept.count() != n:
             raise RuntimeError("cached table disagrees with its source")
     return source
 

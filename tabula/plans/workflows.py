@@ -332,7 +332,8 @@ def forest_sweep(
     prepared = assign_part(
         forest_prepare(df, candidates, label).select(key, "label", *candidates), weights, seed, key, out="_part"
     )
-    prepared = models.spread(prepared).persist(StorageLevel.MEMORY_AND_DISK)
+    prepared = prepared.persist(StorageLevel.MEMORY_AND_DISK)
+
     def fit_one(name: str, cols: Sequence[str], depth: int):
         assembled = features.assemble_features(prepared, cols)
         train = assembled.where(F.col("_part") == 0)

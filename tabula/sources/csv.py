@@ -14,14 +14,12 @@ def read_csv(
     header: bool = True,
     schema: T.StructType | str | None = None,
     null_value: str | None = None,
-    sampling_ratio: float = 1.0,
 ) -> DataFrame:
     """Read delimited text.
 
     With ``schema`` the types are declared and no inference pass runs; without
-    it Spark infers them from every value (an extra full pass over the input;
-    ``sampling_ratio`` below 1 infers from a sample instead, at the risk of
-    missing a rare value that would change a type).  Empty fields are NULL;
+    it Spark infers them from every value (an extra full pass over the input).
+    Empty fields are NULL;
     ``null_value`` names one more marker (such as ``NA``) to read as NULL.  LF,
     CRLF and a missing final newline all read the same.
     """
@@ -31,7 +29,7 @@ def read_csv(
     if schema is not None:
         reader = reader.schema(schema)
     else:
-        reader = reader.option("inferSchema", True).option("samplingRatio", sampling_ratio)
+        reader = reader.option("inferSchema", True)
     return reader.csv(path)
 
 
@@ -57,7 +55,10 @@ def infer_schema(
     The inference pass itself runs distributed; only the schema returns.
     """
     df = read_csv(spark, path, sep=sep, header=True, null_value=null_value)
-    return schema_table(spark, df.schema)
+    # dates stay text, and whole numbers beyond bigint are doubles
+    plain = {T.DateType: T.StringType(), T.TimestampType: T.StringType(), T.TimestampNTZType: T.StringType(), T.DecimalType: T.DoubleType()}
+    fields = [T.StructField(f.name, plain.get(type(f.dataType), f.dataType), f.nullable) for f in df.schema]
+    return schema_table(spark, T.StructType(fields))
 
 
 def _header_line(schema: T.StructType, sep: str) -> str:
@@ -78,8 +79,9 @@ def ingest_csv(
     assumes one record per line (no line breaks inside quoted fields).  Each
     line is parsed with CSV quoting rules into text fields, and each field is
     converted to its declared type.  A row is clean when every field converts
-    and none is empty or NaN.  Header lines (equal to the schema's names joined
-    by ``sep``) are skipped.
+    and none is empty or NaN, and there are no fields beyond the declared ones.
+    Header lines (equal to the schema's names joined by ``sep``) are skipped; a
+    header with the same names in another order raises ``ValueError``.
 
     Clean rows go to ``clean_path`` with exactly the declared columns; rejected
     rows go to ``quarantine_path`` as (line, reason), reason being
@@ -87,15 +89,19 @@ def ingest_csv(
     tables read back from what was written.
     """
     names = [f.name for f in schema.fields]
-    text_schema = ", ".join(f"`c{i}` STRING" for i in range(len(names)))
+    text_schema = ", ".join(f"`c{i}` STRING" for i in range(len(names) + 1))
     lines = spark.read.text(path)
+    named = F.array_sort(F.split("value", f"\\Q{sep}\\E")) == F.array(*(F.lit(n) for n in sorted(names)))
+    moved = lines.where(named & (F.col("value") != F.lit(_header_line(schema, sep)))).first()
+    if moved:
+        raise ValueError(f"the header has its columns in another order: {moved['value']}")
     lines = lines.where(F.col("value") != F.lit(_header_line(schema, sep)))
     parsed = lines.select(
         F.col("value").alias("line"),
         F.from_csv(F.col("value"), text_schema, {"sep": sep, "mode": "PERMISSIVE"}).alias("f"),
     )
     typed = []
-    unparsable = []
+    unparsable = [F.col(f"f.c{len(names)}").isNotNull()]
     missing = []
     nan = []
     for i, field in enumerate(schema.fields):

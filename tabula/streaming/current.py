@@ -2,14 +2,17 @@
 
 Layout under the table folder (all under the shared checkpoint folder):
 
-* ``log/batch_id=<n>/`` — each micro-batch reduced to its latest row per key
-  (a map-side-combined ``max_by`` aggregation), appended;
-* ``snapshots/<id>/`` — a compacted current table covering batches ≤ ``upto``;
-* ``snapshots/_index/`` — one appended row (upto, path) per finished snapshot.
+* ``log/stream=<id>/batch_id=<n>/`` — each micro-batch reduced to its latest
+  row per key (a map-side-combined ``max_by`` aggregation), appended.  The
+  stream's id comes from its checkpoint, where batch ids count from 0, so a new
+  checkpoint never looks like batches already seen;
+* ``snapshots/<id>/`` — a compacted current table;
+* ``snapshots/_index/`` — for each finished snapshot its number, its path and
+  the newest batch of every stream that it covers.
 
 The current table is the latest row per key over the newest indexed snapshot
-plus the log batches after it, so a read touches one snapshot and a bounded
-tail of batches.  "Latest wins" is associative, commutative and idempotent:
+plus the log batches it does not cover.  "Latest wins" is associative,
+commutative and idempotent:
 
 * a batch replayed after a failure (Spark re-runs the last uncommitted batch
   on restart) appends identical rows, which collapse on read, so nothing is
@@ -20,14 +23,15 @@ tail of batches.  "Latest wins" is associative, commutative and idempotent:
 * a compaction that dies half-way never reaches the index, so readers ignore
   its folder and the next compaction writes a fresh one.
 
-Progress (which source files were consumed) lives in the query's checkpoint
-folder, so a restarted query resumes where it stopped.  Superseded snapshots
-and compacted log batches are left in place for operators to expire.
+Compaction never runs inside a micro-batch, and leaves out each stream's newest
+batch, which may still be being written.  Superseded snapshots and compacted log
+batches are left in place for operators to expire.
 """
 
 from __future__ import annotations
 
 import uuid
+from typing import NamedTuple
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -37,6 +41,15 @@ from pyspark.sql import types as T
 from tabula.operators.versions import latest_versions
 
 BATCH_COLUMN = "batch_id"
+STREAM_COLUMN = "stream"
+
+
+class Snapshot(NamedTuple):
+    """A finished snapshot: its number, its folder, and each stream's newest batch in it."""
+
+    number: int
+    path: str
+    covered: dict[str, int]
 
 
 def feed(
@@ -69,37 +82,46 @@ def _index_path(table_path: str) -> str:
 
 
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table at ``path``, or None if nothing was written there yet."""
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
 
 
-def latest_snapshot(spark: SparkSession, table_path: str) -> tuple[int, str] | None:
-    """(upto, path) of the newest finished snapshot, or None before the first compaction."""
+def latest_snapshot(spark: SparkSession, table_path: str) -> Snapshot | None:
+    """The newest finished snapshot, or None before the first compaction."""
     index = _read_or_none(spark, _index_path(table_path))
     if index is None:
         return None
-    row = index.agg(F.max_by(F.struct("upto", "path"), "upto").alias("s")).first()["s"]
-    return (int(row["upto"]), row["path"]) if row is not None else None
+    rows = index.where(F.col("number") == index.agg(F.max("number")).first()[0]).collect()
+    # two compactions at once may share a number; either is complete
+    path = min(r["path"] for r in rows)
+    return Snapshot(rows[0]["number"], path, {r[STREAM_COLUMN]: r["upto"] for r in rows if r["path"] == path})
+
+
+def _tail(log: DataFrame, snapshot: Snapshot | None) -> DataFrame:
+    """The log batches that the snapshot does not cover."""
+    for stream, upto in (snapshot.covered if snapshot else {}).items():
+        log = log.where((F.col(STREAM_COLUMN) != stream) | (F.col(BATCH_COLUMN) > upto))
+    return log
 
 
-def _live_rows(spark: SparkSession, table_path: str) -> DataFrame | None:
-    """The newest snapshot's rows plus the log batches after it (None when both are absent)."""
-    snap = latest_snapshot(spark, table_path)
+def _live_rows(snapshot: DataFrame | None, tail: DataFrame | None) -> DataFrame | None:
+    """The snapshot's rows plus the batches after it (None when both are absent)."""
+    tail = tail.drop(STREAM_COLUMN, BATCH_COLUMN) if tail is not None else None
+    if snapshot is None or tail is None:
+        return tail if snapshot is None else snapshot
+    return snapshot.unionByName(tail)
+
+
+def _parts(spark: SparkSession, table_path: str) -> tuple[Snapshot | None, DataFrame | None, DataFrame | None]:
+    snapshot = latest_snapshot(spark, table_path)
     log = _read_or_none(spark, _log_path(table_path))
-    parts = []
-    if snap is not None:
-        parts.append(spark.read.parquet(snap[1]))
-    if log is not None:
-        tail = log if snap is None else log.where(F.col(BATCH_COLUMN) > F.lit(snap[0]))
-        parts.append(tail.drop(BATCH_COLUMN))
-    if not parts:
-        return None
-    rows = parts[0]
-    for p in parts[1:]:
-        rows = rows.unionByName(p)
-    return rows
+    rows = spark.read.parquet(snapshot.path) if snapshot else None
+    return snapshot, rows, _tail(log, snapshot) if log is not None else None
 
 
 def read_current(
@@ -109,7 +131,8 @@ def read_current(
 
     Before any batch has arrived the table is empty (``schema`` gives its columns).
     """
-    rows = _live_rows(spark, table_path)
+    _, snapshot, tail = _parts(spark, table_path)
+    rows = _live_rows(snapshot, tail)
     if rows is None:
         if schema is None:
             raise ValueError(f"no batches under {table_path} and no schema given")
@@ -117,30 +140,29 @@ def read_current(
     return latest_versions(rows, key, order)
 
 
-def compact(
-    spark: SparkSession, table_path: str, key: str, order: str, upto: int | None = None
-) -> DataFrame | None:
-    """Fold the newest snapshot and the batches after it into a new snapshot.
+def compact(spark: SparkSession, table_path: str, key: str, order: str, at_least: int = 1) -> DataFrame | None:
+    """Fold the newest snapshot and the finished batches after it into a new snapshot.
 
-    ``upto`` is the newest batch id the snapshot covers; the stream passes the
-    batch it has just written, otherwise it is read from the log.  The snapshot
-    is written to a new folder and registered in the index only after the
-    write has finished.  Returns the new snapshot, or None when there is
-    nothing to compact.
+    It may run beside the stream: each stream's newest batch stays in the log.
+    The snapshot is registered only after its write has finished.  Returns it,
+    or None when fewer than ``at_least`` batches are there to fold.
     """
-    rows = _live_rows(spark, table_path)
-    if rows is None:
+    snapshot, rows, tail = _parts(spark, table_path)
+    if tail is None:
+        return None
+    batches = tail.groupBy(STREAM_COLUMN).agg(F.max(BATCH_COLUMN).alias("newest"), F.count_distinct(BATCH_COLUMN).alias("n"))
+    found = batches.collect()  # one row per checkpoint the table was ever fed from
+    if sum(r["n"] - 1 for r in found) < at_least:
         return None
-    if upto is None:
-        log = _read_or_none(spark, _log_path(table_path))
-        newest = log.agg(F.max(BATCH_COLUMN)).first()[0] if log is not None else None
-        snap = latest_snapshot(spark, table_path)
-        upto = max(v for v in (newest, snap[0] if snap else None) if v is not None)
+    covered = (snapshot.covered if snapshot else {}) | {r[STREAM_COLUMN]: r["newest"] - 1 for r in found}
+    number = snapshot.number + 1 if snapshot else 0
     path = f"{table_path}/snapshots/{uuid.uuid4().hex}"
-    latest_versions(rows, key, order).write.parquet(path)
-    spark.createDataFrame([(int(upto), path)], "upto long, path string").write.mode("append").parquet(
-        _index_path(table_path)
-    )
+    newest = Snapshot(number, path, covered)
+    finished = tail.join(_tail(tail, newest).select(STREAM_COLUMN, BATCH_COLUMN).distinct(), [STREAM_COLUMN, BATCH_COLUMN], "left_anti")
+    latest_versions(_live_rows(rows, finished), key, order).write.parquet(path)
+    spark.createDataFrame(
+        [(number, path, stream, upto) for stream, upto in covered.items()], "number long, path string, stream string, upto long"
+    ).coalesce(1).write.mode("append").parquet(_index_path(table_path))
     return spark.read.parquet(path)
 
 
@@ -163,17 +185,17 @@ def ingest_current(
     By default it processes everything available now and stops; run it again
     with the same ``checkpoint_path`` to pick up new files.  With ``every``
     (such as ``"1 minute"``) it keeps running, one micro-batch per interval;
-    pass ``wait=False`` to get the running query back.  Every
-    ``compact_every`` micro-batches the table is compacted.
+    pass ``wait=False`` to get the running query back.  Once the stream has
+    stopped, the table is compacted if ``compact_every`` batches have gathered;
+    for one that keeps running, call :func:`compact` from another job.
     """
     log_path = _log_path(table_path)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
+        stream = batch.sparkSession.read.json(f"{checkpoint_path}/metadata").first()["id"]
         latest_versions(batch, key, order).write.mode("append").parquet(
-            f"{log_path}/{BATCH_COLUMN}={batch_id}"
+            f"{log_path}/{STREAM_COLUMN}={stream}/{BATCH_COLUMN}={batch_id}"
         )
-        if compact_every and batch_id > 0 and batch_id % compact_every == 0:
-            compact(spark, table_path, key, order, upto=batch_id)
 
     writer = (
         feed(spark, source, schema, pattern, max_files_per_trigger)
@@ -184,4 +206,6 @@ def ingest_current(
     query = writer.start()
     if wait:
         query.awaitTermination()
+        if compact_every:
+            compact(spark, table_path, key, order, at_least=compact_every)
     return query

@@ -153,3 +153,13 @@ def test_constant_feature_gets_zero_weight(spark):
     model = models.fit_linear(df, max_iter=100, reg=0.01, l1_ratio=0.01, tol=1e-12)
     coefs = {r.term: r.coefficient for r in inspection.linear_coefficients(spark, model, ["x", "const"]).collect()}
     assert coefs["const"] == 0.0 and abs(coefs["x"] - 2.0) < 0.2
+
+
+def test_forest_does_not_depend_on_the_inputs_partitions(spark):
+    draw = np.random.default_rng(1)
+    rows = [(Vectors.dense(draw.random(2)), float(draw.random() < 0.4)) for _ in range(400)]
+    forests = [
+        models.fit_forest(spark.createDataFrame(data, ["features", "label"]).repartition(n), num_trees=4, max_depth=3)
+        for n, data in ((1, rows), (7, rows[::-1]))
+    ]
+    assert forests[0].toDebugString.split("\n")[1:] == forests[1].toDebugString.split("\n")[1:]

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import Row
 from pyspark.sql import types as T
 
 from tabula.catalog import CELL_FIELDS, SURVEY_FIELDS
+from tabula.functions.numbers import parse_number
 from tabula.sources import (
     cached,
     infer_schema,
@@ -160,3 +162,20 @@ def test_parse_whitespace_applies_an_explicit_schema(spark):
     assert parse_whitespace(lines, schema).dtypes == [("line_no", "bigint"), ("a", "int"), ("b", "double"), ("c", "double")]
     assert (out[1].a, out[1].b, out[1].c) == (7, None, 3.0)
     assert (out[2].a, out[2].b, out[2].c) == (None, None, None)
+
+
+def test_ingest_rejects_what_it_cannot_place(spark, scratch):
+    schema = T.StructType.fromDDL("a int, b double")
+    spark.createDataFrame([("a,b",), ("1,2.0",), ("3,4.0,99",)], "value string").coalesce(1).write.text(f"{scratch}/in")
+    clean, bad = ingest_csv(spark, f"{scratch}/in", schema, f"{scratch}/clean", f"{scratch}/bad")
+    assert [tuple(r) for r in clean.collect()] == [(1, 2.0)]
+    assert [tuple(r) for r in bad.collect()] == [("3,4.0,99", "unparsable")]
+    spark.createDataFrame([("b,a",), ("2.0,1",)], "value string").coalesce(1).write.text(f"{scratch}/moved")
+    with pytest.raises(ValueError, match="another order"):
+        ingest_csv(spark, f"{scratch}/moved", schema, f"{scratch}/clean2", f"{scratch}/bad2")
+
+
+def test_only_plain_numbers_are_numbers(spark):
+    texts = ["7", " -1.5e2 ", ".5", "7d", "5f", "0x1p3", "NaN", "Infinity", "", None]
+    found = spark.createDataFrame([(t,) for t in texts], "t string").select(parse_number("t")).collect()
+    assert [r[0] for r in found] == [7.0, -150.0, 0.5] + [None] * 7
