@@ -34,8 +34,15 @@ def logistic_coefficients(
     feature's weights are shifted the same way, which leaves an unpenalised
     model's probabilities unchanged and makes its coefficients unique.
     """
-    matrix = model.coefficientMatrix.toArray()
-    intercepts = list(model.interceptVector.toArray())
+    return class_coefficients(
+        spark, model.coefficientMatrix.toArray(), model.interceptVector.toArray(), names, center_weights
+    )
+
+
+def class_coefficients(
+    spark: SparkSession, matrix, intercepts, names: Sequence[str], center_weights: bool = False
+) -> DataFrame:
+    """``logistic_coefficients`` of a class-by-feature weight matrix and its intercepts."""
     k = matrix.shape[0]
     if k > 1:
         mean_i = sum(intercepts) / k

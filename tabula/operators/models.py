@@ -5,21 +5,23 @@
   solves on the driver (a quasi-Newton solver on those statistics when there
   is an L1 term), so iterations cost no further passes over the data.
 * Logistic regression, binomial or multinomial, optionally penalised.  Each
-  iteration is one distributed gradient pass over the persisted input.
+  iteration is one distributed gradient pass.
 * A decision tree and a random forest, grown level by level from per-node
   histograms aggregated on the executors.
 
-Iterative learners read their input many times.  They train on a persisted
-projection of just the feature vector and the label, released once the model
-is fitted.  Tree learners also deal it out by content first, so that a seed gives
-the same trees whatever the input's partitions.
+Logistic fits keep their own compact copy of the training rows.  Tree learners
+train on a persisted projection of just the feature vector and the label, dealt
+out by content, so that a seed gives the same trees whatever the input's
+partitions.
 
 Scoring is a projection (``transform``) that appends prediction columns.
 """
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark import StorageLevel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import (
     DecisionTreeClassificationModel,
     DecisionTreeClassifier,
@@ -28,6 +30,7 @@ from pyspark.ml.classification import (
     RandomForestClassificationModel,
     RandomForestClassifier,
 )
+from pyspark.ml.feature import PCA, StandardScaler
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -47,30 +50,9 @@ def spread(df: DataFrame, features: str = "features", label: str = "label") -> D
     return dealt.repartition(partitions, "_place").sortWithinPartitions("_place").drop("_place")
 
 
-def training_set(
-    df: DataFrame, features: str = "features", label: str = "label", balance: bool = True
-) -> DataFrame:
-    """The (features, label) projection of ``df``, persisted; with ``balance`` in the layout of ``spread``.
-
-    The caller unpersists it after fitting; see ``fit_iterative``.
-    """
-    data = df.select(features, label)
-    if balance:
-        data = spread(data, features, label)
-    return data.persist(StorageLevel.MEMORY_AND_DISK)
-
-
-def fit_iterative(
-    estimator, df: DataFrame, features: str = "features", label: str = "label", balance: bool = True
-):
-    """Fit ``estimator`` on a persisted training set, released afterwards.
-
-    Tree learners gain from ``balance``: every level of every tree scans all
-    rows.  Gradient solvers pass once per iteration over rows they reduce in a
-    tree of partial sums; on small inputs extra partitions only add
-    per-iteration task overhead, so they keep the input's own partitioning.
-    """
-    data = training_set(df, features, label, balance)
+def fit_trees(estimator, df: DataFrame, features: str = "features", label: str = "label"):
+    """Fit a tree learner on a persisted training set in the layout of ``spread``, released afterwards."""
+    data = spread(df.select(features, label), features, label).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         return estimator.fit(data)
     finally:
@@ -123,7 +105,39 @@ def fit_logistic(
         standardization=True,
         fitIntercept=True,
     )
-    return fit_iterative(estimator, df, features, label, balance=False)
+    return estimator.fit(df.select(features, label))
+
+
+def fit_softmax_optimum(
+    df: DataFrame,
+    max_iter: int = 1000,
+    tol: float = 1e-10,
+    features: str = "features",
+    label: str = "label",
+) -> tuple[PipelineModel, np.ndarray, np.ndarray]:
+    """Unpenalised softmax regression at its optimum.
+
+    Correlated features make the solver creep, so it works on the standardised
+    principal components of the features instead.  Without a penalty the
+    optimum is the same.  Directions in which the features do not vary are left
+    out.  Returns the model, which takes ``features``, and the weights (class by
+    feature) and intercepts on the original scale.
+    """
+    data = df.select(features, label)
+    scaler = StandardScaler(inputCol=features, outputCol="_scaled", withMean=True, withStd=True).fit(data)
+    scaled = scaler.transform(data)
+    pca = PCA(k=len(scaler.mean), inputCol="_scaled", outputCol="_components").fit(scaled)
+    rank = int((pca.explainedVariance.toArray() > 1e-12).sum())
+    if 0 < rank < len(scaler.mean):
+        pca = PCA(k=rank, inputCol="_scaled", outputCol="_components").fit(scaled)
+    softmax = LogisticRegression(
+        featuresCol="_components", labelCol=label, maxIter=max_iter, tol=tol, family="multinomial"
+    ).fit(pca.transform(scaled))
+    std = scaler.std.toArray()
+    per_unit = np.divide(1.0, std, out=np.zeros_like(std), where=std > 0)
+    weights = softmax.coefficientMatrix.toArray() @ pca.pc.toArray().T * per_unit
+    intercepts = softmax.interceptVector.toArray() - weights @ scaler.mean.toArray()
+    return PipelineModel(stages=[scaler, pca, softmax]), weights, intercepts
 
 
 def fit_logistic_elastic(
@@ -158,7 +172,7 @@ def fit_tree(
         impurity="gini",
         seed=seed,
     )
-    return fit_iterative(estimator, df, features, label)
+    return fit_trees(estimator, df, features, label)
 
 
 def fit_forest(
@@ -178,7 +192,7 @@ def fit_forest(
         seed=seed,
         impurity="gini",
     )
-    return fit_iterative(estimator, df, features, label)
+    return fit_trees(estimator, df, features, label)
 
 
 def score_regression(model, df: DataFrame) -> DataFrame:

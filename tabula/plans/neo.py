@@ -12,6 +12,11 @@ SQL can state a job's answer, a DuckDB query (``*_SQL``) sits next to it.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+from string import ascii_lowercase, ascii_uppercase
+
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +24,8 @@ from tabula import catalog
 from tabula.catalog import NEO_FEATURES
 from tabula.functions.flags import flag_to_int, flag_to_text, replace_exact
 from tabula.operators import cleaning, features, inspection, metrics, models
+from tabula.operators.drift import distribution_drift
+from tabula.operators.history import first_versions, prior_totals
 from tabula.operators.quarantine import quarantine
 from tabula.operators.split import assign_part
 from tabula.operators.versions import latest_versions, write_current
@@ -328,6 +335,121 @@ def neo_tree_structure(spark: SparkSession, data_dir: str) -> DataFrame:
     return nodes.select("node", "parent", "depth", "feature", "threshold", "prediction")
 
 
+#: Reports that arrived before this moment train the forecast; later ones are forecast.
+TRAINING_END = "TIMESTAMP '2026-01-01 00:00:00+00:00'"
+
+
+def train_forecast(past: DataFrame) -> PipelineModel:
+    """The depth-3 hazard tree on all complete past reports, from raw columns to the flag as text."""
+    past = cleaning.drop_missing(past, ["label", *NEO_FEATURES])
+    past, indexer = features.index_labels(past, "label", out="label_index")
+    return workflows.tree_pipeline(past, NEO_FEATURES, features.dictionary_labels(indexer), past)
+
+
+def forecast(model: PipelineModel, reports: DataFrame) -> DataFrame:
+    """``predicted_label`` of every report; NULL if a feature is missing."""
+    complete = reduce(and_, [F.col(c).isNotNull() & ~F.isnan(c) for c in NEO_FEATURES])
+    return model.transform(reports).select(
+        *reports.columns, F.when(complete, F.col("predictedLabel")).alias("predicted_label")
+    )
+
+
+def neo_tree_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit the hazard tree on past reports, save it, and let the saved model flag every later report."""
+    reports = approaches(spark, data_dir)
+    path = fresh_dir(spark, "neo-forecast-model")
+    train_forecast(reports.where(f"ingested_at < {TRAINING_END}")).write().save(path)
+    later = reports.where(f"ingested_at >= {TRAINING_END}").select("approach_id", "ingested_at", *NEO_FEATURES)
+    return forecast(PipelineModel.load(path), later).select("approach_id", "ingested_at", "predicted_label")
+
+
+def neo_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Month by month, how far each model input has moved from the forecast's training period."""
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("ingested_at") / 86400).cast("int"))  # in UTC
+    month = F.when(F.expr(f"ingested_at >= {TRAINING_END}"), F.trunc(day, "month"))
+    rows = approaches(spark, data_dir).select(month.alias("month"), *NEO_FEATURES)
+    return distribution_drift(rows, NEO_FEATURES, "month").withColumnRenamed("period", "month")
+
+
+# --- objects ------------------------------------------------------------------------
+
+
+def neo_history_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each approach with what earlier first reports had said about its object.
+
+    Only what had arrived strictly before the approach's own first report counts,
+    so the columns can feed a model without leaking later knowledge.
+    """
+    reports = approaches(spark, data_dir).select(
+        "approach_id", "id", "ingested_at", "label", "miss_distance", "approach_time"
+    )
+    totals = {
+        "prior_approaches": ("sum", F.lit(1)),
+        "prior_hazardous": ("sum", F.col("label").cast("int")),
+        "prior_closest": ("min", F.nanvl("miss_distance", F.lit(None).cast("double"))),
+        "prior_latest": ("max", F.col("approach_time")),
+    }
+    known = prior_totals(first_versions(reports, "approach_id", "ingested_at"), "id", "ingested_at", totals)
+    counts = {c: F.coalesce(c, F.lit(0).cast("bigint")) for c in ("prior_approaches", "prior_hazardous")}
+    return known.withColumns(counts).select("approach_id", "id", "ingested_at", "label", *totals)
+
+
+NEO_HISTORY_FEATURES_SQL = """
+WITH firsts AS (
+  SELECT DISTINCT approach_id, id, ingested_at, label, approach_time,
+         CASE WHEN lower(CAST(miss_distance AS VARCHAR)) <> 'nan' THEN miss_distance END AS distance
+  FROM neo_approaches QUALIFY rank() OVER (PARTITION BY approach_id ORDER BY ingested_at) = 1
+)
+SELECT approach_id, id, ingested_at, label,
+       count(*) OVER before AS prior_approaches,
+       count(*) FILTER (WHERE label) OVER before AS prior_hazardous,
+       min(distance) OVER before AS prior_closest,
+       max(approach_time) OVER before AS prior_latest
+FROM firsts
+WINDOW before AS (PARTITION BY id ORDER BY epoch_us(ingested_at) RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+"""
+
+# Full-width Latin letters and the plain ones they stand for.
+FULL_WIDTH = "".join(chr(0xFF21 + i) for i in range(26)) + "".join(chr(0xFF41 + i) for i in range(26))
+PLAIN = ascii_uppercase + ascii_lowercase
+
+
+def neo_object_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per object and planet: how often, when and how near they met, from current reports only."""
+    body = F.regexp_replace(F.translate("orbiting_body", FULL_WIDTH, PLAIN), r"(?U)^\s+|\s+$", "")
+    met = F.when(F.col("miss_distance").isNotNull() & ~F.isnan("miss_distance"), F.struct("miss_distance", "approach_id"))
+    return (
+        current_approaches(spark, data_dir)
+        .groupBy("id", F.lower(body).alias("body"))
+        .agg(
+            F.count(F.lit(1)).alias("approaches"),
+            F.count_if("label").alias("hazardous"),
+            F.min("approach_time").alias("first_approach"),
+            F.max("approach_time").alias("last_approach"),
+            F.min(met).alias("closest"),
+        )
+        .select(
+            "id", "body", "approaches", "hazardous", "first_approach", "last_approach",
+            F.col("closest.miss_distance").alias("closest_distance"),
+            F.col("closest.approach_id").alias("closest_approach_id"),
+        )
+    )
+
+
+NEO_OBJECT_ENCOUNTERS_SQL = f"""
+WITH met AS (
+  SELECT *, lower(trim(translate(orbiting_body, '{FULL_WIDTH}', '{PLAIN}'))) AS body,
+         CASE WHEN lower(CAST(miss_distance AS VARCHAR)) <> 'nan' THEN miss_distance END AS distance
+  FROM ({NEO_CURRENT_APPROACHES_SQL})
+)
+SELECT id, body, count(*) AS approaches, count(*) FILTER (WHERE label) AS hazardous,
+       min(approach_time) AS first_approach, max(approach_time) AS last_approach,
+       min(distance) AS closest_distance,
+       first(approach_id ORDER BY distance, approach_id) FILTER (WHERE distance IS NOT NULL) AS closest_approach_id
+FROM met GROUP BY id, body
+"""
+
+
 # --- streams ------------------------------------------------------------------------
 
 #: Files in a micro-batch, so that a backlog is worked off, and retried, in parts.

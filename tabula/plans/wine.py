@@ -10,6 +10,12 @@ rank (0 for the most common grade), as the label indexer orders it.
 
 from __future__ import annotations
 
+import logging
+from functools import reduce
+from operator import and_
+
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +25,9 @@ from tabula.operators import cleaning, features, inspection, metrics, models
 from tabula.plans import workflows
 from tabula.plans.sqltext import is_nan, present
 from tabula.session import fresh_dir
-from tabula.sources import views
+from tabula.sources import ingest_numbers, views
+
+log = logging.getLogger(__name__)
 
 TABLE = "wine_samples"
 ALL_COLUMNS = ["sample_id", *WINE_MEASUREMENTS, "quality"]
@@ -157,7 +165,36 @@ def wine_linear_report(spark: SparkSession, data_dir: str) -> DataFrame:
     result = workflows.regression_report(
         wine(spark, data_dir), WINE_MEASUREMENTS, "quality", max_iter=50, reg=0.01, l1_ratio=0.01
     )
-    result.model.write().save(fresh_dir(spark, "wine-linear-model"))
+    save_model(spark, result.model, "wine-linear-model")
+    return result["metrics"]
+
+
+def save_model(spark: SparkSession, model: PipelineModel, name: str) -> str:
+    """Save ``model`` in a new folder under the shared one; logs and returns its path."""
+    path = fresh_dir(spark, name)
+    model.write().save(path)
+    log.info("model saved to %s", path)
+    return path
+
+
+# Header names of the lab's CSV files and the table columns they stand for.
+CSV_NAMES = {c.replace("_", " ") if c != "ph" else "pH": c for c in WINE_MEASUREMENTS}
+
+
+def wine_csv_report(spark: SparkSession, path: str) -> DataFrame:
+    """``wine_linear_report`` from a lab CSV file; unusable lines are set aside with a reason.
+
+    Columns are known by the header's names.  The tables of used and rejected
+    lines and the model stay under the shared folder; their paths are logged.
+    """
+    out = fresh_dir(spark, "wine-csv")
+    samples, _ = ingest_numbers(spark, path, out)
+    log.info("lines written to %s", out)
+    samples = samples.select(*[F.col(name).alias(c) for name, c in CSV_NAMES.items()], "quality")
+    result = workflows.regression_report(
+        samples, WINE_MEASUREMENTS, "quality", max_iter=50, reg=0.01, l1_ratio=0.01
+    )
+    save_model(spark, result.model, "wine-linear-model")
     return result["metrics"]
 
 
@@ -181,6 +218,21 @@ def wine_score_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.score_regression(model, df).select("sample_id", "label", "prediction")
 
 
+def score_saved(df: DataFrame, path: str) -> DataFrame:
+    """``prediction`` of every raw sample by the model saved at ``path``; NULL if a measurement is missing."""
+    complete = reduce(and_, [F.col(c).isNotNull() & ~F.isnan(c) for c in WINE_MEASUREMENTS])
+    scored = PipelineModel.load(path).transform(df)
+    return scored.select(*df.columns, F.when(complete, F.col("prediction")).alias("prediction"))
+
+
+def wine_saved_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save the converged regression, read it back and grade every raw sample, graded or not."""
+    model, _ = converged_linear(spark, data_dir)
+    assembler = VectorAssembler(inputCols=WINE_MEASUREMENTS, outputCol="features", handleInvalid="keep")
+    path = save_model(spark, PipelineModel(stages=[assembler, model]), "wine-converged-model")
+    return score_saved(wine(spark, data_dir).drop("quality"), path).select("sample_id", "prediction")
+
+
 def wine_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each complete sample's residual, label − prediction, under the converged model."""
     model, df = converged_linear(spark, data_dir)
@@ -246,6 +298,8 @@ def wine_logistic_in_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def converged_logistic(spark: SparkSession, data_dir: str, reg: float = 0.0, l1_ratio: float = 0.0):
+    if reg == 0.0:
+        return workflows.logistic_optimum(complete_wine(spark, data_dir), WINE_MEASUREMENTS, "quality")
     return workflows.logistic_in_sample(
         complete_wine(spark, data_dir), WINE_MEASUREMENTS, "quality",
         max_iter=1000, reg=reg, l1_ratio=l1_ratio, tol=1e-10, family="multinomial",
@@ -293,6 +347,19 @@ def wine_logistic_holdout_confusion(spark: SparkSession, data_dir: str) -> DataF
     return metrics.confusion_counts(logistic_holdout(spark, data_dir)["test_scored"])
 
 
+def wine_penalty_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cross-validated accuracy of five penalties, and the test accuracy of the best.
+
+    The strong penalty of ``wine_logistic_holdout`` can zero every weight; this
+    finds one that leaves the classifier something to say.  The chosen model is saved.
+    """
+    result = workflows.penalty_search(
+        wine(spark, data_dir), WINE_MEASUREMENTS, "quality", key="sample_id", drop_incomplete=True
+    )
+    save_model(spark, result.model, "wine-penalty-model")
+    return result["search"]
+
+
 def wine_quality_one_vs_rest_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """ROC area of each quality class against the rest on the hold-out's test rows."""
     result = logistic_holdout(spark, data_dir)

@@ -18,8 +18,11 @@ from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
-from pyspark.ml.feature import IndexToString, VectorAssembler
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.evaluation import MulticlassClassificationEvaluator
+from pyspark.ml.feature import IndexToString, VectorAssembler, VectorIndexer
 from pyspark.ml.regression import LinearRegression
+from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -166,12 +169,16 @@ def logistic_in_sample(
     l1_ratio: float = 0.0,
     tol: float = 1e-6,
     family: str = "auto",
+    drop_incomplete: bool = False,
 ) -> Result:
     """Fit logistic regression of the label's frequency rank and score the same rows.
 
+    Rows with a NULL or NaN fail unless ``drop_incomplete`` drops them first.
     Tables: ``scored`` (input plus features, label, raw scores, probabilities
     and prediction) and ``coefficients`` (class_idx, term, coefficient).
     """
+    if drop_incomplete:
+        df = cleaning.drop_missing(df)
     df, indexer = features.index_labels(df, label, out="label")
     df = features.assemble_features(df, feature_cols)
     model = models.fit_logistic(
@@ -190,6 +197,74 @@ def logistic_in_sample(
     )
 
 
+def logistic_optimum(
+    df: DataFrame, feature_cols: Sequence[str], label: str, max_iter: int = 1000, tol: float = 1e-10
+) -> Result:
+    """``logistic_in_sample`` without a penalty, fitted to its optimum."""
+    df, indexer = features.index_labels(df, label, out="label")
+    df = features.assemble_features(df, feature_cols)
+    model, weights, intercepts = models.fit_softmax_optimum(df, max_iter=max_iter, tol=tol)
+    return Result(
+        model,
+        {
+            "scored": models.score_classification(model, df).drop("_scaled", "_components"),
+            "coefficients": inspection.class_coefficients(
+                df.sparkSession, weights, intercepts, feature_cols, center_weights=True
+            ),
+        },
+        features.dictionary_labels(indexer),
+    )
+
+
+def penalty_search(
+    df: DataFrame,
+    feature_cols: Sequence[str],
+    label: str,
+    key: str,
+    penalties: Sequence[float] = (0.3, 0.1, 0.03, 0.01, 0.001),
+    l1_ratio: float = 0.8,
+    weights: Sequence[float] = (0.7, 0.3),
+    seed: int = 2210,
+    folds: int = 3,
+    parallel_fits: int = 4,
+    drop_incomplete: bool = False,
+) -> Result:
+    """Choose the softmax penalty by cross-validation on the training rows and test the choice once.
+
+    All penalties see the same folds; of equally good ones the largest wins.
+    The model is the chosen one, refitted on all training rows.  Table
+    ``search``: (reg_param, cv_accuracy, chosen, test_accuracy), the last only
+    for the chosen penalty.  Incomplete rows fail unless ``drop_incomplete``.
+    """
+    if drop_incomplete:
+        df = cleaning.drop_missing(df)
+    df, indexer = features.index_labels(df, label, out="label")
+    df = features.assemble_features(df, feature_cols)
+    train, test = split_rows(df, weights, seed=seed, key=key)
+    train = assign_part(train, [1.0] * folds, seed + 1, key, out="fold")
+    estimator = LogisticRegression(elasticNetParam=l1_ratio, family="multinomial", maxIter=1000, tol=1e-6)
+    penalties = sorted(penalties, reverse=True)
+    accuracy = MulticlassClassificationEvaluator(metricName="accuracy")
+    search = CrossValidator(
+        estimator=estimator,
+        estimatorParamMaps=ParamGridBuilder().addGrid(estimator.regParam, penalties).build(),
+        evaluator=accuracy,
+        numFolds=folds,
+        foldCol="fold",
+        parallelism=parallel_fits,
+    ).fit(train.select("features", "label", "fold"))
+    best = max(range(len(penalties)), key=lambda i: search.avgMetrics[i])
+    tested = accuracy.evaluate(search.bestModel.transform(test))
+    rows = [
+        (penalty, float(score), i == best, float(tested) if i == best else None)
+        for i, (penalty, score) in enumerate(zip(penalties, search.avgMetrics))
+    ]
+    table = df.sparkSession.createDataFrame(
+        rows, "reg_param double, cv_accuracy double, chosen boolean, test_accuracy double"
+    )
+    return Result(search.bestModel, {"search": table}, features.dictionary_labels(indexer))
+
+
 def logistic_holdout(
     df: DataFrame,
     feature_cols: Sequence[str],
@@ -202,6 +277,7 @@ def logistic_holdout(
     l1_ratio: float = 0.8,
     family: str = "auto",
     positive: int = 1,
+    drop_incomplete: bool = False,
 ) -> Result:
     """Fit logistic regression on a keyed hold-out split and evaluate the test rows.
 
@@ -209,7 +285,10 @@ def logistic_holdout(
     test rows' classes are all known.  Tables: ``coefficients``, ``test_scored``
     and ``outcomes`` (outcome counts and ratios plus ``auc_roc`` of class
     ``positive`` against the rest, scored by its predicted probability).
+    Rows with a NULL or NaN fail unless ``drop_incomplete`` drops them first.
     """
+    if drop_incomplete:
+        df = cleaning.drop_missing(df)
     df, indexer = features.index_labels(df, label, out="label")
     df = features.assemble_features(df, feature_cols)
     train, test = split_rows(df, weights, seed=seed, key=key)
@@ -233,6 +312,31 @@ def logistic_holdout(
     )
 
 
+def tree_pipeline(
+    train: DataFrame,
+    feature_cols: Sequence[str],
+    labels: Sequence[str],
+    seen: DataFrame,
+    max_depth: int = 3,
+    max_categories: int = 4,
+    seed: int = 2210,
+) -> PipelineModel:
+    """A tree on ``label_index`` that takes raw feature columns and names the class in ``predictedLabel``.
+
+    Stages: assembler, categories as found in ``seen``, tree, decoder.  The saved
+    model needs no label, and a category it has not seen still gets a prediction.
+    """
+    assembler = VectorAssembler(inputCols=list(feature_cols), outputCol="raw_features", handleInvalid="keep")
+    slots = VectorIndexer(
+        inputCol="raw_features", outputCol="features", maxCategories=max_categories, handleInvalid="keep"
+    ).fit(assembler.transform(seen))
+    tree = models.fit_tree(
+        slots.transform(assembler.transform(train)), max_depth=max_depth, seed=seed, label="label_index"
+    )
+    decoder = IndexToString(inputCol="prediction", outputCol="predictedLabel", labels=list(labels))
+    return PipelineModel(stages=[assembler, slots, tree, decoder])
+
+
 def tree_holdout(
     df: DataFrame,
     feature_cols: Sequence[str],
@@ -247,22 +351,17 @@ def tree_holdout(
 
     Rows with NULL or NaN in the label or a feature are dropped.  The label is
     indexed (into ``label_index``) by falling frequency over all kept rows; vector slots with at most
-    ``max_categories`` distinct values become categorical.  The tree and the
-    decoder run as one pipeline, so the dictionary stays with the model.
+    ``max_categories`` distinct values become categorical.  The model leads from
+    the raw columns to the decoded prediction (see ``tree_pipeline``).
     Tables: ``test_predictions`` (input plus ``predictedLabel``), ``metrics``
     (accuracy, test_error) and ``tree`` (the node table).
     """
     df = cleaning.drop_missing(df, [label, *feature_cols])
     df, indexer = features.index_labels(df, label, out="label_index")
     labels = features.dictionary_labels(indexer)
-    df = features.assemble_features(df, feature_cols, out="raw_features")
-    df, _ = features.index_categoricals(df, "raw_features", out="features", max_categories=max_categories)
     train, test = split_rows(df, weights, seed=seed, key=key)
-    tree = models.fit_tree(train, max_depth=max_depth, seed=seed, label="label_index")
-    # The tree and its label decoder form one model, so the dictionary travels with it.
-    pipeline = PipelineModel(
-        stages=[tree, IndexToString(inputCol="prediction", outputCol="predictedLabel", labels=labels)]
-    )
+    pipeline = tree_pipeline(train, feature_cols, labels, df, max_depth, max_categories, seed)
+    tree = pipeline.stages[2]
     test_pred = pipeline.transform(test)
     spark = df.sparkSession
     return Result(

@@ -1,6 +1,6 @@
 """Sources and sinks: CSV, text lines, line parsers, cached and published tables."""
 
-from tabula.sources.csv import infer_schema, ingest_csv, read_csv, schema_table
+from tabula.sources.csv import infer_schema, ingest_csv, ingest_numbers, read_csv, schema_table
 from tabula.sources.lines import parse_delimited, parse_whitespace, read_lines, reject_tokens
 from tabula.sources.views import cache_table, cached, preview, publish_view
 
@@ -9,6 +9,7 @@ __all__ = [
     "infer_schema",
     "schema_table",
     "ingest_csv",
+    "ingest_numbers",
     "read_lines",
     "reject_tokens",
     "parse_delimited",

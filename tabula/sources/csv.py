@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tabula.functions.numbers import parse_number
+
 
 def read_csv(
     spark: SparkSession,
@@ -69,8 +71,7 @@ def ingest_csv(
     spark: SparkSession,
     path: str,
     schema: T.StructType,
-    clean_path: str,
-    quarantine_path: str,
+    out_path: str,
     sep: str = ",",
 ) -> tuple[DataFrame, DataFrame]:
     """Load header CSV with a declared schema, split clean rows from bad ones, write both.
@@ -83,10 +84,9 @@ def ingest_csv(
     Header lines (equal to the schema's names joined by ``sep``) are skipped; a
     header with the same names in another order raises ``ValueError``.
 
-    Clean rows go to ``clean_path`` with exactly the declared columns; rejected
-    rows go to ``quarantine_path`` as (line, reason), reason being
-    ``unparsable``, ``missing`` or ``nan`` (first that applies).  Returns both
-    tables read back from what was written.
+    One write puts both kinds under ``out_path``.  Returns them read back: clean
+    rows with exactly the declared columns, and rejected ones as (line, reason),
+    reason being ``unparsable``, ``missing`` or ``nan`` (first that applies).
     """
     names = [f.name for f in schema.fields]
     text_schema = ", ".join(f"`c{i}` STRING" for i in range(len(names) + 1))
@@ -128,14 +128,35 @@ def ingest_csv(
         .when(any_of(nan), F.lit("nan"))
     )
     checked = parsed.select("line", *typed, reason.alias("reason"))
-    # Both outputs come from one scan: persist so the text is parsed once.
-    checked = checked.persist()
-    try:
-        checked.where(F.col("reason").isNull()).select(*names).write.parquet(clean_path)
-        checked.where(F.col("reason").isNotNull()).select("line", "reason").write.parquet(
-            quarantine_path
-        )
-    finally:
-        checked.unpersist()
-    return spark.read.parquet(clean_path), spark.read.parquet(quarantine_path)
+    return _write_split(checked, out_path)
+
+
+def _write_split(checked: DataFrame, out_path: str) -> tuple[DataFrame, DataFrame]:
+    """Write rows with and without a ``reason`` to partitions of one table; (clean, rejected) read back."""
+    clean = F.col("reason").isNull()
+    kept = checked.withColumns({"line": F.when(~clean, F.col("line")), "clean": clean})
+    kept.write.partitionBy("clean").parquet(out_path)
+    stored = checked.sparkSession.read.schema(kept.schema).parquet(out_path)
+    return (
+        stored.where("clean").drop("line", "reason", "clean"),
+        stored.where("NOT clean").select("line", "reason"),
+    )
+
 
+def ingest_numbers(spark: SparkSession, path: str, out_path: str, sep: str = ",") -> tuple[DataFrame, DataFrame]:
+    """Load header CSV that holds only numbers, its columns known by the header's names.
+
+    A line is used if it has as many fields as the header and each is a decimal
+    number.  Others are set aside whole as (line, reason), reason being ``fields``
+    or ``number``; none is cut or padded.  Returns (clean, rejected), read back
+    from the one table written to ``out_path``.
+    """
+    names = spark.read.option("header", True).option("sep", sep).csv(path).columns
+    fields = F.transform(F.split("value", f"\\Q{sep}\\E"), lambda f: F.regexp_replace(f, '^"(.*)"$', "$1"))
+    lines = spark.read.text(path).select(F.col("value").alias("line"), fields.alias("f"))
+    lines = lines.where(F.col("f") != F.array(*map(F.lit, names)))
+    numbers = [parse_number(F.get("f", F.lit(i))).alias(name) for i, name in enumerate(names)]
+    reason = F.when(F.size("f") != len(names), "fields").when(
+        F.exists("f", lambda f: parse_number(f).isNull()), "number"
+    )
+    return _write_split(lines.select("line", *numbers, reason.alias("reason")), out_path)

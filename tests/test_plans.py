@@ -24,6 +24,8 @@ SQL_JOBS = [
     (survey.survey_encode_missing, survey.SURVEY_ENCODE_MISSING_SQL),
     (survey.survey_drop_sentinel_rows, survey.SURVEY_DROP_SENTINEL_ROWS_SQL),
     (survey.survey_index_categoricals, survey.SURVEY_INDEX_CATEGORICALS_SQL),
+    (neo.neo_history_features, neo.NEO_HISTORY_FEATURES_SQL),
+    (neo.neo_object_encounters, neo.NEO_OBJECT_ENCOUNTERS_SQL),
     (wine.wine_drop_missing, wine.WINE_DROP_MISSING_SQL),
     (wine.wine_describe, wine.WINE_DESCRIBE_SQL),
     (wine.wine_assemble_features, wine.WINE_ASSEMBLE_FEATURES_SQL),

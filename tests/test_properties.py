@@ -157,7 +157,7 @@ def test_csv_ingest_round_trip_keeps_exactly_the_complete_rows(spark, rows):
     )
     root = tempfile.mkdtemp(prefix="tabula-roundtrip-")
     spark.createDataFrame(rows, schema).write.option("header", True).csv(f"{root}/csv")
-    clean, bad = ingest_csv(spark, f"{root}/csv", schema, f"{root}/clean", f"{root}/bad")
+    clean, bad = ingest_csv(spark, f"{root}/csv", schema, f"{root}/out")
 
     def complete(r):
         return all(v is not None and not (isinstance(v, float) and math.isnan(v)) for v in r)

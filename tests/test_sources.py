@@ -129,7 +129,7 @@ def test_ingest_csv_quarantines_bad_rows_with_their_line(spark, scratch):
         "w.csv",
         b"id,x,q\n1,0.5,5\n2,,6\n3,NaN,7\n4,abc,8\n5,1.5,5\n5,1.5,5\n",
     )
-    clean, bad = ingest_csv(spark, path, schema, scratch + "/clean", scratch + "/bad")
+    clean, bad = ingest_csv(spark, path, schema, scratch + "/out")
     assert sorted(tuple(r) for r in clean.collect()) == [(1, 0.5, 5), (5, 1.5, 5), (5, 1.5, 5)]
     assert clean.columns == ["id", "x", "q"]
     assert sorted((r.line, r.reason) for r in bad.collect()) == [
@@ -167,12 +167,12 @@ def test_parse_whitespace_applies_an_explicit_schema(spark):
 def test_ingest_rejects_what_it_cannot_place(spark, scratch):
     schema = T.StructType.fromDDL("a int, b double")
     spark.createDataFrame([("a,b",), ("1,2.0",), ("3,4.0,99",)], "value string").coalesce(1).write.text(f"{scratch}/in")
-    clean, bad = ingest_csv(spark, f"{scratch}/in", schema, f"{scratch}/clean", f"{scratch}/bad")
+    clean, bad = ingest_csv(spark, f"{scratch}/in", schema, f"{scratch}/out")
     assert [tuple(r) for r in clean.collect()] == [(1, 2.0)]
     assert [tuple(r) for r in bad.collect()] == [("3,4.0,99", "unparsable")]
     spark.createDataFrame([("b,a",), ("2.0,1",)], "value string").coalesce(1).write.text(f"{scratch}/moved")
     with pytest.raises(ValueError, match="another order"):
-        ingest_csv(spark, f"{scratch}/moved", schema, f"{scratch}/clean2", f"{scratch}/bad2")
+        ingest_csv(spark, f"{scratch}/moved", schema, f"{scratch}/out2")
 
 
 def test_only_plain_numbers_are_numbers(spark):
