@@ -105,11 +105,21 @@ def _common_keys(docs: DataFrame, length: int) -> np.ndarray:
 
 
 def _blob(values: np.ndarray) -> bytes:
-    return np.ascontiguousarray(values).tobytes()
+    """An array as compressed bytes after its size, to move between tasks."""
+    raw = np.ascontiguousarray(values).tobytes()
+    return len(raw).to_bytes(8, "little") + pa.compress(raw, "zstd", asbytes=True)
+
+
+def _arrays(column: pa.ChunkedArray, kind: type) -> list[np.ndarray]:
+    """The arrays in a column of blobs."""
+    return [
+        np.frombuffer(pa.decompress(b[8:], int.from_bytes(b[:8], "little"), "zstd", asbytes=True), dtype=kind)
+        for b in column.to_pylist()
+    ]
 
 
 def _joined(column: pa.ChunkedArray, kind: type) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), dtype=kind)
+    return np.concatenate([np.zeros(0, kind), *_arrays(column, kind)])
 
 
 def _shared_keys(docs: DataFrame, common: np.ndarray, length: int, parts: int) -> DataFrame:
@@ -122,7 +132,7 @@ def _shared_keys(docs: DataFrame, common: np.ndarray, length: int, parts: int) -
                 key, text = _keys_of_texts(piece, length)
                 rare = ~np.isin(key, common)
                 key, home = key[rare], bucket[piece.start : piece.stop][text[rare]].astype(np.int32)
-                order = np.argsort(key % parts, kind="stable")
+                order = np.lexsort([home, key % parts])  # equal buckets in a row take little room
                 edges = np.searchsorted((key % parts)[order], np.arange(parts + 1))
                 filled = np.flatnonzero(np.diff(edges))
                 rows = [order[edges[p] : edges[p + 1]] for p in filled]
@@ -154,7 +164,7 @@ def _shared_keys(docs: DataFrame, common: np.ndarray, length: int, parts: int) -
     return dealt.groupBy("part").applyInArrow(match, "bucket int, keys binary")
 
 
-STRETCHES = "part int, home int, bytes binary, sizes binary, docs binary, rows binary, starts binary, counts binary, keys binary"
+STRETCHES = "part int, home int, bytes binary, docs binary, rows binary, starts binary, counts binary, keys binary"
 SPANS = "bucket int, rows binary, starts binary, counts binary"
 
 
@@ -236,7 +246,7 @@ def repeated_passages(docs: DataFrame, length: int, parts: int) -> DataFrame:
             row, doc, begin = rows[piece.start + text], ids[piece.start + text], starts - piece.offsets[text]
             later = _later(_contents(piece.data, starts, sizes), doc)
             first = np.flatnonzero(~later)
-            out.append((home % parts, home, b"", b"", b"", *map(_blob, (row[later], begin[later], counts[later])), b""))
+            out.append((home % parts, home, None, None, *map(_blob, (row[later], begin[later], counts[later])), None))
             part = key[first] % parts
             order = first[np.argsort(part, kind="stable")]
             edges = np.searchsorted(np.sort(part), np.arange(parts + 1))
@@ -244,23 +254,22 @@ def repeated_passages(docs: DataFrame, length: int, parts: int) -> DataFrame:
                 if a < b:
                     r = order[a:b]
                     raw = piece.data[ragged(starts[r], sizes[r])]
-                    out.append((p, home, *map(_blob, (raw, sizes[r], doc[r], row[r], begin[r], counts[r], key[r]))))
+                    out.append((p, home, *map(_blob, (raw, doc[r], row[r], begin[r], counts[r], key[r]))))
         names = [c.split()[0] for c in STRETCHES.split(", ")]
-        kinds = [pa.int32()] * 2 + [pa.binary()] * 7
-        columns = zip(*out, strict=True) if out else [()] * 9
+        kinds = [pa.int32()] * 2 + [pa.binary()] * 6
+        columns = zip(*out, strict=True) if out else [()] * 8
         return pa.table([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names=names)
 
     def search(table: pa.Table) -> pa.Table:
-        homes = np.repeat(
-            table.column("home").to_numpy(), [len(r) // 8 if s else 0 for r, s in zip(table.column("rows").to_pylist(), table.column("sizes").to_pylist(), strict=True)]
-        )
-        ready = table.filter(pc.equal(pc.binary_length(table.column("sizes")), 0))
-        table = table.filter(pc.greater(pc.binary_length(table.column("sizes")), 0))
+        settled = pc.is_null(table.column("bytes"))
+        ready, table = table.filter(settled), table.filter(pc.invert(settled))
         out = list(zip(*(ready.column(c).to_pylist() for c in ("home", "rows", "starts", "counts")), strict=True))
         if table.num_rows:
             data = _joined(table.column("bytes"), np.uint8)
-            sizes, docs_, begin, counts = (_joined(table.column(c), np.int64) for c in ("sizes", "docs", "starts", "counts"))
-            row = _joined(table.column("rows"), np.uint64)
+            docs_, begin, counts = (_joined(table.column(c), np.int64) for c in ("docs", "starts", "counts"))
+            rows = _arrays(table.column("rows"), np.uint64)
+            row, homes = np.concatenate(rows), np.repeat(table.column("home").to_numpy(), [len(r) for r in rows])
+            sizes = counts + length - 1
             starts = np.cumsum(sizes) - sizes
             content = _contents(data, starts, sizes)
             later = _later(content, docs_)
@@ -326,7 +335,8 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
             names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept", "row"],
         )
 
-    spans = repeated_passages(docs.drop("row"), length, parts)
+    # the texts as they are here, so that both steps read them from one shuffle
+    spans = repeated_passages(docs, length, parts)
     return (
         spans.groupBy("bucket")
         .cogroup(docs.groupBy("bucket"))
