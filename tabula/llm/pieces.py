@@ -34,7 +34,9 @@ VARIANTS = 8
 #: Symbols a chunk may have to be merged together with others.
 SHORT_CHUNK = 32
 #: Bytes of text encoded at once: more text repeats more of its chunks.
-ENCODE_BYTES = 1 << 22
+ENCODE_BYTES = 1 << 21
+#: Pieces decoded at once.
+DECODE_PIECES = 1 << 18
 NO_MERGE = np.iinfo(np.int32).max
 
 
@@ -232,17 +234,24 @@ def decode_texts(encoded: DataFrame, model_path: str | None = None) -> DataFrame
         first, data = np.cumsum(size) - size, np.frombuffer(b"".join(raw), dtype=np.uint8)
         for batch in batches:
             column = batch.column("piece_ids")
-            ids = column.flatten().to_numpy()
-            count = column.value_lengths().fill_null(0).to_numpy()
-            text = data[ragged(first[ids], size[ids])].tobytes()
-            ends = np.concatenate([[0], np.cumsum(size[ids])])[np.concatenate([[0], np.cumsum(count)])]
-            texts = [
-                text[a + 1 : b].decode("utf-8", "replace") if there else None  # without the blank before it
-                for a, b, there in zip(ends[:-1].tolist(), ends[1:].tolist(), column.is_valid().to_pylist(), strict=True)
-            ]
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array(texts, pa.string())], names=[*batch.schema.names, "text"]
-            )
+            ends = np.cumsum(column.value_lengths().fill_null(0).to_numpy(), dtype=np.int64)
+            start = 0
+            while start < len(column):
+                done = ends[start - 1] if start else 0
+                stop = max(int(np.searchsorted(ends, done + DECODE_PIECES, side="right")), start + 1)
+                rows = batch.slice(start, stop - start)
+                ids = rows.column("piece_ids").flatten().to_numpy()
+                text = data[ragged(first[ids], size[ids])].tobytes()
+                place = np.append(0, np.cumsum(size[ids]))[np.append(0, ends[start:stop] - done)]
+                there = rows.column("piece_ids").is_valid().to_pylist()
+                texts = [
+                    text[a + 1 : b].decode("utf-8", "replace") if valid else None  # without the blank before it
+                    for a, b, valid in zip(place[:-1].tolist(), place[1:].tolist(), there, strict=True)
+                ]
+                yield pa.RecordBatch.from_arrays(
+                    [*rows.columns, pa.array(texts, pa.string())], names=[*batch.schema.names, "text"]
+                )
+                start = stop
 
     from pyspark.sql.types import StringType, StructType
 
