@@ -113,18 +113,43 @@ def score_texts(p: Parameters, symbols: np.ndarray, first: np.ndarray, n_words:
     return out
 
 
-def learn(p: Parameters, memory: Parameters, symbols: np.ndarray, n_words: int, begin: int) -> None:
-    """Fit to a batch of equally long texts ``(text, step)``, window by window, in place.
+def learn_texts(
+    p: Parameters, memory: Parameters, symbols: np.ndarray, at: np.ndarray, length: np.ndarray, n_words: int, begin: int
+) -> None:
+    """Fit to every symbol of the texts that start ``at`` these places and are so long, in place.
+
+    The texts advance together and keep their state from window to window until they end.
+    """
+    order = np.argsort(-length, kind="stable")
+    at, length = at[order], length[order]
+    state = np.zeros((len(order), HIDDEN), dtype=np.float32)
+    before = np.full(len(order), begin)
+    for t in range(0, int(length[0]) if len(length) else 0, WINDOW):
+        n = int(np.searchsorted(-length, -t, side="left"))
+        step = t + np.arange(WINDOW)
+        inside = step < length[:n, None]
+        window = np.where(inside, symbols[np.where(inside, at[:n, None] + step, 0)], -1)
+        state = learn(p, memory, window, n_words, before[:n], state[:n])
+        before = window[:, -1]
+
+
+def learn(
+    p: Parameters, memory: Parameters, symbols: np.ndarray, n_words: int, begin: int | np.ndarray, state: np.ndarray | None = None
+) -> np.ndarray:
+    """Fit to a batch of equally long stretches ``(text, step)``, window by window, in place.
 
     -1 ends a text early.  ``memory`` sums squared gradients, by which steps shrink.
+    ``begin`` is the symbol before each stretch and ``state`` the one reached there,
+    none at the begin of texts.  Returns the state after the stretches.
     """
-    state = np.zeros((len(symbols), HIDDEN), dtype=np.float32)
-    inputs = np.concatenate([np.full((len(symbols), 1), begin), symbols[:, :-1]], axis=1)
+    if state is None:
+        state = np.zeros((len(symbols), HIDDEN), dtype=np.float32)
+    inputs = np.concatenate([np.broadcast_to(begin, len(symbols))[:, None], symbols[:, :-1]], axis=1)
     for t in range(0, symbols.shape[1], WINDOW):
         y, x = symbols[:, t : t + WINDOW].T, np.maximum(inputs[:, t : t + WINDOW].T, 0)
         there = y.ravel() >= 0
         if not there.any():
-            return
+            break
         trace = []
         for now in x:
             before = state
@@ -167,3 +192,4 @@ def learn(p: Parameters, memory: Parameters, symbols: np.ndarray, n_words: int,
             g /= len(x)
             memory[name][rows] += g * g
             p[name][rows] -= LEARNING_RATE * g / np.sqrt(memory[name][rows] + 1e-6)
+    return state

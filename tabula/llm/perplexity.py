@@ -4,8 +4,8 @@ Words are counted over all training texts.  The most frequent are symbols of
 their own in the network, the others are told apart by their counts within
 bands, so every word, even one never seen, has a probability.
 
-All training texts teach the network: each task fits a copy to one stretch of
-every text it reads, and the copies' mean starts the next round.  Scoring reads
+All training texts teach the network: each task fits a copy to every word of
+the texts it reads, and the copies' mean starts the next round.  Scoring reads
 whole texts.  Words beyond the frequent ones, which fit in memory, get their
 counts by a join.
 """
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from tabula.llm import gru
 from tabula.llm.holdout import held_out
-from tabula.llm.textbytes import KeyIndex, TextSlice, lists, scramble, sums, text_slices, word_keys, words_of
+from tabula.llm.textbytes import KeyIndex, TextSlice, lists, sums, text_slices, word_keys, words_of
 from tabula.session import fresh_dir, write_and_reload
 
 #: Words whose counts every task holds, and those of them that are symbols.
@@ -34,8 +34,7 @@ BANDS = 9
 #: Added to every count.
 SMOOTHING = 0.1
 ROUNDS = 2
-#: Words of each training text that teach the network in a round, and texts per step.
-STRETCH = 64
+#: Texts that teach the network together.
 BATCH_TEXTS = 64
 SCORE_BYTES = 1 << 23
 #: The token after a text's last word; no word has this key.
@@ -111,7 +110,7 @@ def read_lexicon(counts: DataFrame, frequent: int = FREQUENT_WORDS) -> Lexicon:
 
 
 def train_network(docs: DataFrame, lexicon: Lexicon, rounds: int = ROUNDS, seed: int = 0) -> gru.Parameters:
-    """Fit the network to ``docs(text)``: a seeded stretch of every text in each round."""
+    """Fit the network to ``docs(text)``: every text as a whole in each round."""
     network = gru.start(lexicon.counts[: lexicon.words] + SMOOTHING, lexicon.bands, seed)
     shapes = {k: v.shape for k, v in network.items()}
 
@@ -122,20 +121,18 @@ def train_network(docs: DataFrame, lexicon: Lexicon, rounds: int = ROUNDS, seed:
             end = int(lexicon.symbols(index.find(np.array([END]).view(np.uint64)))[0])
             own = {k: v.copy() for k, v in network.items()}
             memory = {k: np.full_like(v, 1e-2) for k, v in own.items()}
+            random = np.random.default_rng([seed, round_])
             taught = 0
             for batch in batches:
                 for part in text_slices(batch.column("text"), SCORE_BYTES):
                     token, first = _tokens(part)
+                    symbol = lexicon.symbols(index.find(token.view(np.uint64)))
                     length = np.diff(first)
-                    draw = scramble(length.astype(np.uint64) + token[first[:-1]].view(np.uint64) + np.uint64(seed + round_))
-                    begin = first[:-1] + (draw % np.maximum(length - STRETCH + 1, 1).astype(np.uint64)).astype(np.int64)
-                    place = begin[:, None] + np.arange(STRETCH)
-                    inside = place < first[1:, None]
-                    rank = index.find(token[np.where(inside, place, 0)].view(np.uint64).ravel())
-                    symbol = np.where(inside, lexicon.symbols(rank).reshape(inside.shape), -1)
-                    for at in range(0, len(symbol), BATCH_TEXTS):
-                        gru.learn(own, memory, symbol[at : at + BATCH_TEXTS], lexicon.words, end)
-                    taught += int(inside.sum())
+                    alike = np.argsort(length, kind="stable")  # texts of one batch end at about the same step
+                    for turn in random.permutation(-(-len(alike) // BATCH_TEXTS)):
+                        texts = alike[turn * BATCH_TEXTS : (turn + 1) * BATCH_TEXTS]
+                        gru.learn_texts(own, memory, symbol, first[texts], length[texts], lexicon.words, end)
+                    taught += len(token)
             if taught:
                 flat = np.concatenate([own[k].ravel() for k in shapes]).astype(np.float64) * taught
                 slot = np.arange(-1, len(flat), dtype=np.int32)

@@ -205,6 +205,16 @@ def test_likelihood_by_counts_is_exact_and_the_network_improves_on_it(spark):
     assert sum(r.score for r in unseen) > 0.9 * sum(r.base_score for r in unseen)
 
 
+def test_every_word_of_a_long_text_teaches_the_network(spark):
+    """Made-up words, each of which occurs once in the text."""
+    table = spark.createDataFrame([(" ".join(f"w{i}" for i in range(700)),)], "text string")
+    lexicon = perplexity.read_lexicon(perplexity.count_words(table))
+    before = gru.start(lexicon.counts[: lexicon.words] + perplexity.SMOOTHING, lexicon.bands, 0)
+    after = perplexity.train_network(table, lexicon)
+    assert lexicon.words == 701
+    assert (after["input"] != before["input"]).any(axis=1)[:701].all()
+
+
 def test_network_gradient_matches_differences_and_probabilities_sum_to_one():
     network = {k: v.astype(np.float64) for k, v in gru.start(np.arange(1, 41.0), np.ones(3), 5).items()}
     random = np.random.default_rng(0)
