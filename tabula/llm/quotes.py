@@ -2,17 +2,18 @@
 
 A quoted line begins with ``>`` signs, one per level.  The passages of level 1
 are what a message answers.  Each is put in a normal form and hashed, and the
-hash leads to the earliest message of the conversation that wrote it itself.
+hash leads to the earlier messages of the conversation that wrote it themselves.
 The message then answers the one that most of its passages come from.
 
-Everything is DataFrame expressions.  A line that many messages write or quote
-is reduced to its first writer before anything is joined, and a conversation is
-never gathered in one row: messages carry the keys that order them.
+Everything is DataFrame expressions.  The latest writer of each quoted line is
+counted first; the others of a line only if one of them could still win, which
+spares most pairs of messages that share a greeting.  A conversation is never
+gathered in one row: messages carry the keys that order them.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabula.session import fresh_dir, write_and_reload
@@ -22,6 +23,9 @@ MARKS = r"^[ \t]*(>[ \t]*)+"
 #: The line that introduces a quotation, as mail programs write it.
 INTRODUCTION = r"(?i)^.{0,200}\b(wrote|writes|schrieb|escribió|a écrit)\s*:\s*$"
 
+#: What tells the quotations apart that are linked on their own.
+QUOTATION = ["conv_id", "turn"]
+
 
 def quote_level(line: Column) -> Column:
     """How many quote marks a line begins with."""
@@ -46,6 +50,52 @@ def own_text(lines: Column) -> Column:
     return F.regexp_replace(F.array_join(kept, "\n"), r"^\n+|\n+$", "")
 
 
+def most_quoted(lines: DataFrame) -> DataFrame:
+    """The earlier turn that wrote most lines of each quotation, the latest of equals.
+
+    Reads ``lines(conv_id, turn, level, hash)``; returns :data:`QUOTATION` and
+    ``source`` for every quotation with a known line.
+    """
+    spark = lines.sparkSession
+    quoted = lines.filter("level = 1").groupBy(*QUOTATION, "hash").agg(F.count(F.lit(1)).alias("n"))
+    written = lines.filter("level = 0").select("conv_id", "turn", "hash").distinct()
+    written = write_and_reload(
+        written.join(quoted.select("conv_id", "hash").distinct(), ["conv_id", "hash"], "left_semi"), fresh_dir(spark, "quotes")
+    )
+    # a turn's own lines come after its quotations, so these see earlier turns only
+    earlier = Window.partitionBy("conv_id", "hash").orderBy("turn", "own").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # the lines of a quotation from the rarest on
+    onward = Window.partitionBy(*QUOTATION).orderBy("writers", "hash").rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    own_turn = F.when(F.col("own"), F.col("turn"))
+    known = (
+        quoted.withColumn("own", F.lit(False))
+        .unionByName(written.withColumn("own", F.lit(True)), allowMissingColumns=True)
+        .select(*QUOTATION, "hash", "n", "own", F.last(own_turn, True).over(earlier).alias("latest"), F.count(own_turn).over(earlier).alias("writers"))
+        .filter("NOT own AND latest IS NOT NULL")
+        .select(*QUOTATION, "hash", "n", "latest", F.sum("n").over(onward).alias("most"))
+    )
+    known = write_and_reload(known, fresh_dir(spark, "quotes"))
+    sources = written.withColumnRenamed("turn", "source")
+
+    def best(candidates: DataFrame) -> DataFrame:
+        return (
+            candidates.distinct()
+            .join(sources, ["conv_id", "source"])
+            .join(known.select(*QUOTATION, "hash", "n"), [*QUOTATION, "hash"])
+            .groupBy(*QUOTATION, "source")
+            .agg(F.sum("n").alias("n"))
+            .groupBy(*QUOTATION)
+            .agg(F.max(F.struct("n", "source")).alias("best"))
+        )
+
+    first = write_and_reload(best(known.select(*QUOTATION, F.col("latest").alias("source"))), fresh_dir(spark, "quotes"))
+    # a turn whose rarest quoted line is this one wrote no more than the lines from here on, and is no later than its latest writer
+    bound = F.struct(F.col("most").alias("n"), F.col("latest").alias("source"))
+    others = known.join(first, QUOTATION).filter(bound > F.col("best")).join(sources, ["conv_id", "hash"]).filter("source < latest")
+    found = first.unionByName(best(others.select(*QUOTATION, "source")))
+    return found.groupBy(*QUOTATION).agg(F.max("best")["source"].alias("source"))
+
+
 def link_replies(messages: DataFrame) -> DataFrame:
     """Order conversations by reply and take the quotations out.
 
@@ -65,16 +115,7 @@ def link_replies(messages: DataFrame) -> DataFrame:
     lines = split.select(
         "conv_id", "turn", F.explode(F.transform("lines", lambda x: F.struct(quote_level(x).alias("level"), passage_hash(x).alias("hash")))).alias("line")
     ).select("conv_id", "turn", "line.level", "line.hash").filter("hash IS NOT NULL AND conv_id IS NOT NULL AND turn IS NOT NULL")
-    quoted = lines.filter("level = 1").groupBy("conv_id", "turn", "hash").agg(F.count(F.lit(1)).alias("n"))
-    writers = lines.filter("level = 0").groupBy("conv_id", "hash").agg(F.min("turn").alias("source"))
-    links = (
-        quoted.join(writers, ["conv_id", "hash"])
-        .filter("source < turn")
-        .groupBy("conv_id", "turn", "source")
-        .agg(F.sum("n").alias("n"))
-        .groupBy("conv_id", "turn")
-        .agg(F.max(F.struct("n", "source"))["source"].alias("reply_to"))
-    )
+    links = most_quoted(lines).withColumnRenamed("source", "reply_to")
     chains = write_and_reload(
         links.select("conv_id", "turn", "reply_to", F.col("reply_to").alias("thread"), F.lit(1).alias("depth")),
         fresh_dir(spark, "quotes"),

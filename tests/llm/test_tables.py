@@ -1,5 +1,7 @@
 """Search, quotations and the pipeline, and every operator on an empty table."""
 
+import random
+
 import numpy as np
 from pyspark.sql import functions as F
 
@@ -53,6 +55,21 @@ def test_quotations_lead_to_their_messages(spark):
     )
 
 
+def test_replies_go_to_the_turn_that_wrote_most_of_the_quotation(spark):
+    """Made-up messages of few different lines, so that many turns share them."""
+    draw = random.Random(2)
+    some = lambda most: [draw.choice("abcdef") for _ in range(draw.randint(1, most))]
+    talks = {0: [("abc", ""), ("abd", ""), ("x", "abd")], 1: [("ab", ""), ("ax", ""), ("by", ""), ("z", "ab")]}
+    talks |= {i: [(some(4), some(5) if draw.random() < 0.6 else "") for _ in range(12)] for i in range(2, 40)}
+    rows = [(i, t, "a", "\n".join([*(f"> {x}" for x in quoted), *own])) for i, talk in talks.items() for t, (own, quoted) in enumerate(talk)]
+    found = quotes.link_replies(spark.createDataFrame(rows, "conv_id bigint, turn bigint, role string, text string")).collect()
+    assert len(found) == len(rows)
+    for r in found:
+        talk = talks[r.conv_id]
+        votes = max(((sum(x in own for x in talk[r.turn][1]), t) for t, (own, _) in enumerate(talk[: r.turn])), default=(0, 0))
+        assert r.reply_to == (votes[1] if votes[0] else None), (r, talk)
+
+
 def test_stages_keep_the_columns_and_clean_documents(spark, docs, rows):
     """The made-up rows twice, so that every id repeats."""
     kept = docs.union(docs)
