@@ -1,9 +1,10 @@
 """Link quoted passages to the messages they come from and order conversations by reply.
 
 A quoted line begins with ``>`` signs, one per level.  The passages of level 1
-are what a message answers.  Each is put in a normal form and hashed, and the
-hash leads to the earlier messages of the conversation that wrote it themselves.
-The message then answers the one that most of its passages come from.
+are what a message answers; if their message is not there, those of the next
+level place it in the conversation.  Each is put in a normal form and hashed,
+and the hash leads to the earlier messages that wrote it themselves.  The
+message then answers the one that most of a level's passages come from.
 
 Everything is DataFrame expressions.  The latest writer of each quoted line is
 counted first; the others of a line only if one of them could still win, which
@@ -24,7 +25,7 @@ MARKS = r"^[ \t]*(>[ \t]*)+"
 INTRODUCTION = r"(?i)^.{0,200}\b(wrote|writes|schrieb|escribió|a écrit)\s*:\s*$"
 
 #: What tells the quotations apart that are linked on their own.
-QUOTATION = ["conv_id", "turn"]
+QUOTATION = ["conv_id", "turn", "level"]
 
 
 def quote_level(line: Column) -> Column:
@@ -57,7 +58,7 @@ def most_quoted(lines: DataFrame) -> DataFrame:
     ``source`` for every quotation with a known line.
     """
     spark = lines.sparkSession
-    quoted = lines.filter("level = 1").groupBy(*QUOTATION, "hash").agg(F.count(F.lit(1)).alias("n"))
+    quoted = lines.filter("level > 0").groupBy(*QUOTATION, "hash").agg(F.count(F.lit(1)).alias("n"))
     written = lines.filter("level = 0").select("conv_id", "turn", "hash").distinct()
     written = write_and_reload(
         written.join(quoted.select("conv_id", "hash").distinct(), ["conv_id", "hash"], "left_semi"), fresh_dir(spark, "quotes")
@@ -102,9 +103,10 @@ def link_replies(messages: DataFrame) -> DataFrame:
     Reads ``messages(conv_id, turn, role, text)``.  Returns for every row
     ``conv_id, thread, turn, reply_to, depth, role, text, quoted_lines``.
     ``reply_to`` is the turn whose words the message quotes most (the latest of
-    equals), NULL if it quotes nothing known; ``thread`` is the turn at the
-    begin of its chain of replies and ``depth`` its place in the chain.  Sorted
-    by ``conv_id, thread, turn`` every reply follows what it answers.
+    equals) at the first level with known words, NULL if it quotes nothing
+    known; ``thread`` is the turn at the begin of its chain of replies and
+    ``depth`` its place in the chain.  Sorted by ``conv_id, thread, turn`` every
+    reply follows what it answers.
 
     A message only answers earlier turns.  Rows with the same ``conv_id`` and
     ``turn`` count as one message when linking and are all returned; NULL text
@@ -115,7 +117,7 @@ def link_replies(messages: DataFrame) -> DataFrame:
     lines = split.select(
         "conv_id", "turn", F.explode(F.transform("lines", lambda x: F.struct(quote_level(x).alias("level"), passage_hash(x).alias("hash")))).alias("line")
     ).select("conv_id", "turn", "line.level", "line.hash").filter("hash IS NOT NULL AND conv_id IS NOT NULL AND turn IS NOT NULL")
-    links = most_quoted(lines).withColumnRenamed("source", "reply_to")
+    links = most_quoted(lines).groupBy("conv_id", "turn").agg(F.min_by("source", "level").alias("reply_to"))
     chains = write_and_reload(
         links.select("conv_id", "turn", "reply_to", F.col("reply_to").alias("thread"), F.lit(1).alias("depth")),
         fresh_dir(spark, "quotes"),

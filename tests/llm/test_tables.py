@@ -70,6 +70,13 @@ def test_replies_go_to_the_turn_that_wrote_most_of_the_quotation(spark):
         assert r.reply_to == (votes[1] if votes[0] else None), (r, talk)
 
 
+def test_deeper_quotations_link_where_the_nearer_message_is_missing(spark):
+    """Made-up messages; turn 1, which the second answers, is not in the table."""
+    rows = [(1, 0, "a", "one"), (1, 2, "a", "> lost\n> > one\ntwo"), (1, 3, "b", ">> two\n>>> one\nthree"), (1, 4, "a", "> three\n>> two\n>> one")]
+    found = quotes.link_replies(spark.createDataFrame(rows, "conv_id bigint, turn bigint, role string, text string")).collect()
+    assert sorted((r.turn, r.reply_to, r.thread, r.depth) for r in found) == [(0, None, 0, 0), (2, 0, 0, 1), (3, 2, 0, 2), (4, 3, 0, 3)]
+
+
 def test_stages_keep_the_columns_and_clean_documents(spark, docs, rows):
     """The made-up rows twice, so that every id repeats."""
     kept = docs.union(docs)
