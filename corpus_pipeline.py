@@ -3,12 +3,15 @@
 Each stage is a function of ``(spark, docs, data_dir)`` and works on all that
 the stage before it kept.  Between stages the documents are written to the
 shared folder and read back, so a lost executor costs one stage at most.
-A row is a document by its ``doc_id``; rows without one leave at the second
-stage, and of rows that repeat one, one stays.
+Every row is a document of its own, also if its ``doc_id`` is NULL or repeats,
+and keeps the ``doc_id`` it came with.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +22,35 @@ from tabula.llm.repeats import remove_repeats
 from tabula.llm.simhash import near_duplicate_groups
 from tabula.session import fresh_dir, write_and_reload
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+#: Holds the ``doc_id`` a row came with while a stage runs.
+GIVEN_ID = "_given_id"
+
+
+def _told_apart(docs: DataFrame) -> DataFrame:
+    """The documents with a unique ``doc_id``, in the order of the given ones, NULL last.
+
+    New ids are written with the rows, so that every later read finds the same.
+    """
+    docs = docs.withColumn(GIVEN_ID, F.col("doc_id"))
+    if docs.groupBy("doc_id").count().filter("doc_id IS NULL OR count > 1").isEmpty():
+        return docs
+    ordered = docs.orderBy(F.col("doc_id").asc_nulls_last(), F.xxhash64("text"))
+    return write_and_reload(
+        ordered.withColumn("doc_id", F.monotonically_increasing_id()), fresh_dir(docs.sparkSession, "pipeline")
+    )
+
+
+def by_row(stage: Stage) -> Stage:
+    """Let a stage that goes by ``doc_id`` treat every row as a document of its own."""
+
+    @wraps(stage)
+    def run_stage(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+        done = stage(spark, _told_apart(docs), data_dir)
+        return done.select(*(F.col(GIVEN_ID).alias(c) if c == "doc_id" else F.col(f"`{c}`") for c in docs.columns))
+
+    return run_stage
+
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """The documents whose ids are not among ``rejected(doc_id)``, which is written first to know its size."""
@@ -33,6 +65,7 @@ def _measured(docs: DataFrame) -> DataFrame:
     return docs.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
+@by_row
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop the documents whose text is in no language: NULL, or without a letter.
 
@@ -45,13 +78,14 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     return _without(docs, identify_language(docs, languages).filter(F.col("lang_pred") == UNDETERMINED))
 
 
+@by_row
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the document with the smallest id of every near-duplicate group."""
     groups = near_duplicate_groups(docs)
-    others = _without(docs.filter("doc_id IS NOT NULL"), groups.filter("doc_id <> component_id"))
-    return others.dropDuplicates(["doc_id"])
+    return _without(docs, groups.filter("doc_id <> component_id"))
 
 
+@by_row
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut passages that an earlier document holds; a document goes only if nothing of it is left.
 
@@ -65,6 +99,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -
     return _measured(cut.select(*columns))
 
 
+@by_row
 def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Bring the sources to their target shares: whole copies of documents, and parts at the edges."""
     return _measured(mixed_texts(docs, mix_sources(docs)))

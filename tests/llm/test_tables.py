@@ -89,6 +89,21 @@ def test_stages_keep_the_columns_and_clean_documents(spark, docs, rows):
     assert kept.count() and corpus_pipeline.encode(spark, kept, "").count() == kept.count()
 
 
+def test_stages_keep_clean_texts_without_an_id_of_their_own(spark, docs):
+    """Made-up texts of random words; one id is shared with a text without letters."""
+    draw = random.Random(8)
+    texts = [" ".join("".join(draw.choices("abcdefghijklmnop", k=6)) for _ in range(60)) for _ in range(12)]
+    ids = [None] * 4 + [7] * 4 + [1, 2, 3, 4]
+    rows = [(i, t, "xx", "s", "a", 1, 2, "b") for i, t in zip([*ids, 7, None], [*texts, "12 34", "56 !"], strict=True)]
+    kept = spark.createDataFrame(rows, docs.schema)
+    for name, stage in corpus_pipeline.STAGES[:3]:
+        kept = spark.createDataFrame(stage(spark, kept, "").collect(), docs.schema)
+        assert sorted((r.text, r.doc_id) for r in kept.collect()) == sorted(zip(texts, ids, strict=True)), name
+    mix = mixing.mix_sources(kept.withColumn("doc_id", F.xxhash64("text")))
+    assert mix.filter("taken > 0").count() == 12
+    assert {r.doc_id for r in corpus_pipeline.mix_to_weights(spark, kept, "").collect()} == set(ids)
+
+
 def test_every_operator_takes_an_empty_table(spark, nothing):
     counts = perplexity.count_words(nothing)
     lexicon = perplexity.read_lexicon(counts)
