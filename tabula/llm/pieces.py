@@ -2,14 +2,14 @@
 
 Encoding merges neighbouring symbols, best score first and leftmost first, as
 the vocabulary was built.  With dropout every candidate merge is skipped if a
-hash of the seed, the word's variant and the candidate's place says so, which
-gives varied segmentations that all decode to the same text.
+hash of the seed, the text, the chunk's place in it and the candidate's place
+says so, which gives varied segmentations that all decode to the same text.
 
 No merge joins a character to a blank after it, so a text falls into chunks
-that are merged apart.  Each distinct chunk of a batch is merged once, all of
-them together in array operations; a long chunk has an agenda of its own.
-An occurrence of a chunk draws one of ``variants`` dropout patterns by its
-place and its text, so one word is cut differently within a text.
+that are merged apart.  Each distinct chunk of a batch is merged once without
+dropout, all of them together in array operations; an occurrence that skips
+none of the candidates met there shares the result, every other one is merged
+on its own.  A long chunk has an agenda of its own.
 
 Characters outside the vocabulary, and the sign that stands for a blank, are
 written as bytes, so every text survives the round trip.
@@ -30,7 +30,6 @@ from tabula.llm.textbytes import KeyIndex, TextSlice, lists, pad, powers, ragged
 from tabula.llm.vocabulary import BLANK, Vocabulary, load_vocabulary
 
 DROPOUT = 0.1
-VARIANTS = 8
 #: Symbols a chunk may have to be merged together with others.
 SHORT_CHUNK = 32
 #: Bytes of text encoded at once: more text repeats more of its chunks.
@@ -40,10 +39,16 @@ DECODE_PIECES = 1 << 18
 NO_MERGE = np.iinfo(np.int32).max
 
 
+def _place(begin: np.ndarray, middle: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """A hash of where in its chunk a candidate merge begins, joins and ends."""
+    place = (begin.astype(np.uint64) << np.uint64(42)) ^ (middle.astype(np.uint64) << np.uint64(21))
+    return scramble(place ^ end.astype(np.uint64))
+
+
 class Encoder:
     """Merge tables of a vocabulary and the encoding of text slices."""
 
-    def __init__(self, vocabulary: Vocabulary, dropout: float = 0.0, seed: int = 0, variants: int = VARIANTS):
+    def __init__(self, vocabulary: Vocabulary, dropout: float = 0.0, seed: int = 0):
         ids = {p: i for i, (p, o) in enumerate(zip(vocabulary.pieces, vocabulary.ordinary, strict=True)) if o}
         order = np.unique([-vocabulary.scores[i] for i in ids.values()], return_inverse=True)[1]
         rank = dict(zip(ids.values(), order.tolist(), strict=True))
@@ -63,18 +68,27 @@ class Encoder:
                 self.chars[ord(piece)] = i
         self.blank = self.chars[32] = ids[BLANK]
         self.threshold = np.uint64(min(int(dropout * 2**64), 2**64 - 1))
-        self.seed, self.variants = np.uint64(seed), np.uint64(variants if dropout else 1)
+        self.seed = np.uint64(seed)
 
-    def _candidates(self, left, right, draw, begin, middle, end) -> tuple[np.ndarray, np.ndarray]:
-        """Rank (``NO_MERGE`` for none or skipped) and result of merging pairs of symbols."""
+    def _skipped(self, draw: np.ndarray, place: np.ndarray) -> np.ndarray:
+        """Whether chunks with these draws skip the candidates at these places."""
+        return scramble(draw ^ place) < self.threshold
+
+    def _candidates(self, left, right, draw, place) -> tuple[np.ndarray, np.ndarray]:
+        """Rank (``NO_MERGE`` for none or skipped) and result of merging pairs of symbols; no draw skips none."""
         found = self.pairs.find(scramble(left.astype(np.uint64) << np.uint64(32) | right.astype(np.uint64)))
-        place = (begin.astype(np.uint64) << np.uint64(42)) ^ (middle.astype(np.uint64) << np.uint64(21))
-        kept = scramble(draw ^ scramble(place ^ end.astype(np.uint64))) >= self.threshold
-        known = (found >= 0) & kept
+        known = found >= 0
+        if draw is not None:
+            known &= ~self._skipped(draw, place)
         return np.where(known, self.rank[found], NO_MERGE), self.merged[found]
 
-    def _merge_short(self, symbols: np.ndarray, length: np.ndarray, draw: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Merge rows of symbols (one chunk a row) until no candidate is left; rows and their lengths."""
+    def _merge_short(
+        self, symbols: np.ndarray, length: np.ndarray, draw: np.ndarray | None, met: list | None = None
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Merge rows of symbols (one chunk a row) until no candidate is left; rows and their lengths.
+
+        ``met`` receives the rows and places of all candidates.
+        """
         n, width = symbols.shape
         columns = np.arange(width)
         begin = np.minimum(np.arange(width + 1), length[:, None]).astype(np.int32)
@@ -82,9 +96,13 @@ class Encoder:
         into = np.zeros((n, width), dtype=np.int32)
 
         def look(rows: np.ndarray, at: np.ndarray) -> None:
-            rank[rows, at], into[rows, at] = self._candidates(
-                symbols[rows, at], symbols[rows, at + 1], draw[rows], begin[rows, at], begin[rows, at + 1], begin[rows, at + 2]
+            place = _place(begin[rows, at], begin[rows, at + 1], begin[rows, at + 2])
+            found, into[rows, at] = self._candidates(
+                symbols[rows, at], symbols[rows, at + 1], None if draw is None else draw[rows], place
             )
+            rank[rows, at] = found
+            if met is not None:
+                met.append((rows[found < NO_MERGE], place[found < NO_MERGE]))
 
         look(*np.nonzero(columns < length[:, None] - 1))
         rows = np.arange(n)
@@ -106,7 +124,7 @@ class Encoder:
             look(rows[right], at[right])
         return symbols, length
 
-    def _merge_long(self, symbols: np.ndarray, draw: np.uint64) -> np.ndarray:
+    def _merge_long(self, symbols: np.ndarray, draw: np.uint64 | None) -> np.ndarray:
         """Merge one chunk of any length with an agenda of candidates."""
         symbols = symbols.copy()
         n = len(symbols)
@@ -115,7 +133,7 @@ class Encoder:
 
         def look(left: np.ndarray) -> None:
             right = after[left]
-            rank, into = self._candidates(symbols[left], symbols[right], draw, left, right, after[right])
+            rank, into = self._candidates(symbols[left], symbols[right], draw, _place(left, right, after[right]))
             for r, i, j, m in zip(rank.tolist(), left.tolist(), after[right].tolist(), into.tolist(), strict=True):
                 if r < NO_MERGE:
                     heapq.heappush(agenda, (r, i, j, m))
@@ -132,6 +150,36 @@ class Encoder:
             look(np.array([x for x in (before[i], i) if x >= 0 and after[x] < n], dtype=np.int64))
         return symbols[symbols >= 0]
 
+    def _merge(
+        self, symbols: np.ndarray, starts: np.ndarray, size: np.ndarray, draw: np.ndarray | None, met: list | None = None
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Pieces of the chunks that begin at ``starts``; where each one's begin, and how many it has.
+
+        With ``met``, which receives chunks and places of all candidates, long chunks are left out.
+        """
+        result, count = [np.zeros(0, dtype=np.int32)], np.zeros(len(starts), dtype=np.int64)
+        where = np.zeros(len(starts), dtype=np.int64)
+        total, low = 0, 0
+        for high in (4, 8, 12, 16, SHORT_CHUNK):
+            rows = np.flatnonzero((size > low) & (size <= high))
+            low = high
+            if len(rows):
+                inside = np.arange(high) < size[rows][:, None]
+                table = np.where(inside, symbols[np.minimum(starts[rows][:, None] + np.arange(high), len(symbols) - 1)], 0)
+                here = None if met is None else []
+                table, count[rows] = self._merge_short(table, size[rows].copy(), None if draw is None else draw[rows], here)
+                if met is not None:
+                    met.extend((rows[r], place) for r, place in here)
+                result.append(table[np.arange(high) < count[rows][:, None]])
+                where[rows] = total + np.cumsum(count[rows]) - count[rows]
+                total += len(result[-1])
+        for row in np.flatnonzero(size > SHORT_CHUNK) if met is None else ():
+            chunk = symbols[starts[row] : starts[row] + size[row]]
+            result.append(self._merge_long(chunk, None if draw is None else draw[row]))
+            where[row], count[row] = total, len(result[-1])
+            total += len(result[-1])
+        return np.concatenate(result), where, count
+
     def encode(self, part: TextSlice) -> tuple[np.ndarray, np.ndarray]:
         """Piece ids of a slice's texts, text after text, and how many each has."""
         padded, begins = pad(part)
@@ -162,38 +210,34 @@ class Encoder:
         index = np.arange(len(starts)) - np.repeat(of_text[:-1], np.diff(of_text))
         mixed = np.concatenate([[np.uint64(0)], np.cumsum(scramble(key + index.astype(np.uint64)), dtype=np.uint64)])
         text = np.repeat(mixed[of_text[1:]] - mixed[of_text[:-1]], np.diff(of_text))
-        variant = scramble(scramble(text + self.seed) + index.astype(np.uint64)) % self.variants
-        draw = scramble(key ^ scramble(variant + self.seed * np.uint64(0x9E3779B97F4A7C15)))
+        draw = scramble(key ^ scramble(scramble(text + self.seed) + index.astype(np.uint64)))
 
-        code, distinct = pd.factorize(draw)
+        code, distinct = pd.factorize(key)
         at = np.zeros(len(distinct), dtype=np.int64)
         at[code[::-1]] = np.arange(len(code))[::-1]
-        size = length[at]
-        result, count = [], np.zeros(len(at), dtype=np.int64)
-        where = np.zeros(len(at), dtype=np.int64)
-        total, low = 0, 0
-        for high in (4, 8, 12, 16, SHORT_CHUNK):
-            rows = np.flatnonzero((size > low) & (size <= high))
-            low = high
-            if len(rows):
-                inside = np.arange(high) < size[rows][:, None]
-                table = np.where(inside, symbols[np.minimum(starts[at[rows]][:, None] + np.arange(high), len(symbols) - 1)], 0)
-                table, count[rows] = self._merge_short(table, size[rows].copy(), distinct[rows])
-                result.append(table[np.arange(high) < count[rows][:, None]])
-                where[rows] = total + np.cumsum(count[rows]) - count[rows]
-                total += len(result[-1])
-        for row in np.flatnonzero(size > SHORT_CHUNK):
-            begin = starts[at[row]]
-            result.append(self._merge_long(symbols[begin : begin + size[row]], distinct[row]))
-            where[row], count[row] = total, len(result[-1])
-            total += len(result[-1])
-        ids = np.concatenate(result)[ragged(where[code], count[code])]
-        ends = np.concatenate([[0], np.cumsum(count[code])])
+        met = [] if self.threshold else None
+        pieces, where, count = self._merge(symbols, starts[at], length[at], None, met)
+        where, count = where[code], count[code]
+        if self.threshold:
+            own = length > SHORT_CHUNK
+            if met:
+                chunk, place = (np.concatenate(x) for x in zip(*met, strict=True))
+                place = place[np.argsort(chunk, kind="stable")]
+                n = np.bincount(chunk, minlength=len(at))
+                tried = n[code]
+                of = np.repeat(np.arange(len(code)), tried)
+                own[of[self._skipped(draw[of], place[ragged((np.cumsum(n) - n)[code], tried)])]] = True
+            own = np.flatnonzero(own)
+            more, begin, count[own] = self._merge(symbols, starts[own], length[own], draw[own])
+            where[own] = len(pieces) + begin
+            pieces = np.concatenate([pieces, more])
+        ids = pieces[ragged(where, count)]
+        ends = np.concatenate([[0], np.cumsum(count)])
         return ids, ends[of_text[1:]] - ends[of_text[:-1]]
 
 
 def encode_texts(
-    docs: DataFrame, dropout: float = DROPOUT, seed: int = 0, variants: int = VARIANTS, model_path: str | None = None
+    docs: DataFrame, dropout: float = DROPOUT, seed: int = 0, model_path: str | None = None
 ) -> DataFrame:
     """``doc_id, piece_ids`` for every row of ``docs(doc_id, text)``.
 
@@ -203,7 +247,7 @@ def encode_texts(
     vocabulary = load_vocabulary(model_path)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(vocabulary, dropout, seed, variants)
+        encoder = Encoder(vocabulary, dropout, seed)
         for batch in batches:
             for part in text_slices(batch.column("text"), ENCODE_BYTES):
                 rows = batch.slice(part.start, part.stop - part.start)

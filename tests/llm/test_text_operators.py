@@ -7,12 +7,13 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 import xxhash
 from pyspark.sql import functions as F
 
-from tabula.llm import digest, gru, language, mixing, perplexity, pieces, quality, repeats, simhash, suffixes
+from tabula.llm import digest, gru, language, mixing, perplexity, pieces, quality, repeats, simhash, suffixes, textbytes
 
 
 def test_suffix_array_and_common_prefixes_match_sorting():
@@ -100,6 +101,24 @@ def test_long_chunks_merge_like_short_ones():
     assert table[0, : length[0]].tolist() == encoder._merge_long(symbols, draw[0]).tolist()
 
 
+def test_every_occurrence_of_a_word_draws_its_own_dropout():
+    class Unshared(pieces.Encoder):
+        """Merges every occurrence on its own: the first question is whether any skips a candidate."""
+
+        asked = False
+
+        def _skipped(self, draw, place):
+            first, self.asked = not self.asked, True
+            return np.full(len(draw), True) if first else super()._skipped(draw, place)
+
+    vocabulary = pieces.load_vocabulary()
+    (part,) = textbytes.text_slices(pa.array(["international " * 3000 + "and other relationships " * 300]))
+    ids, count = pieces.Encoder(vocabulary, 0.1, 3).encode(part)
+    assert ids.tolist() == Unshared(vocabulary, 0.1, 3).encode(part)[0].tolist() and count.tolist() == [len(ids)]
+    cuts = " ".join(vocabulary.pieces[i] for i in ids).split("▁")
+    assert len({c for c in cuts if c.replace(" ", "") == "international"}) > 8
+
+
 def test_seats_go_to_the_highest_quotients(spark):
     claims = [("a", 5300), ("b", 2400), ("c", 1), ("d", 0), ("e", 2299), ("f", 5300)]
     parties = spark.createDataFrame(claims, "name string, claim long").withColumn("seats", F.lit(37))
