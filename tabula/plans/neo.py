@@ -17,7 +17,7 @@ from operator import and_
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabula import catalog
@@ -414,13 +414,17 @@ FULL_WIDTH = "".join(chr(0xFF21 + i) for i in range(26)) + "".join(chr(0xFF41 +
 PLAIN = ascii_uppercase + ascii_lowercase
 
 
+def planet() -> Column:
+    """The planet's name in plain lower-case letters, without white space around it."""
+    return F.lower(F.regexp_replace(F.translate("orbiting_body", FULL_WIDTH, PLAIN), r"(?U)^\s+|\s+$", ""))
+
+
 def neo_object_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per object and planet: how often, when and how near they met, from current reports only."""
-    body = F.regexp_replace(F.translate("orbiting_body", FULL_WIDTH, PLAIN), r"(?U)^\s+|\s+$", "")
     met = F.when(F.col("miss_distance").isNotNull() & ~F.isnan("miss_distance"), F.struct("miss_distance", "approach_id"))
     return (
         current_approaches(spark, data_dir)
-        .groupBy("id", F.lower(body).alias("body"))
+        .groupBy("id", planet().alias("body"))
         .agg(
             F.count(F.lit(1)).alias("approaches"),
             F.count_if("label").alias("hazardous"),
