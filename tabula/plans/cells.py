@@ -10,9 +10,12 @@ with NULLs where a field is unusable.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tabula import catalog
 from tabula.catalog import CELL_FIELDS
+from tabula.functions.numbers import parse_number
+from tabula.functions.tokens import delimited_fields
 from tabula.operators import cleaning
 from tabula.plans import workflows
 from tabula.session import fresh_dir, write_and_reload
@@ -76,3 +79,36 @@ def cell_class_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
         weights=(0.7, 0.3), seed=2210, max_iter=15, reg=0.3, l1_ratio=0.8,
     )
     return result["outcomes"]
+
+
+def cell_sample_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Samples whose lines contradict each other: their lines, different records and different known classes.
+
+    Only lines with a sample id and all ten fields after it count.  Equal records
+    of a sample are counted before they are put together.
+    """
+    fields = F.transform(delimited_fields("value"), lambda field: F.btrim(field, F.lit(" \t\r")))
+    split = lines(spark, data_dir).select(fields.alias("fields")).where("size(fields) >= 11 AND fields[0] RLIKE '^[0-9]+$'")
+    records = split.select(
+        F.get("fields", F.lit(0)).try_cast("bigint").alias("sample_id"), F.transform(F.slice("fields", 2, 10), lambda field: parse_number(field)).alias("record")
+    ).where("sample_id IS NOT NULL")
+    return (
+        records.groupBy("sample_id", "record").agg(F.count(F.lit(1)).alias("lines"))
+        .groupBy("sample_id").agg(
+            F.sum("lines").alias("lines"), F.count(F.lit(1)).alias("records"), F.count_distinct(F.get("record", F.lit(9))).alias("classes")
+        )
+        .where("records > 1")
+    )
+
+
+CELL_SAMPLE_CONFLICTS_SQL = """
+WITH f AS (SELECT list_transform(string_split(value, ','), lambda x: trim(x, ' ' || chr(9) || chr(13))) AS f FROM cell_lines),
+r AS (
+  SELECT CAST(f[1] AS BIGINT) AS sample_id,
+         list_transform(f[2:11], lambda x: CASE WHEN regexp_full_match(x, '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?')
+                                                THEN TRY_CAST(x AS DOUBLE) END) AS record
+  FROM f WHERE len(f) >= 11 AND regexp_full_match(f[1], '[0-9]+')
+)
+SELECT sample_id, count(*) AS lines, count(DISTINCT record) AS records, count(DISTINCT record[10]) AS classes
+FROM r GROUP BY sample_id HAVING count(DISTINCT record) > 1
+"""

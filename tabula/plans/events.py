@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tabula.operators.jsontext import field_types, parse_objects, spread_fields
 from tabula.operators.sessions import sessions
+from tabula.session import fresh_dir
 
 
 def event_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,3 +25,10 @@ WITH marked AS (
 )
 SELECT user_id, min(ts) AS session_start, max(ts) AS session_end, count(*) AS events FROM numbered GROUP BY user_id, session
 """
+
+
+def event_props_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the events with a column for every field of their JSON text; return the fields, by type."""
+    parsed = parse_objects(spark.read.parquet(f"{data_dir}/events.parquet"), "props")
+    spread_fields(parsed, "props").write.parquet(fresh_dir(spark, "event-fields"))
+    return field_types(parsed)
