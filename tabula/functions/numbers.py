@@ -54,11 +54,10 @@ def parse_number_or_sentinel(
 def to_truncated_int(c: Column | str) -> Column:
     """A number or numeric text as int, truncated toward zero.
 
-    ``'5.7'`` gives 5 and ``'-5.7'`` gives -5; text that is not a number, and
-    values outside the int range, give NULL.
+    ``'5.7'`` gives 5 and ``'-5.7'`` gives -5; text that is not a decimal number,
+    and values outside the int range, give NULL.
     """
-    c = _col(c)
-    return c.try_cast("double").try_cast("int")
+    return parse_number(c).try_cast("int")
 
 
 def is_missing(c: Column | str, numeric: bool = True) -> Column:

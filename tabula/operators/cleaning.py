@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabula.functions.flags import replace_exact
-from tabula.functions.numbers import is_missing, parse_number_or_sentinel, to_truncated_int
+from tabula.functions.numbers import is_missing, parse_number, parse_number_or_sentinel, to_truncated_int
 from tabula.functions.tokens import delimited_fields
 
 
@@ -31,11 +31,11 @@ def drop_columns(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 def cast_expression(c: Column, source_type: str, target: str) -> Column:
     """Retype one column without raising on malformed values.
 
-    Text to an integer type goes through double, so ``'5.7'`` truncates to 5;
+    Text is read as a plain decimal number, so ``'5.7'`` truncates to the integer 5;
     booleans become 0/1 as numbers and ``true``/``false`` as text.
     """
-    if source_type == "string" and target in ("int", "bigint", "smallint", "tinyint"):
-        return c.try_cast("double").try_cast(target)
+    if source_type == "string" and target in ("int", "bigint", "smallint", "tinyint", "float", "double"):
+        return parse_number(c).try_cast(target)
     if source_type == "boolean" and target == "string":
         return F.lower(c.cast("string"))
     return c.try_cast(target)

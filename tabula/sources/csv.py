@@ -108,6 +108,9 @@ def ingest_csv(
         raw = F.col(f"f.c{i}")
         if isinstance(field.dataType, (T.IntegerType, T.LongType, T.ShortType)):
             value = raw.try_cast(field.dataType)
+        elif isinstance(field.dataType, (T.DoubleType, T.FloatType)):
+            text = F.btrim(raw, F.lit(" "))
+            value = F.when(text == "NaN", F.lit(float("nan"))).otherwise(parse_number(text)).cast(field.dataType)
         else:
             value = F.btrim(raw, F.lit(" ")).try_cast(field.dataType)
         typed.append(value.alias(field.name))

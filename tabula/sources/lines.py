@@ -94,7 +94,7 @@ def parse_whitespace(
         markers = list(missing)
         values = F.transform(tokens, lambda t: parse_number_or_sentinel(t, markers, sentinel, trim=False))
     else:
-        values = F.transform(tokens, lambda t: t.try_cast("double"))
+        values = F.transform(tokens, lambda t: parse_number(t, trim=False))
     parsed = _fields_from_array(lines, keep, values, names)
     if schema is not None:
         parsed = parsed.withColumns({f.name: F.col(f.name).try_cast(f.dataType) for f in schema.fields})

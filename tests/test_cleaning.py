@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tabula.functions import flag_to_int, flag_to_text, parse_number, to_truncated_int
 from tabula.operators import cleaning
 from tabula.operators.quarantine import quarantine
+from tabula.sources.lines import parse_whitespace
 
 
 def test_casts_follow_try_cast_rules(spark):
@@ -87,3 +88,16 @@ def test_quarantine_first_failing_reason(spark):
 def test_drop_token_rows_by_column_position(spark):
     df = spark.createDataFrame([(1, "?"), (2, "x"), (3, None)], "id int, v string")
     assert sorted(r.id for r in cleaning.drop_token_rows(df, 1, "?").collect()) == [2, 3]
+
+
+def test_only_decimal_numbers_are_read_from_text(spark):
+    """Made-up text that Java reads as numbers: a suffix, a hexadecimal, and the name of no number."""
+    texts = ["7d", "0x1p3", "NaN", "Infinity", "1_0", " 7.9 ", "-7.9e0", None]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    expected = [None] * 5 + [7.9, -7.9, None]
+    for target in ("double", "int"):
+        want = [None if x is None else x if target == "double" else int(x) for x in expected]
+        assert [r.t for r in cleaning.cast_columns(df, {"t": target}).collect()] == want
+        assert [r.label for r in cleaning.derive_label(df, "t", dtype=target).collect()] == want
+    line = spark.createDataFrame([(1, " 7d 0x1p3\tNaN 7.5 . ")], "line_no long, value string")
+    assert tuple(parse_whitespace(line, list("abcde")).first()) == (1, None, None, None, 7.5, None)

@@ -127,7 +127,7 @@ def test_ingest_csv_quarantines_bad_rows_with_their_line(spark, scratch):
     path = _write(
         scratch + "/in",
         "w.csv",
-        b"id,x,q\n1,0.5,5\n2,,6\n3,NaN,7\n4,abc,8\n5,1.5,5\n5,1.5,5\n",
+        b"id,x,q\n1,0.5,5\n2,,6\n3,NaN,7\n4,abc,8\n5,1.5,5\n5,1.5,5\n6,7d,5\n",
     )
     clean, bad = ingest_csv(spark, path, schema, scratch + "/out")
     assert sorted(tuple(r) for r in clean.collect()) == [(1, 0.5, 5), (5, 1.5, 5), (5, 1.5, 5)]
@@ -136,6 +136,7 @@ def test_ingest_csv_quarantines_bad_rows_with_their_line(spark, scratch):
         ("2,,6", "missing"),
         ("3,NaN,7", "nan"),
         ("4,abc,8", "unparsable"),
+        ("6,7d,5", "unparsable"),
     ]
 
 
