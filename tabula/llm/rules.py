@@ -23,6 +23,8 @@ from pyspark.sql import functions as F
 BUCKETS = 1 << 14
 #: Kept texts have at least this average log-likelihood ratio.
 THRESHOLD = -0.1
+#: Trusted texts learned from at most, those with the smallest hashes of their id.
+TRUSTED_TEXTS = 20_000
 #: Added to every bucket's count.
 SMOOTHING = 1.0
 #: Shorter texts fail, and texts with more than this percentage of words in repeated windows.
@@ -137,7 +139,9 @@ def judge(docs: DataFrame, ratios: list[float], threshold: float = THRESHOLD) ->
 
 
 def judge_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge all documents; those labelled good are the trusted ones."""
+    """Judge all documents; ``TRUSTED_TEXTS`` of those labelled good are the trusted ones."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
     good = spark.read.parquet(f"{data_dir}/labels.parquet").filter("quality = 1").select("doc_id", F.lit(True).alias("trusted"))
-    return judge(docs, log_ratios(docs.join(good, "doc_id", "left")))
+    # so few ids can go to every task, and no text has to be shuffled to meet its label
+    good = good.orderBy(F.xxhash64("doc_id")).limit(TRUSTED_TEXTS)
+    return judge(docs, log_ratios(docs.join(F.broadcast(good), "doc_id", "left")))
