@@ -20,6 +20,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -157,6 +158,12 @@ class Aligner:
             start = stop
 
 
+@lru_cache(maxsize=1)
+def _aligner(files: Tokenizers) -> Aligner:
+    """One aligner for all the tasks that a Python worker runs."""
+    return Aligner(files)
+
+
 def _texts_with_tokens(first: np.ndarray, code: np.ndarray, chunks: Chunks) -> np.ndarray:
     """Whether all of a text's chunks come back from their tokens, and there are any."""
     return (sums((~chunks.whole[code]).astype(np.int64), first) == 0) & (np.diff(first) > 0)
@@ -166,7 +173,7 @@ def count_pairs(docs: DataFrame, files: Tokenizers) -> DataFrame:
     """In how many rows of ``docs(text)`` two tokens overlap, summed within each task: ``pair, docs``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner, found, size = Aligner(files), [], 0
+        aligner, found, size = _aligner(files), [], 0
 
         def summed() -> pd.Series:
             return pd.concat(found).groupby(level=0).sum()
@@ -301,7 +308,7 @@ def align_texts(docs: DataFrame, files: Tokenizers | None = None, share_pairs: i
         counts = spark.sparkContext.broadcast(sum_counts(partial.where(of_share)))
 
         def add(batches: Iterator[pa.RecordBatch], counts=counts, last=share == shares - 1) -> Iterator[pa.RecordBatch]:
-            aligner = Aligner(files)
+            aligner = _aligner(files)
             for batch in batches:
                 yield _add_share(batch, aligner, counts.value, last)
 
