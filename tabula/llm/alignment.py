@@ -21,6 +21,7 @@ import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -37,7 +38,7 @@ BYTE_FILE = "byte_bpe_50k.json"
 #: Pairs counted, hashed and broadcast at once.
 SHARE_PAIRS = 1 << 22
 #: Characters of text aligned at once; a longer single text is aligned on its own.
-SLICE_CHARS = 1 << 21
+SLICE_CHARS = 1 << 22
 #: A pair of ids as one number: the first id times this, plus the second.
 SECOND_IDS = 1 << 20
 CHUNK_END = re.compile(r"(?<=\S)(?= \S)")
@@ -69,6 +70,29 @@ def load_tokenizers(folder: str | None = None) -> Tokenizers:
         return Tokenizers(byte_level.read(), pieces.read())
 
 
+class TokenBytes(NamedTuple):
+    """The bytes of all tokens of a vocabulary, one after another, and where each token's begin."""
+
+    data: np.ndarray
+    begin: np.ndarray
+    length: np.ndarray
+
+    @classmethod
+    def of(cls, tokens: list[bytes]) -> TokenBytes:
+        length = np.array([len(t) for t in tokens])
+        return cls(np.frombuffer(b"".join(tokens), dtype=np.uint8), np.cumsum(length) - length, length)
+
+
+def _spells(ids: np.ndarray, n: np.ndarray, table: TokenBytes, text: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """Whether the tokens of each chunk, ``n`` of them, spell its ``size`` bytes of ``text``."""
+    right = sums(table.length[ids], np.concatenate([[0], np.cumsum(n)])) == size
+    ids = ids[np.repeat(right, n)]
+    spelt = table.data[ragged(table.begin[ids], table.length[ids])]
+    wrong = spelt != text[np.repeat(right, size)]
+    right[np.repeat(np.flatnonzero(right), size[right])[wrong]] = False
+    return right
+
+
 def _letter_bytes() -> dict[str, int]:
     """The byte that each letter of a byte-level vocabulary stands for.
 
@@ -99,44 +123,42 @@ class Aligner:
             bytes([int(model.id_to_piece(i)[1:-1], 16)]) if model.is_byte(i) else model.id_to_piece(i).replace(BLANK, " ").encode()
             for i in range(model.get_piece_size())
         ]
+        self.first_table, self.second_table = TokenBytes.of(self.first_bytes), TokenBytes.of(self.second_bytes)
+        ids = range(max(len(self.first_bytes), len(self.second_bytes)))
+        #: Every id as text, followed by the sign that comes after it: within a side, between sides, groups and chunks.
+        self.numbers = np.array([[f"{i}{sign}" for i in ids] for sign in ",|;\n"], dtype=object)
 
     def align(self, chunks: list[str]) -> Chunks:
         """Align distinct chunks, each beginning with the blank that the second tokenizer adds itself."""
         firsts = [e.ids for e in self.first.encode_batch_fast(chunks, add_special_tokens=False)]
         seconds = self.second.encode([c[1:] for c in chunks], num_threads=1)
-        rows, pairs, groups = [], [], []
-        for chunk, a, b in zip(chunks, firsts, seconds, strict=True):
-            ours, theirs = [self.first_bytes[i] for i in a], [self.second_bytes[i] for i in b]
-            whole = chunk.encode()
-            if b"".join(ours) != whole or b"".join(theirs) != whole:
-                rows.append((0, 0, 0, 0, False))
-                groups.append("")
-                continue
-            # where a token of either side ends, the pair of tokens there is a link
-            i = j = links = 0
-            a_end, b_end = len(ours[0]), len(theirs[0])
-            a_from = b_from = 0
-            cut = []
-            while True:
-                pairs.append(a[i] * SECOND_IDS + b[j])
-                links += 1
-                if a_end == b_end:
-                    cut.append(f"{','.join(map(str, a[a_from : i + 1]))}|{','.join(map(str, b[b_from : j + 1]))}")
-                    i, j = i + 1, j + 1
-                    if i == len(a):
-                        break
-                    a_from, b_from = i, j
-                    a_end, b_end = a_end + len(ours[i]), b_end + len(theirs[j])
-                elif a_end < b_end:
-                    i += 1
-                    a_end += len(ours[i])
-                else:
-                    j += 1
-                    b_end += len(theirs[j])
-            rows.append((len(a), len(b), len(cut), links, True))
-            groups.append(";".join(cut))
-        columns = np.array(rows, dtype=np.int64).reshape(-1, 5).T
-        return Chunks(*columns[:4], columns[4].astype(bool), np.array(pairs, dtype=np.int64), np.array(groups, dtype=object))
+        encoded = [c.encode() for c in chunks]
+        size = np.fromiter(map(len, encoded), np.int64, len(chunks))
+        text = np.frombuffer(b"".join(encoded), dtype=np.uint8)
+        (a, n_a), (b, n_b) = ((np.fromiter(chain.from_iterable(ids), np.int64), np.fromiter(map(len, ids), np.int64)) for ids in (firsts, seconds))
+        whole = _spells(a, n_a, self.first_table, text, size) & _spells(b, n_b, self.second_table, text, size)
+        a, b = a[np.repeat(whole, n_a)], b[np.repeat(whole, n_b)]
+        a_ends, b_ends = np.cumsum(self.first_table.length[a]), np.cumsum(self.second_table.length[b])
+        # every place where a token of either side ends closes one link: the tokens around it overlap there
+        ends = np.union1d(a_ends, b_ends)
+        in_a, in_b = np.searchsorted(a_ends, ends), np.searchsorted(b_ends, ends)
+        common = a_ends[in_a] == b_ends[in_b]
+        links = np.concatenate([[0], np.searchsorted(ends, np.cumsum(size * whole), side="right")])
+        groups = np.full(len(chunks), "", dtype=object)
+        groups[whole] = self._written(a, b, np.searchsorted(ends[common], a_ends), np.searchsorted(ends[common], b_ends), np.cumsum(n_b * whole)[whole])
+        return Chunks(
+            n_a * whole, n_b * whole, sums(common.astype(np.int64), links), np.diff(links), whole, a[in_a] * SECOND_IDS + b[in_b], groups
+        )
+
+    def _written(self, a: np.ndarray, b: np.ndarray, a_group: np.ndarray, b_group: np.ndarray, chunk_ends: np.ndarray) -> list[str]:
+        """The groups of every chunk as text; ``chunk_ends`` counts the second side's tokens up to each chunk's end."""
+        mark_a = np.where(np.diff(a_group, append=-1) != 0, 1, 0)
+        mark_b = np.where(np.diff(b_group, append=-1) != 0, 2, 0)
+        mark_b[chunk_ends - 1] = 3
+        words = np.empty(len(a) + len(b), dtype=object)
+        words[np.arange(len(a)) + np.searchsorted(b_group, a_group)] = self.numbers[mark_a, a]
+        words[np.arange(len(b)) + np.searchsorted(a_group, b_group, side="right")] = self.numbers[mark_b, b]
+        return "".join(words).split("\n")[:-1]
 
     def slices(self, column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, Chunks]]:
         """Runs of texts: the first one's row, each text's first chunk (plus the total), the chunks, and these aligned.
