@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tabula.session import fresh_dir, write_and_reload
 
 #: The quote marks at the begin of a line.
-MARKS = r"^[ \t]*(>[ \t]*)+"
+MARKS = r"^[ \t]*>[ \t>]*"
 #: The line that introduces a quotation, as mail programs write it.
 INTRODUCTION = r"(?i)^.{0,200}\b(wrote|writes|schrieb|escribió|a écrit)\s*:\s*$"
 

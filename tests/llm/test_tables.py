@@ -125,3 +125,10 @@ def test_every_operator_takes_an_empty_table(spark, nothing):
         assert found.count() == 0
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, nothing, "").count() == 0
+
+
+def test_a_very_long_run_of_quote_marks_is_read(spark):
+    """Made-up messages; one line has 200,000 marks and nothing else, one has a text behind as many."""
+    rows = [(1, 0, "a", "one"), (1, 1, "b", ">" * 200_000 + "\ntwo"), (1, 2, "a", "> " * 100_000 + "one\nthree")]
+    found = quotes.link_replies(spark.createDataFrame(rows, "conv_id bigint, turn bigint, role string, text string")).collect()
+    assert sorted((r.turn, r.reply_to, r.text) for r in found) == [(0, None, "one"), (1, None, "two"), (2, 0, "three")]
