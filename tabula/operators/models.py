@@ -32,27 +32,27 @@ from pyspark.ml.classification import (
 )
 from pyspark.ml.feature import PCA, StandardScaler
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabula.operators.features import as_array
 
 
-def spread(df: DataFrame, features: str = "features", label: str = "label") -> DataFrame:
+def spread(df: DataFrame, features: Column, label: str = "label") -> DataFrame:
     """``df`` in one layout that depends on its rows only, not on how they arrived.
 
-    Rows go to ``spark.sql.shuffle.partitions`` partitions by their content and
-    are sorted there, so seeded learners, which sample by partition and place,
-    grow the same trees on any cluster.
+    Rows go to ``spark.sql.shuffle.partitions`` partitions by their ``features``
+    (an array) and label and are sorted there, so seeded learners, which sample
+    by partition and place, grow the same trees on any cluster.
     """
     partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    dealt = df.withColumn("_place", F.xxhash64(as_array(features), F.col(label)))
+    dealt = df.withColumn("_place", F.xxhash64(features, F.col(label)))
     return dealt.repartition(partitions, "_place").sortWithinPartitions("_place").drop("_place")
 
 
 def fit_trees(estimator, df: DataFrame, features: str = "features", label: str = "label"):
     """Fit a tree learner on a persisted training set in the layout of ``spread``, released afterwards."""
-    data = spread(df.select(features, label), features, label).persist(StorageLevel.MEMORY_AND_DISK)
+    data = spread(df.select(features, label), as_array(features), label).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         return estimator.fit(data)
     finally:
@@ -182,8 +182,13 @@ def fit_forest(
     seed: int = 5043,
     features: str = "features",
     label: str = "label",
+    laid_out: bool = False,
 ) -> RandomForestClassificationModel:
-    """A seeded random forest of Gini trees with Spark's default sampling."""
+    """A seeded random forest of Gini trees with Spark's default sampling.
+
+    ``laid_out`` says that the rows come from a persisted table in the layout of
+    ``spread``, so that several fits can share it; they are then used as they are.
+    """
     estimator = RandomForestClassifier(
         featuresCol=features,
         labelCol=label,
@@ -192,7 +197,7 @@ def fit_forest(
         seed=seed,
         impurity="gini",
     )
-    return fit_trees(estimator, df, features, label)
+    return estimator.fit(df) if laid_out else fit_trees(estimator, df, features, label)
 
 
 def score_regression(model, df: DataFrame) -> DataFrame:

@@ -31,7 +31,7 @@ from tabula.operators.split import assign_part
 from tabula.operators.versions import latest_versions, write_current
 from tabula.plans import workflows
 from tabula.plans.sqltext import is_nan
-from tabula.session import fresh_dir
+from tabula.session import fresh_dir, write_and_reload
 from tabula.streaming import ingest_current, read_current, score_stream
 
 TABLE = "neo_approaches"
@@ -250,7 +250,7 @@ def neo_forest_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def neo_current_forest_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forest hold-out on the current approaches instead of the raw feed."""
-    return _forest_holdout(current_approaches(spark, data_dir))
+    return _forest_holdout(neo_current_approaches(spark, data_dir))
 
 
 def neo_forest_depth_compare(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -363,16 +363,35 @@ def neo_tree_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast(PipelineModel.load(path), later).select("approach_id", "ingested_at", "predicted_label")
 
 
+def utc_day(time: str) -> Column:
+    """The date in UTC, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(time) / 86400).cast("int"))
+
+
 def neo_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Month by month, how far each model input has moved from the forecast's training period."""
-    day = F.date_from_unix_date(F.floor(F.unix_seconds("ingested_at") / 86400).cast("int"))  # in UTC
-    month = F.when(F.expr(f"ingested_at >= {TRAINING_END}"), F.trunc(day, "month"))
+    month = F.when(F.expr(f"ingested_at >= {TRAINING_END}"), F.trunc(utc_day("ingested_at"), "month"))
     rows = approaches(spark, data_dir).select(month.alias("month"), *NEO_FEATURES)
     return distribution_drift(rows, NEO_FEATURES, "month").withColumnRenamed("period", "month")
 
 
 # --- objects ------------------------------------------------------------------------
 
+#: What earlier reports say about an approach's object.
+HISTORY = ["prior_approaches", "prior_hazardous", "prior_closest", "prior_latest"]
+
+
+def _with_history(firsts: DataFrame) -> DataFrame:
+    """First reports with totals over what had arrived about the same object strictly before them."""
+    totals = {
+        "prior_approaches": ("sum", F.lit(1)),
+        "prior_hazardous": ("sum", F.col("label").cast("int")),
+        "prior_closest": ("min", F.nanvl("miss_distance", F.lit(None).cast("double"))),
+        "prior_latest": ("max", F.col("approach_time")),
+    }
+    counts = {c: F.coalesce(c, F.lit(0).cast("bigint")) for c in ("prior_approaches", "prior_hazardous")}
+    return prior_totals(firsts, "id", "ingested_at", totals).withColumns(counts)
+
 
 def neo_history_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each approach with what earlier first reports had said about its object.
@@ -383,15 +402,21 @@ def neo_history_features(spark: SparkSession, data_dir: str) -> DataFrame:
     reports = approaches(spark, data_dir).select(
         "approach_id", "id", "ingested_at", "label", "miss_distance", "approach_time"
     )
-    totals = {
-        "prior_approaches": ("sum", F.lit(1)),
-        "prior_hazardous": ("sum", F.col("label").cast("int")),
-        "prior_closest": ("min", F.nanvl("miss_distance", F.lit(None).cast("double"))),
-        "prior_latest": ("max", F.col("approach_time")),
-    }
-    known = prior_totals(first_versions(reports, "approach_id", "ingested_at"), "id", "ingested_at", totals)
-    counts = {c: F.coalesce(c, F.lit(0).cast("bigint")) for c in ("prior_approaches", "prior_hazardous")}
-    return known.withColumns(counts).select("approach_id", "id", "ingested_at", "label", *totals)
+    return _with_history(first_versions(reports, "approach_id", "ingested_at")).select(
+        "approach_id", "id", "ingested_at", "label", *HISTORY
+    )
+
+
+def neo_history_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Year by year, how well a forest trained on earlier first reports flags hazards, with and without history."""
+    reports = approaches(spark, data_dir).select("approach_id", "id", "ingested_at", "label", "approach_time", *NEO_FEATURES)
+    known = _with_history(first_versions(reports, "approach_id", "ingested_at"))
+    rows = known.select(F.year(utc_day("ingested_at")).alias("test_year"), "label", *NEO_FEATURES, *HISTORY[:2])
+    return workflows.forest_backtest(
+        write_and_reload(rows, fresh_dir(spark, "neo-backtest")),
+        {"measures": NEO_FEATURES, "measures_and_history": [*NEO_FEATURES, *HISTORY[:2]]},
+        "label", period="test_year", seed=FOREST_SEED, num_trees=20, max_depth=5,
+    )
 
 
 NEO_HISTORY_FEATURES_SQL = """

@@ -15,6 +15,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
+from itertools import accumulate
 
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
@@ -23,7 +24,7 @@ from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.feature import IndexToString, VectorAssembler, VectorIndexer
 from pyspark.ml.regression import LinearRegression
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabula.operators import cleaning, features, inspection, metrics, models
@@ -409,6 +410,31 @@ def forest_metrics(scored: DataFrame) -> DataFrame:
     return metrics.classification_summary(scored).withColumnRenamed("n", "n_test")
 
 
+def _test_forests(prepared: DataFrame, fits: Sequence[tuple], seed: int, num_trees: int, parallel: int) -> list:
+    """Fit and test forests that share their rows; per fit the first row of ``forest_metrics``.
+
+    ``fits`` holds ``(feature columns, depth, training condition, test condition)``.
+    The rows are laid out and persisted once, for all fits, and released after them.
+    """
+    widest = sorted((cols for cols, *_ in fits), key=len, reverse=True)
+    columns = dict.fromkeys(c for cols in widest for c in cols)
+    laid = models.spread(prepared, F.array(*(F.col(c).cast("double") for c in columns)))
+    laid = laid.persist(StorageLevel.MEMORY_AND_DISK)
+
+    def fit_one(cols: Sequence[str], depth: int, training: Column, testing: Column):
+        rows = features.assemble_features(laid, cols)
+        model = models.fit_forest(rows.where(training), num_trees=num_trees, max_depth=depth, seed=seed, laid_out=True)
+        return forest_metrics(model.transform(rows.where(testing))).first()
+
+    try:
+        # The fits are independent; submitting them from several driver threads
+        # lets Spark overlap one fit's driver-side split search with another's tasks.
+        with ThreadPoolExecutor(max_workers=max(1, min(len(fits), parallel))) as pool:
+            return list(pool.map(lambda fit: fit_one(*fit), fits))
+    finally:
+        laid.unpersist()
+
+
 def forest_sweep(
     df: DataFrame,
     feature_sets: dict[str, Sequence[str]],
@@ -423,33 +449,48 @@ def forest_sweep(
     """Fit the seeded forest for every feature set and depth on one shared hold-out.
 
     Rows missing the label or any candidate feature are dropped once, so every
-    fit sees the same rows and the same keyed split.  The prepared table is
-    persisted for the sweep and released after it.  Returns one row per
+    fit sees the same rows and the same keyed split.  Returns one row per
     (feature_set, max_depth): n_test, weighted_f1, accuracy.
     """
     candidates = list(dict.fromkeys(c for cols in feature_sets.values() for c in cols))
     prepared = assign_part(
         forest_prepare(df, candidates, label).select(key, "label", *candidates), weights, seed, key, out="_part"
+    ).drop(key)
+    grid = [(name, int(depth)) for name in feature_sets for depth in depths]
+    training, testing = F.col("_part") == 0, F.col("_part") == 1
+    fits = [(feature_sets[name], depth, training, testing) for name, depth in grid]
+    tested = _test_forests(prepared, fits, seed, num_trees, max_parallel_fits)
+    return df.sparkSession.createDataFrame(
+        [(*of, int(m["n_test"]), m["weighted_f1"], m["accuracy"]) for of, m in zip(grid, tested, strict=True)],
+        "feature_set string, max_depth int, n_test bigint, weighted_f1 double, accuracy double",
     )
-    prepared = prepared.persist(StorageLevel.MEMORY_AND_DISK)
 
-    def fit_one(name: str, cols: Sequence[str], depth: int):
-        assembled = features.assemble_features(prepared, cols)
-        train = assembled.where(F.col("_part") == 0)
-        test = assembled.where(F.col("_part") == 1)
-        model = models.fit_forest(train, num_trees=num_trees, max_depth=depth, seed=seed)
-        m = forest_metrics(model.transform(test)).first()
-        return (name, int(depth), int(m["n_test"]), m["weighted_f1"], m["accuracy"])
 
-    grid = [(name, cols, depth) for name, cols in feature_sets.items() for depth in depths]
-    try:
-        # The fits are independent; submitting them from several driver threads
-        # lets Spark overlap one fit's driver-side split search with another's tasks.
-        with ThreadPoolExecutor(max_workers=min(len(grid), max_parallel_fits)) as pool:
-            rows = list(pool.map(lambda g: fit_one(*g), grid))
-    finally:
-        prepared.unpersist()
+def forest_backtest(
+    df: DataFrame,
+    feature_sets: dict[str, Sequence[str]],
+    label: str,
+    period: str,
+    seed: int = 5043,
+    num_trees: int = 20,
+    max_depth: int = 5,
+    max_parallel_fits: int = 4,
+) -> DataFrame:
+    """Test the seeded forest on each period (a whole number), trained on all earlier ones.
+
+    Rows missing the label or any candidate feature are dropped once.  The
+    earliest period only trains.  Returns one row per (period, inputs), ``inputs``
+    naming the feature set: n_train, n_test, accuracy, weighted_f1.  A period's
+    row doesn't depend on later ones.
+    """
+    candidates = list(dict.fromkeys(c for cols in feature_sets.values() for c in cols))
+    prepared = forest_prepare(df, candidates, label).select(F.col(period).alias("_period"), "label", *candidates)
+    sizes = sorted(tuple(r) for r in prepared.groupBy("_period").count().collect())  # a row per period
+    earlier = dict(zip([p for p, _ in sizes], accumulate((n for _, n in sizes), initial=0)))
+    grid = [(p, name) for p, _ in sizes[1:] for name in feature_sets]
+    fits = [(feature_sets[name], max_depth, F.col("_period") < p, F.col("_period") == p) for p, name in grid]
+    tested = _test_forests(prepared, fits, seed, num_trees, max_parallel_fits) if fits else []
     return df.sparkSession.createDataFrame(
-        rows, "feature_set string, max_depth int, n_test bigint, weighted_f1 double, accuracy double"
+        [(*of, earlier[of[0]], int(m["n_test"]), m["accuracy"], m["weighted_f1"]) for of, m in zip(grid, tested, strict=True)],
+        f"`{period}` int, inputs string, n_train bigint, n_test bigint, accuracy double, weighted_f1 double",
     )
-

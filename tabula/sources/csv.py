@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -63,8 +65,20 @@ def infer_schema(
     return schema_table(spark, T.StructType(fields))
 
 
-def _header_line(schema: T.StructType, sep: str) -> str:
-    return sep.join(f.name for f in schema.fields)
+#: Stands in no line, so that the CSV reader gives lines whole.
+NO_SEPARATOR = "\x01\x1e\x01"
+#: What Spark reports for a file whose first line is not the expected header.
+OTHER_HEADER = "CSV header does not conform to the schema"
+
+
+def data_lines(spark: SparkSession, path: str, header: str) -> DataFrame:
+    """All lines of header text files as ``line``, but for each file's first, which must be ``header``.
+
+    A later line that equals the header is data; empty lines are none.  A file
+    with another first line fails the job that reads it.
+    """
+    whole = {"header": True, "enforceSchema": False, "sep": NO_SEPARATOR, "quote": "", "escape": ""}
+    return spark.read.schema(T.StructType([T.StructField(header, T.StringType())])).options(**whole).csv(path).toDF("line")
 
 
 def ingest_csv(
@@ -81,8 +95,9 @@ def ingest_csv(
     line is parsed with CSV quoting rules into text fields, and each field is
     converted to its declared type.  A row is clean when every field converts
     and none is empty or NaN, and there are no fields beyond the declared ones.
-    Header lines (equal to the schema's names joined by ``sep``) are skipped; a
-    header with the same names in another order raises ``ValueError``.
+    Every file begins with a header, the schema's names joined by ``sep``; one
+    that begins otherwise, such as with the names in another order, raises
+    ``ValueError``.  Empty lines are skipped.
 
     One write puts both kinds under ``out_path``.  Returns them read back: clean
     rows with exactly the declared columns, and rejected ones as (line, reason),
@@ -90,15 +105,10 @@ def ingest_csv(
     """
     names = [f.name for f in schema.fields]
     text_schema = ", ".join(f"`c{i}` STRING" for i in range(len(names) + 1))
-    lines = spark.read.text(path)
-    named = F.array_sort(F.split("value", f"\\Q{sep}\\E")) == F.array(*(F.lit(n) for n in sorted(names)))
-    moved = lines.where(named & (F.col("value") != F.lit(_header_line(schema, sep)))).first()
-    if moved:
-        raise ValueError(f"the header has its columns in another order: {moved['value']}")
-    lines = lines.where(F.col("value") != F.lit(_header_line(schema, sep)))
+    lines = data_lines(spark, path, sep.join(names))
     parsed = lines.select(
-        F.col("value").alias("line"),
-        F.from_csv(F.col("value"), text_schema, {"sep": sep, "mode": "PERMISSIVE"}).alias("f"),
+        "line",
+        F.from_csv(F.col("line"), text_schema, {"sep": sep, "mode": "PERMISSIVE"}).alias("f"),
     )
     typed = []
     unparsable = [F.col(f"f.c{len(names)}").isNotNull()]
@@ -138,7 +148,12 @@ def _write_split(checked: DataFrame, out_path: str) -> tuple[DataFrame, DataFram
     """Write rows with and without a ``reason`` to partitions of one table; (clean, rejected) read back."""
     clean = F.col("reason").isNull()
     kept = checked.withColumns({"line": F.when(~clean, F.col("line")), "clean": clean})
-    kept.write.partitionBy("clean").parquet(out_path)
+    try:
+        kept.write.partitionBy("clean").parquet(out_path)
+    except (Py4JJavaError, PySparkException) as error:
+        if OTHER_HEADER in str(error):
+            raise ValueError("a file lacks the header or has its columns in another order") from error
+        raise
     stored = checked.sparkSession.read.schema(kept.schema).parquet(out_path)
     return (
         stored.where("clean").drop("line", "reason", "clean"),
@@ -151,13 +166,15 @@ def ingest_numbers(spark: SparkSession, path: str, out_path: str, sep: str = ","
 
     A line is used if it has as many fields as the header and each is a decimal
     number.  Others are set aside whole as (line, reason), reason being ``fields``
-    or ``number``; none is cut or padded.  Returns (clean, rejected), read back
-    from the one table written to ``out_path``.
+    or ``number``; none is cut or padded.  Every file begins with the same header
+    (else ``ValueError``), and empty lines are skipped.  Returns (clean,
+    rejected), read back from the one table written to ``out_path``.
     """
-    names = spark.read.option("header", True).option("sep", sep).csv(path).columns
-    fields = F.transform(F.split("value", f"\\Q{sep}\\E"), lambda f: F.regexp_replace(f, '^"(.*)"$', "$1"))
-    lines = spark.read.text(path).select(F.col("value").alias("line"), fields.alias("f"))
-    lines = lines.where(F.col("f") != F.array(*map(F.lit, names)))
+    first = spark.read.text(path).where("value <> ''").first()
+    header = first["value"] if first else ""
+    names = [name[1:-1] if len(name) > 1 and name[0] == name[-1] == '"' else name for name in header.split(sep)]
+    fields = F.transform(F.split("line", f"\\Q{sep}\\E"), lambda f: F.regexp_replace(f, '^"(.*)"$', "$1"))
+    lines = data_lines(spark, path, header).select("line", fields.alias("f"))
     numbers = [parse_number(F.get("f", F.lit(i))).alias(name) for i, name in enumerate(names)]
     reason = F.when(F.size("f") != len(names), "fields").when(
         F.exists("f", lambda f: parse_number(f).isNull()), "number"

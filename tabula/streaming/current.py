@@ -1,57 +1,34 @@
-"""Streaming ingest of a keyed feed into a current-version table.
+"""Streaming ingest of a keyed feed whose latest row per key counts.
 
-Layout under the table folder (all under the shared checkpoint folder):
-
-* ``log/stream=<id>/batch_id=<n>/`` — each micro-batch reduced to its latest
-  row per key (a map-side-combined ``max_by`` aggregation), appended.  The
-  stream's id comes from its checkpoint, where batch ids count from 0, so a new
-  checkpoint never looks like batches already seen;
-* ``snapshots/<id>/`` — a compacted current table;
-* ``snapshots/_index/`` — for each finished snapshot its number, its path and
-  the newest batch of every stream that it covers.
-
-The current table is the latest row per key over the newest indexed snapshot
-plus the log batches it does not cover.  "Latest wins" is associative,
-commutative and idempotent:
+Each micro-batch is reduced to its latest row per key and appended under
+``stream=<id>/batch_id=<n>`` of the table's folder.  The stream's id comes from
+its checkpoint, where batch ids count from 0, so a new checkpoint never writes
+among the batches of an old one.  The current table is the latest row per key
+over all that was appended.  "Latest wins" does not depend on order or repeats:
 
 * a batch replayed after a failure (Spark re-runs the last uncommitted batch
   on restart) appends identical rows, which collapse on read, so nothing is
   counted twice and nothing is deleted;
 * a revision that arrives after the original, or a row that arrives weeks
   late, still wins if its ``order`` value is newer; an older revision never
-  replaces a newer one.  No watermark is used, so no time bound drops rows;
-* a compaction that dies half-way never reaches the index, so readers ignore
-  its folder and the next compaction writes a fresh one.
+  replaces a newer one.  No watermark is used, so no time bound drops rows.
 
-Compaction never runs inside a micro-batch, and leaves out each stream's newest
-batch, which may still be being written.  Superseded snapshots and compacted log
-batches are left in place for operators to expire.
+Where the table is read often, a scheduled job writes it anew with
+:func:`rewrite_current`.
 """
 
 from __future__ import annotations
 
-import uuid
-from typing import NamedTuple
-
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tabula.operators.versions import latest_versions
+from tabula.operators.versions import latest_versions, write_current
 
 BATCH_COLUMN = "batch_id"
 STREAM_COLUMN = "stream"
 
 
-class Snapshot(NamedTuple):
-    """A finished snapshot: its number, its folder, and each stream's newest batch in it."""
-
-    number: int
-    path: str
-    covered: dict[str, int]
-
-
 def feed(
     spark: SparkSession,
     source: str,
@@ -73,57 +50,6 @@ def feed(
     return reader.parquet(source)
 
 
-def _log_path(table_path: str) -> str:
-    return f"{table_path}/log"
-
-
-def _index_path(table_path: str) -> str:
-    return f"{table_path}/snapshots/_index"
-
-
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    """The table at ``path``, or None if nothing was written there yet."""
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException as error:
-        if error.getCondition() == "PATH_NOT_FOUND":
-            return None
-        raise
-
-
-def latest_snapshot(spark: SparkSession, table_path: str) -> Snapshot | None:
-    """The newest finished snapshot, or None before the first compaction."""
-    index = _read_or_none(spark, _index_path(table_path))
-    if index is None:
-        return None
-    rows = index.where(F.col("number") == index.agg(F.max("number")).first()[0]).collect()
-    # two compactions at once may share a number; either is complete
-    path = min(r["path"] for r in rows)
-    return Snapshot(rows[0]["number"], path, {r[STREAM_COLUMN]: r["upto"] for r in rows if r["path"] == path})
-
-
-def _tail(log: DataFrame, snapshot: Snapshot | None) -> DataFrame:
-    """The log batches that the snapshot does not cover."""
-    for stream, upto in (snapshot.covered if snapshot else {}).items():
-        log = log.where((F.col(STREAM_COLUMN) != stream) | (F.col(BATCH_COLUMN) > upto))
-    return log
-
-
-def _live_rows(snapshot: DataFrame | None, tail: DataFrame | None) -> DataFrame | None:
-    """The snapshot's rows plus the batches after it (None when both are absent)."""
-    tail = tail.drop(STREAM_COLUMN, BATCH_COLUMN) if tail is not None else None
-    if snapshot is None or tail is None:
-        return tail if snapshot is None else snapshot
-    return snapshot.unionByName(tail)
-
-
-def _parts(spark: SparkSession, table_path: str) -> tuple[Snapshot | None, DataFrame | None, DataFrame | None]:
-    snapshot = latest_snapshot(spark, table_path)
-    log = _read_or_none(spark, _log_path(table_path))
-    rows = spark.read.parquet(snapshot.path) if snapshot else None
-    return snapshot, rows, _tail(log, snapshot) if log is not None else None
-
-
 def read_current(
     spark: SparkSession, table_path: str, key: str, order: str, schema: T.StructType | None = None
 ) -> DataFrame:
@@ -131,39 +57,18 @@ def read_current(
 
     Before any batch has arrived the table is empty (``schema`` gives its columns).
     """
-    _, snapshot, tail = _parts(spark, table_path)
-    rows = _live_rows(snapshot, tail)
-    if rows is None:
-        if schema is None:
-            raise ValueError(f"no batches under {table_path} and no schema given")
+    try:
+        appended = spark.read.parquet(table_path)
+    except AnalysisException as error:
+        if schema is None or error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
-    return latest_versions(rows, key, order)
-
+    return latest_versions(appended.drop(STREAM_COLUMN, BATCH_COLUMN), key, order)
 
-def compact(spark: SparkSession, table_path: str, key: str, order: str, at_least: int = 1) -> DataFrame | None:
-    """Fold the newest snapshot and the finished batches after it into a new snapshot.
 
-    It may run beside the stream: each stream's newest batch stays in the log.
-    The snapshot is registered only after its write has finished.  Returns it,
-    or None when fewer than ``at_least`` batches are there to fold.
-    """
-    snapshot, rows, tail = _parts(spark, table_path)
-    if tail is None:
-        return None
-    batches = tail.groupBy(STREAM_COLUMN).agg(F.max(BATCH_COLUMN).alias("newest"), F.count_distinct(BATCH_COLUMN).alias("n"))
-    found = batches.collect()  # one row per checkpoint the table was ever fed from
-    if sum(r["n"] - 1 for r in found) < at_least:
-        return None
-    covered = (snapshot.covered if snapshot else {}) | {r[STREAM_COLUMN]: r["newest"] - 1 for r in found}
-    number = snapshot.number + 1 if snapshot else 0
-    path = f"{table_path}/snapshots/{uuid.uuid4().hex}"
-    newest = Snapshot(number, path, covered)
-    finished = tail.join(_tail(tail, newest).select(STREAM_COLUMN, BATCH_COLUMN).distinct(), [STREAM_COLUMN, BATCH_COLUMN], "left_anti")
-    latest_versions(_live_rows(rows, finished), key, order).write.parquet(path)
-    spark.createDataFrame(
-        [(number, path, stream, upto) for stream, upto in covered.items()], "number long, path string, stream string, upto long"
-    ).coalesce(1).write.mode("append").parquet(_index_path(table_path))
-    return spark.read.parquet(path)
+def rewrite_current(spark: SparkSession, table_path: str, out_path: str, key: str, order: str) -> DataFrame:
+    """Write the current table to the new folder ``out_path``, one row per key; it may run beside the stream."""
+    return write_current(spark.read.parquet(table_path).drop(STREAM_COLUMN, BATCH_COLUMN), out_path, key, order)
 
 
 def ingest_current(
@@ -176,7 +81,6 @@ def ingest_current(
     order: str,
     pattern: str | None = None,
     max_files_per_trigger: int | None = None,
-    compact_every: int | None = 50,
     every: str | None = None,
     wait: bool = True,
 ):
@@ -185,16 +89,13 @@ def ingest_current(
     By default it processes everything available now and stops; run it again
     with the same ``checkpoint_path`` to pick up new files.  With ``every``
     (such as ``"1 minute"``) it keeps running, one micro-batch per interval;
-    pass ``wait=False`` to get the running query back.  Once the stream has
-    stopped, the table is compacted if ``compact_every`` batches have gathered;
-    for one that keeps running, call :func:`compact` from another job.
+    pass ``wait=False`` to get the running query back.
     """
-    log_path = _log_path(table_path)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         stream = batch.sparkSession.read.json(f"{checkpoint_path}/metadata").first()["id"]
         latest_versions(batch, key, order).write.mode("append").parquet(
-            f"{log_path}/{STREAM_COLUMN}={stream}/{BATCH_COLUMN}={batch_id}"
+            f"{table_path}/{STREAM_COLUMN}={stream}/{BATCH_COLUMN}={batch_id}"
         )
 
     writer = (
@@ -206,6 +107,4 @@ def ingest_current(
     query = writer.start()
     if wait:
         query.awaitTermination()
-        if compact_every:
-            compact(spark, table_path, key, order, at_least=compact_every)
     return query

@@ -91,6 +91,51 @@ def test_number_files_set_odd_lines_aside_whole(spark, scratch):
     ]
 
 
+def test_a_data_line_equal_to_the_header_is_set_aside(spark, scratch):
+    from pyspark.sql import types as T
+
+    from tabula.sources import ingest_csv, ingest_numbers
+
+    for _ in range(2):  # every file has a header of its own
+        spark.createDataFrame([("a,b",), ("1,2",), ("a,b",)], "value string").coalesce(1).write.mode("append").text(f"{scratch}/in")
+    clean, rejected = ingest_numbers(spark, f"{scratch}/in", f"{scratch}/numbers")
+    assert [tuple(r) for r in clean.collect()] == [(1.0, 2.0)] * 2
+    assert [tuple(r) for r in rejected.collect()] == [("a,b", "number")] * 2
+    clean, rejected = ingest_csv(spark, f"{scratch}/in", T.StructType.fromDDL("a int, b double"), f"{scratch}/typed")
+    assert [tuple(r) for r in clean.collect()] == [(1, 2.0)] * 2
+    assert [tuple(r) for r in rejected.collect()] == [("a,b", "unparsable")] * 2
+
+
+def test_backtest_learns_from_earlier_years_only(spark, small):
+    rows = {(r.test_year, r.inputs): r for r in neo.neo_history_backtest(spark, small).collect()}
+    feed = neo.approaches(spark, small).toPandas()
+    firsts = feed.sort_values("ingested_at").drop_duplicates("approach_id")
+    years = firsts.dropna(subset=["label", *catalog.NEO_FEATURES])["ingested_at"].dt.year.value_counts().sort_index()
+    assert sorted(rows) == sorted((y, i) for y in years.index[1:] for i in ("measures", "measures_and_history"))
+    for (year, _), r in rows.items():
+        assert (r.n_train, r.n_test) == (years[years.index < year].sum(), years[year])
+        assert 0 <= r.weighted_f1 <= 1 and 0 <= r.accuracy <= 1
+
+
+def test_a_later_period_does_not_change_an_earlier_one(spark):
+    rows = spark.range(900).select(
+        (F.col("id") % 3).cast("int").alias("year"), F.rand(1).alias("a"), F.rand(2).alias("b"), (F.rand(1) > 0.6).alias("flag")
+    )
+    test = lambda df: workflows.forest_backtest(df, {"a": ["a"], "both": ["a", "b"]}, "flag", "year", num_trees=3).collect()
+    whole = test(rows)
+    assert [(r.year, r.inputs, r.n_train, r.n_test) for r in whole] == [
+        (1, "a", 300, 300), (1, "both", 300, 300), (2, "a", 600, 300), (2, "both", 600, 300)
+    ]
+    assert test(rows.where("year < 2")) == whole[:2]
+    assert test(rows.where("year = 0")) == []
+
+
+def test_fits_that_share_a_layout_grow_the_same_forest(spark, small):
+    alone = neo.neo_forest_holdout(spark, small).first()
+    shared = neo.neo_forest_feature_ablation(spark, small).where("feature_set = 'all_with_id'").first()
+    assert (alone.n_test, alone.weighted_f1, alone.accuracy) == (shared.n_test, shared.weighted_f1, shared.accuracy)
+
+
 def test_penalty_search_chooses_a_model_that_learned_something(spark, small):
     rows = wine.wine_penalty_search(spark, small).collect()
     chosen = [r for r in rows if r.chosen]

@@ -10,7 +10,7 @@ from pyspark.ml.classification import RandomForestClassificationModel
 from tabula import catalog
 from tabula.operators.versions import latest_versions
 from tabula.plans import neo
-from tabula.streaming import ingest_current, latest_snapshot, read_current, score_stream
+from tabula.streaming import ingest_current, read_current, rewrite_current, score_stream
 
 
 def _split_feed(spark, data_dir, target, pieces):
@@ -52,9 +52,7 @@ def test_ingest_with_restarts_equals_the_batch_result(spark, tiny, scratch):
         ingest_current(
             spark, source, catalog.NEO_APPROACHES, table, checkpoint,
             key="approach_id", order="ingested_at", pattern="feed-*.parquet", max_files_per_trigger=1,
-            compact_every=2,
         )
-    assert latest_snapshot(spark, table) is not None
     got = read_current(spark, table, "approach_id", "ingested_at")
     expected = latest_versions(feed, "approach_id", "ingested_at")
     assert got.count() == feed.select("approach_id").distinct().count()
@@ -62,22 +60,21 @@ def test_ingest_with_restarts_equals_the_batch_result(spark, tiny, scratch):
     # Replaying everything (a lost checkpoint) leaves the table unchanged.
     ingest_current(
         spark, source, catalog.NEO_APPROACHES, table, os.path.join(scratch, "ck2"),
-        key="approach_id", order="ingested_at", compact_every=None,
+        key="approach_id", order="ingested_at",
     )
     assert _rows(read_current(spark, table, "approach_id", "ingested_at")) == _rows(expected)
 
 
-def test_a_new_checkpoint_after_compaction_loses_nothing(spark, scratch):
+def test_a_new_checkpoint_loses_nothing(spark, scratch):
     source, table = os.path.join(scratch, "source"), os.path.join(scratch, "table")
     feed = lambda rows: spark.createDataFrame(rows, "k int, at int").coalesce(1).write.mode("append").parquet(source)
     schema = spark.createDataFrame([], "k int, at int").schema
     for k in range(4):
         feed([(k, k)])
     ingest = lambda checkpoint: ingest_current(
-        spark, source, schema, table, os.path.join(scratch, checkpoint), "k", "at", max_files_per_trigger=1, compact_every=2
+        spark, source, schema, table, os.path.join(scratch, checkpoint), "k", "at", max_files_per_trigger=1
     )
     ingest("first")
-    assert latest_snapshot(spark, table) is not None
     source = os.path.join(scratch, "later")
     feed([(9, 1), (0, 7)])
     ingest("second")
@@ -126,19 +123,17 @@ def test_stream_reads_a_table_stored_as_a_folder_of_files(spark, tiny, scratch):
     assert _rows(got) == _rows(latest_versions(feed, "approach_id", "ingested_at"))
 
 
-def test_compaction_on_request_keeps_the_table(spark, tiny, scratch):
-    from tabula.streaming import compact
-
+def test_a_rewritten_table_holds_one_row_per_key(spark, tiny, scratch):
     feed = catalog.load(spark, tiny, "neo_approaches")
     folder = os.path.join(scratch, "feed")
     feed.repartition(2).write.parquet(folder)
     table = os.path.join(scratch, "table")
     ingest_current(spark, folder, catalog.NEO_APPROACHES, table, os.path.join(scratch, "ck"),
-                   key="approach_id", order="ingested_at", max_files_per_trigger=1, compact_every=None)
-    before = _rows(read_current(spark, table, "approach_id", "ingested_at"))
-    compact(spark, table, "approach_id", "ingested_at")
-    assert latest_snapshot(spark, table).number == 0
-    assert _rows(read_current(spark, table, "approach_id", "ingested_at")) == before
+                   key="approach_id", order="ingested_at", max_files_per_trigger=1)
+    rewrite_current(spark, table, os.path.join(scratch, "anew"), "approach_id", "ingested_at")
+    stored = spark.read.parquet(os.path.join(scratch, "anew"))
+    assert stored.columns == feed.columns
+    assert _rows(stored) == _rows(latest_versions(feed, "approach_id", "ingested_at"))
 
 
 def test_continuous_ingest_picks_up_new_files(spark, tiny, scratch):
