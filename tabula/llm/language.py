@@ -13,13 +13,14 @@ outside the vocabulary cost a fixed small probability in every language.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tabula.llm.holdout import held_out
 from tabula.llm.textbytes import MULTIPLIER, KeyIndex, char_values, sums, text_slices, word_keys, words_of
@@ -173,6 +174,35 @@ def learn_languages(docs: DataFrame, model_path: str | None = None) -> dict[str,
     return languages
 
 
+def _predictor(languages: dict[str, np.ndarray], model_path: str | None) -> Callable[[pa.Array, np.ndarray], list[pa.Array]]:
+    """A function from texts, and whether each has a letter, to the predicted languages and their scores."""
+    vocabulary = load_vocabulary(model_path)
+    index, _ = piece_index(vocabulary.pieces, vocabulary.ordinary)
+    names = np.array([*languages, UNDETERMINED])
+    weights = np.stack(list(languages.values()), axis=1) if languages else np.zeros((len(index.keys), 0))
+
+    def predict(texts: pa.Array, lettered: np.ndarray) -> list[pa.Array]:
+        best = np.full(len(texts), len(names) - 1)
+        score = np.zeros(len(texts))
+        for part in text_slices(texts) if languages else ():
+            words, code, lattice = _distinct(part, index)
+            ends = np.log(lattice.at_end(lattice.forward(weights)))
+            of_word = np.stack([np.bincount(lattice.word, e, lattice.n_words) for e in ends.T], axis=1)
+            total = sums(of_word[code], words.first)
+            share = np.exp(total - total.max(axis=1, keepdims=True))
+            best[part.start : part.stop] = total.argmax(axis=1)
+            score[part.start : part.stop] = 1 / share.sum(axis=1)
+        best[~lettered] = len(names) - 1
+        score[~lettered] = 0.0
+        return [pa.array(names[best], pa.string()), pa.array(score)]
+
+    return predict
+
+
+def _lettered() -> Column:
+    return F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("lettered")
+
+
 def identify_language(docs: DataFrame, languages: dict[str, np.ndarray], model_path: str | None = None) -> DataFrame:
     """Predict the language of every row of ``docs(doc_id, text)``; other columns are ignored.
 
@@ -180,36 +210,35 @@ def identify_language(docs: DataFrame, languages: dict[str, np.ndarray], model_p
     share of the probability.  A text that is NULL or has no letter, and any
     text if no language was learned, gets ``und`` with score 0.
     """
-    vocabulary = load_vocabulary(model_path)
-    index, _ = piece_index(vocabulary.pieces, vocabulary.ordinary)
-    names = np.array([*languages, UNDETERMINED])
-    weights = np.stack(list(languages.values()), axis=1) if languages else np.zeros((len(index.keys), 0))
+    predict = _predictor(languages, model_path)
 
-    def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            best = np.full(batch.num_rows, len(names) - 1)
-            score = np.zeros(batch.num_rows)
             lettered = batch.column("lettered").to_numpy(zero_copy_only=False).astype(bool)
-            for part in text_slices(batch.column("text")) if languages else ():
-                words, code, lattice = _distinct(part, index)
-                ends = np.log(lattice.at_end(lattice.forward(weights)))
-                of_word = np.stack([np.bincount(lattice.word, e, lattice.n_words) for e in ends.T], axis=1)
-                total = sums(of_word[code], words.first)
-                share = np.exp(total - total.max(axis=1, keepdims=True))
-                best[part.start : part.stop] = total.argmax(axis=1)
-                score[part.start : part.stop] = 1 / share.sum(axis=1)
-            best[~lettered] = len(names) - 1
-            score[~lettered] = 0.0
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(names[best], pa.string()), pa.array(score)],
-                names=["doc_id", "lang_pred", "score"],
-            )
+            found = predict(batch.column("text"), lettered)
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *found], names=["doc_id", "lang_pred", "score"])
 
-    lettered = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text", lettered.alias("lettered")).mapInArrow(
-        predict, f"doc_id {kind}, lang_pred string, score double"
-    )
+    return docs.select("doc_id", "text", _lettered()).mapInArrow(identify, f"doc_id {kind}, lang_pred string, score double")
+
+
+def rows_with_language(docs: DataFrame, languages: dict[str, np.ndarray], model_path: str | None = None) -> DataFrame:
+    """What :func:`identify_language` predicts, beside the whole rows and without a join.
+
+    Returns ``row`` (a struct of all columns of ``docs``, whatever their names),
+    ``lang_pred`` and ``score``.  No id is needed.
+    """
+    predict = _predictor(languages, model_path)
+
+    def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lettered = batch.column("lettered").to_numpy(zero_copy_only=False).astype(bool)
+            row = batch.column("row")
+            yield pa.RecordBatch.from_arrays([row, *predict(row.field("text"), lettered)], names=["row", "lang_pred", "score"])
+
+    packed = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"), _lettered())
+    schema = T.StructType([packed.schema["row"], T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())])
+    return packed.mapInArrow(identify, schema)
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

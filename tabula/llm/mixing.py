@@ -185,14 +185,14 @@ def mixed_texts(docs: DataFrame, mix: DataFrame) -> DataFrame:
     repeat a ``doc_id`` count as one document, and a row without one is not in
     the mix.  A part keeps the white space after each of its words; where it goes round, a new line begins.
     """
-    kept = docs.dropDuplicates(["doc_id"])
+    kept = docs.dropDuplicates(["doc_id"]).select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"))
     plan = (
         mix.groupBy(F.col("doc_id").alias("of_doc"))
         .agg(F.max(F.struct("taken", "size", "copies", "part_from", "part_words")).alias("m"))
         .filter("m.taken > 0")
     )
     m = F.col("m")
-    words = F.split(F.regexp_replace("text", r"^[\x20\x09-\x0D]+", ""), r"(?<=[\x20\x09-\x0D])(?=[^\x20\x09-\x0D])")
+    words = F.split(F.regexp_replace("row.text", r"^[\x20\x09-\x0D]+", ""), r"(?<=[\x20\x09-\x0D])(?=[^\x20\x09-\x0D])")
     ahead = F.least(m.part_words, m["size"] - m.part_from).cast("int")
     part = F.array_join(
         F.concat(
@@ -207,10 +207,10 @@ def mixed_texts(docs: DataFrame, mix: DataFrame) -> DataFrame:
         F.when(m.part_words > 0, F.array(F.lit(False))).otherwise(F.array().cast("array<boolean>")),
     )
     return (
-        kept.join(plan, F.col("doc_id") == F.col("of_doc"))
-        .withColumn("_whole", F.explode(pieces))
-        .withColumn("text", F.when(F.col("_whole"), F.col("text")).otherwise(part))
-        .select(*docs.columns)
+        kept.join(plan, F.col("row.doc_id") == F.col("of_doc"))
+        .withColumn("whole", F.explode(pieces))
+        .withColumn("text", F.when(F.col("whole"), F.col("row.text")).otherwise(part))
+        .select(*(F.col("text") if c == "text" else F.col("row").getField(c).alias(c) for c in docs.columns))
     )
 
 

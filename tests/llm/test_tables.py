@@ -104,6 +104,41 @@ def test_stages_keep_clean_texts_without_an_id_of_their_own(spark, docs):
     assert {r.doc_id for r in corpus_pipeline.mix_to_weights(spark, kept, "").collect()} == set(ids)
 
 
+def test_documents_go_by_the_language_of_their_text(spark, docs):
+    """Made-up texts of two languages; one label is wrong and one is missing."""
+    draw = random.Random(3)
+    words = {"en": "the house and a river with many green trees".split(), "de": "das Haus und ein Fluss mit vielen Bäumen".split()}
+    langs = ["en", "de"] * 15
+    texts = [" ".join(draw.choices(words[lang], k=30)) for lang in langs]
+    labels = ["de", None, *langs[2:]]
+    rows = [(i, t, label, "s", "a", 1, 2, "b") for i, (t, label) in enumerate(zip(texts, labels, strict=True))]
+    table = spark.createDataFrame([*rows, (99, "12 34", "en", "s", "a", 1, 2, "b")], docs.schema)
+    every = corpus_pipeline.keep_known_languages(spark, table, "")
+    assert sorted((r.doc_id, r.text, r.lang) for r in every.collect()) == list(zip(range(30), texts, langs))
+    german = corpus_pipeline.keep_known_languages(spark, table, "", wanted=["de"])
+    assert sorted(r.doc_id for r in german.collect()) == list(range(1, 30, 2))
+
+
+def test_a_cut_keeps_replacement_characters_that_the_text_holds(spark, docs):
+    """Made-up texts; the second shares a passage that begins and ends within a character, and holds odd characters."""
+    shared = "0123456789 abcdefghij klmnopqrst uvwxyz ABCDEFGHIJ KLMNOP"
+    rows = [(1, f"one \u00e9{shared}\u00e9 end", "xx", "s", "a", 1, 2, "b"), (2, f"\ufffd two \ufdd0r \u00e8{shared}\u00ea \ufdd0 \ufffdn", "xx", "s", "a", 1, 2, "b")]
+    found = corpus_pipeline.cut_repeated_passages(spark, spark.createDataFrame(rows, docs.schema), "").collect()
+    # what is left of both letters is one whole one only by chance; here the second's first byte stays alone
+    assert {r.doc_id: r.text for r in found}[1] == rows[0][1]
+    cut = {r.doc_id: r.text for r in found}[2]
+    assert cut.startswith("\ufffd two \ufdd0r ") and cut.endswith(" \ufdd0 \ufffdn") and shared not in cut
+
+
+def test_the_mix_takes_any_column_names(spark):
+    """Made-up rows with columns named like the mix's own."""
+    names = ["doc_id", "text", "source", "m", "of_doc", "whole", "row", "taken", "part_from"]
+    table = spark.createDataFrame([(i, f"w{i} " * 40, "s", 1, i, 3, 4, 5, 6) for i in range(6)], names)
+    mixed = corpus_pipeline.mix_to_weights(spark, table, "")
+    assert mixed.columns == names
+    assert {(r.doc_id, r.of_doc, r.m, r.whole) for r in mixed.collect()} == {(i, i, 1, 3) for i in range(6)}
+
+
 def test_every_operator_takes_an_empty_table(spark, nothing):
     counts = perplexity.count_words(nothing)
     lexicon = perplexity.read_lexicon(counts)
