@@ -9,13 +9,13 @@ and keeps the ``doc_id`` it came with.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from functools import wraps
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabula.llm.language import UNDETERMINED, identify_language, learn_languages
+from tabula.llm.language import learn_languages, rows_with_language
 from tabula.llm.mixing import mix_sources, mixed_texts
 from tabula.llm.pieces import encode_texts
 from tabula.llm.repeats import remove_repeats
@@ -65,17 +65,21 @@ def _measured(docs: DataFrame) -> DataFrame:
     return docs.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
-@by_row
-def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop the documents whose text is in no language: NULL, or without a letter.
+def keep_known_languages(
+    spark: SparkSession, docs: DataFrame, data_dir: str, wanted: Collection[str] | None = None
+) -> DataFrame:
+    """Keep the documents in the ``wanted`` languages (any known one by default) and name each one's language.
 
-    The languages are learned from the documents' own labels.  If there are
-    none, no language is known and every document stays.
+    What counts is the language predicted from the text, which replaces ``lang``.
+    A text that is NULL or without a letter is in no language.  The languages are
+    learned from the documents' own labels.  If there are none, no language is
+    known and every document stays as it is.
     """
     languages = learn_languages(docs)
     if not languages:
         return docs
-    return _without(docs, identify_language(docs, languages).filter(F.col("lang_pred") == UNDETERMINED))
+    known = rows_with_language(docs, languages).filter(F.col("lang_pred").isin(*(languages if wanted is None else wanted)))
+    return known.select(*((F.col("lang_pred") if c == "lang" else F.col("row").getField(c)).alias(c) for c in docs.columns))
 
 
 @by_row
@@ -85,6 +89,20 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir:
     return _without(docs, groups.filter("doc_id <> component_id"))
 
 
+def _whole_characters(text: Column) -> Column:
+    """A text without its incomplete characters.
+
+    Spark turns those into U+FFFD, so the text's own U+FFFD are written as
+    U+FDD0 and ``r`` meanwhile, and its own U+FDD0 as U+FDD0 and ``n``.
+    """
+    for own, code in (("\ufdd0", "\ufdd0n"), ("\ufffd", "\ufdd0r")):
+        text = F.replace(text, F.lit(own), F.lit(code))
+    text = F.replace(F.make_valid_utf8(text), F.lit("\ufffd"), F.lit(""))
+    for own, code in (("\ufffd", "\ufdd0r"), ("\ufdd0", "\ufdd0n")):
+        text = F.replace(text, F.lit(code), F.lit(own))
+    return text
+
+
 @by_row
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut passages that an earlier document holds; a document goes only if nothing of it is left.
@@ -92,9 +110,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -
     Characters that a cut would leave incomplete go with the passage.
     """
     cut = remove_repeats(docs).filter((F.col("n_removed") == 0) | (F.col("n_removed") < F.col("n_bytes")))
-    text = F.when(
-        F.col("n_removed") > 0, F.translate(F.make_valid_utf8(F.col("kept").cast("string")), "�", "")
-    ).otherwise(F.col("kept").cast("string"))
+    kept = F.col("kept").cast("string")
+    text = F.when(F.col("n_removed") > 0, _whole_characters(kept)).otherwise(kept)
     columns = [text.alias(c) if c == "text" else F.col("row").getField(c).alias(c) for c in docs.columns]
     return _measured(cut.select(*columns))
 
