@@ -7,9 +7,10 @@ and the hash leads to the earlier messages that wrote it themselves.  The
 message then answers the one that most of a level's passages come from.
 
 Everything is DataFrame expressions.  The latest writer of each quoted line is
-counted first; the others of a line only if one of them could still win, which
-spares most pairs of messages that share a greeting.  A conversation is never
-gathered in one row: messages carry the keys that order them.
+counted first; the others of a line only if one of them could still win.
+Messages that wrote the same quoted lines count as one writer, so that a shared
+greeting doesn't pair all of them.  A conversation is never gathered in one row:
+messages carry the keys that order them.
 """
 
 from __future__ import annotations
@@ -60,14 +61,16 @@ def most_quoted(lines: DataFrame) -> DataFrame:
     spark = lines.sparkSession
     quoted = lines.filter("level > 0").groupBy(*QUOTATION, "hash").agg(F.count(F.lit(1)).alias("n"))
     written = lines.filter("level = 0").select("conv_id", "turn", "hash").distinct()
-    written = write_and_reload(
-        written.join(quoted.select("conv_id", "hash").distinct(), ["conv_id", "hash"], "left_semi"), fresh_dir(spark, "quotes")
-    )
+    written = written.join(quoted.select("conv_id", "hash").distinct(), ["conv_id", "hash"], "left_semi")
+    # turns that wrote the same of these lines are one writer, however many they are
+    turn = Window.partitionBy("conv_id", "turn")
+    writer = F.xxhash64(F.bit_xor("hash").over(turn), F.bit_xor(F.xxhash64("hash")).over(turn), F.count("hash").over(turn))
+    written = write_and_reload(written.withColumn("writer", writer), fresh_dir(spark, "quotes"))
     # a turn's own lines come after its quotations, so these see earlier turns only
     earlier = Window.partitionBy("conv_id", "hash").orderBy("turn", "own").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     # the lines of a quotation from the rarest on
     onward = Window.partitionBy(*QUOTATION).orderBy("writers", "hash").rowsBetween(Window.currentRow, Window.unboundedFollowing)
-    own_turn = F.when(F.col("own"), F.col("turn"))
+    own_turn = F.when(F.col("own"), F.struct("turn", "writer"))
     known = (
         quoted.withColumn("own", F.lit(False))
         .unionByName(written.withColumn("own", F.lit(True)), allowMissingColumns=True)
@@ -76,24 +79,35 @@ def most_quoted(lines: DataFrame) -> DataFrame:
         .select(*QUOTATION, "hash", "n", "latest", F.sum("n").over(onward).alias("most"))
     )
     known = write_and_reload(known, fresh_dir(spark, "quotes"))
-    sources = written.withColumnRenamed("turn", "source")
+    wrote = written.select("conv_id", "writer", "hash").distinct()
 
     def best(candidates: DataFrame) -> DataFrame:
         return (
             candidates.distinct()
-            .join(sources, ["conv_id", "source"])
+            .join(wrote, ["conv_id", "writer"])
             .join(known.select(*QUOTATION, "hash", "n"), [*QUOTATION, "hash"])
-            .groupBy(*QUOTATION, "source")
+            .groupBy(*QUOTATION, "writer", "source")
             .agg(F.sum("n").alias("n"))
             .groupBy(*QUOTATION)
             .agg(F.max(F.struct("n", "source")).alias("best"))
         )
 
-    first = write_and_reload(best(known.select(*QUOTATION, F.col("latest").alias("source"))), fresh_dir(spark, "quotes"))
+    latest = known.select(*QUOTATION, "latest.writer", F.col("latest.turn").alias("source"))
+    first = write_and_reload(best(latest), fresh_dir(spark, "quotes"))
     # a turn whose rarest quoted line is this one wrote no more than the lines from here on, and is no later than its latest writer
-    bound = F.struct(F.col("most").alias("n"), F.col("latest").alias("source"))
-    others = known.join(first, QUOTATION).filter(bound > F.col("best")).join(sources, ["conv_id", "hash"]).filter("source < latest")
-    found = first.unionByName(best(others.select(*QUOTATION, "source")))
+    bound = F.struct(F.col("most").alias("n"), F.col("latest.turn").alias("source"))
+    others = known.join(first, QUOTATION).filter(bound > F.col("best")).join(wrote, ["conv_id", "hash"]).filter("writer <> latest.writer")
+    # of each writer, the latest turn before the quotation
+    before = Window.partitionBy("conv_id", "writer").orderBy("turn", F.col("own").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    turns = written.select("conv_id", "writer", "turn", F.col("turn").alias("own")).distinct()
+    placed = (
+        others.select(*QUOTATION, "writer")
+        .distinct()
+        .unionByName(turns, allowMissingColumns=True)
+        .withColumn("source", F.last("own", True).over(before))
+        .filter("own IS NULL AND source IS NOT NULL")
+    )
+    found = first.unionByName(best(placed.select(*QUOTATION, "writer", "source")))
     return found.groupBy(*QUOTATION).agg(F.max("best")["source"].alias("source"))
 
 

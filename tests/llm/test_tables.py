@@ -167,3 +167,11 @@ def test_a_very_long_run_of_quote_marks_is_read(spark):
     rows = [(1, 0, "a", "one"), (1, 1, "b", ">" * 200_000 + "\ntwo"), (1, 2, "a", "> " * 100_000 + "one\nthree")]
     found = quotes.link_replies(spark.createDataFrame(rows, "conv_id bigint, turn bigint, role string, text string")).collect()
     assert sorted((r.turn, r.reply_to, r.text) for r in found) == [(0, None, "one"), (1, None, "two"), (2, 0, "three")]
+
+
+def test_a_long_conversation_of_two_greetings_is_linked(spark):
+    """Made-up messages: 20,000 turns that write one greeting or the other and quote both."""
+    rows = [(1, t, "a", f"> hello\n> good day\n{'hello' if t % 3 else 'good day'}") for t in range(20_000)]
+    table = spark.createDataFrame(rows, "conv_id bigint, turn bigint, role string, text string").repartition(4)
+    found = quotes.link_replies(table).collect()
+    assert len(found) == len(rows) and all(r.reply_to == (r.turn - 1 if r.turn else None) and r.depth == r.turn for r in found)
