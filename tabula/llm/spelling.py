@@ -9,6 +9,9 @@ others: two sets that differ in two members agree in at least one signature.
 One edit also leaves the first or the last half of the shorter word as it is, so
 a signature holds either half too, which tells words of the same letters apart.
 Words are joined on equal signatures only, and every pair found is verified.
+
+All joins sort and merge.  A file of words is small next to the signatures made
+from it, so Spark would take them for small enough to collect and broadcast.
 """
 
 from __future__ import annotations
@@ -85,7 +88,7 @@ def near_words(words: DataFrame) -> DataFrame:
     signed = words.select("word", "n").mapInArrow(_signatures, "signature bigint, side tinyint, half string, word string, n bigint")
     signed = signed.select(F.xxhash64("signature", "side", "half").alias("signature"), "word", "n")
     other = signed.select("signature", F.col("word").alias("near"), F.col("n").alias("near_n"))
-    pairs = signed.join(other, "signature").where("word < near AND levenshtein(word, near, 1) = 1")
+    pairs = signed.join(other.hint("merge"), "signature").where("word < near AND levenshtein(word, near, 1) = 1")
     pairs = pairs.select("word", "n", "near", "near_n").distinct()
     return pairs.select(F.explode(F.array(
         F.struct("word", "n", "near", "near_n"),
@@ -102,7 +105,7 @@ def _follow(forms: DataFrame) -> DataFrame:
     roots = write_and_reload(forms.select("word", F.col("form").alias("root")), fresh_dir(forms.sparkSession, "spelling"))
     while True:
         ahead = roots.select(F.col("word").alias("root"), F.col("root").alias("next"))
-        further = roots.join(ahead, "root", "left")
+        further = roots.join(ahead.hint("merge"), "root", "left")
         if further.where("next IS NOT NULL").isEmpty():
             return roots
         roots = write_and_reload(
@@ -125,12 +128,12 @@ def variant_forms(words: DataFrame, times: int = TIMES) -> DataFrame:
     )
     best = write_and_reload(best.select("word", "n_near", "best.near", (-F.col("best.rank")).alias("near_n")), fresh_dir(spark, "spelling"))
     usual = F.col("near_n") >= times * F.col("n")
-    known = words.join(best, "word", "left").select(
+    known = words.join(best.hint("merge"), "word", "left").select(
         "word", "n", F.coalesce("n_near", F.lit(0).cast("long")).alias("n_near"),
         F.when(usual, F.col("near")).alias("form"), F.when(usual, F.col("near_n")).alias("form_n"),
     )
     roots = _follow(known.where("form IS NOT NULL"))
-    return known.join(roots, "word", "left").select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")
+    return known.join(roots.hint("merge"), "word", "left").select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")
 
 
 def document_spellings(spark: SparkSession, data_dir: str) -> DataFrame:

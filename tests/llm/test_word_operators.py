@@ -82,6 +82,14 @@ def test_spellings_match_comparing_all_words(spark):
     assert deepest >= 2
 
 
+def test_no_words_or_signatures_are_broadcast(spark, capsys):
+    words = spark.createDataFrame([("lettering", 100), ("letering", 1)], "word string, n bigint")
+    for table in (spelling.near_words(words), spelling.variant_forms(words)):
+        table.explain()
+        plan = capsys.readouterr().out
+        assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def _overlaps(aligner, text):
     """Links and groups of one text from its whole tokenizations."""
     a = aligner.first.encode(" " + text, add_special_tokens=False).ids
