@@ -14,7 +14,10 @@ do too.  The work goes in three steps, each spread by hash:
    reach the length hold the same passage, and all but the earliest document's
    go.
 
-Texts are grouped in buckets of bounded size and NumPy works on whole buckets.
+Texts are grouped in buckets of bounded size and NumPy works on whole buckets.  There
+are more buckets and shards the more text there is, and a shard sorts a bounded
+number of bytes at a time: whole keys together, and the stretches of a key too
+frequent for that by keys of longer runs.
 """
 
 from __future__ import annotations
@@ -29,22 +32,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabula.llm.suffixes import permuted_common_prefixes, suffix_array
-from tabula.llm.textbytes import BYTE_VALUES, MULTIPLIER, TextSlice, powers, ragged, scramble, text_slices
+from tabula.llm.textbytes import BYTE_VALUES, INVERSE, MULTIPLIER, TextSlice, powers, ragged, scramble, text_slices
 
 LENGTH = 50
 #: Bytes hashed together; a window's key is the least hash of all such runs in it.
 GRAM = 24
 #: A key in more than this share of the documents is sent to all tasks.
 COMMON_SHARE = 1 / 200
+#: Bytes of text that a bucket, and a shard, is made for.
+BUCKET_BYTES = 1 << 23
+#: Bytes of stretches whose suffixes are sorted together.
+SORTED_BYTES = 1 << 21
 LAST_ID = np.iinfo(np.int64).max
 
 
-def _runs(part: TextSlice, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _runs(part: TextSlice, length: int, gram: int = GRAM) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Runs of neighbouring windows with one key: first byte, number of windows, key (48 bits)."""
     data = part.data
     if len(data) < length:
         return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64)
-    gram = min(GRAM, length)
+    gram = min(gram, length)
     hashed, size, factor = BYTE_VALUES[data], 1, int(MULTIPLIER)
     while size < gram:  # double the run, or overlap two to reach the size
         step = min(size, gram - size)
@@ -84,8 +91,8 @@ def _keys_of_texts(part: TextSlice, length: int) -> tuple[np.ndarray, np.ndarray
     return key[fresh], text[fresh]
 
 
-def _common_keys(docs: DataFrame, length: int) -> np.ndarray:
-    """Keys in more than ``COMMON_SHARE`` of the documents, sorted."""
+def _common_keys(docs: DataFrame, length: int, total: int) -> np.ndarray:
+    """Keys in more than ``COMMON_SHARE`` of all ``total`` documents, sorted."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -99,7 +106,6 @@ def _common_keys(docs: DataFrame, length: int) -> np.ndarray:
 
     found = docs.select("text").mapInArrow(count, "key bigint, times bigint, texts bigint")
     summed = found.groupBy("key").agg(F.sum("times").alias("times"), F.sum("texts").alias("texts"))
-    total = docs.count()
     common = summed.filter((F.col("key") >= 0) & (F.col("times") > max(2, total * COMMON_SHARE))).select("key").toArrow()
     return np.sort(common.column(0).to_numpy())
 
@@ -200,12 +206,15 @@ def _varied(key: np.ndarray, content: np.ndarray) -> np.ndarray:
 
 def _contents(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """A key for each stretch of bytes."""
-    if not len(starts):
-        return np.zeros(0, np.uint64)
-    ends = np.cumsum(sizes)
-    place = np.arange(int(ends[-1])) - np.repeat(ends - sizes, sizes)
-    values = BYTE_VALUES[data[np.repeat(starts, sizes) + place]] * powers(int(sizes.max()))[place]
-    return scramble(np.add.reduceat(values, ends - sizes)) + sizes.astype(np.uint64)
+    total = np.append(np.uint64(0), np.cumsum(BYTE_VALUES[data] * powers(len(data))[: len(data)]))
+    return scramble((total[starts + sizes] - total[starts]) * powers(len(data) + 1, INVERSE)[starts]) + sizes.astype(np.uint64)
+
+
+def _slices(sizes: np.ndarray, most: int) -> list[tuple[int, int]]:
+    """Cut a row of items into runs of about ``most`` bytes: first item and stop."""
+    begins = np.cumsum(sizes) - sizes
+    edges = np.flatnonzero(np.diff(begins // most, prepend=-1)).tolist()
+    return list(zip(edges, [*edges[1:], len(sizes)], strict=False))
 
 
 def _covered(data: np.ndarray, sizes: np.ndarray, docs: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -226,9 +235,51 @@ def _covered(data: np.ndarray, sizes: np.ndarray, docs: np.ndarray, length: int)
     return stretch[found], found - (ends - sizes - 1)[stretch[found]]
 
 
-def repeated_passages(docs: DataFrame, length: int, parts: int) -> DataFrame:
-    """Runs of windows to remove, by bucket and row key, from ``docs(bucket, doc_id, text)``."""
-    common = _common_keys(docs, length)
+def _repeated(
+    data: np.ndarray, starts: np.ndarray, sizes: np.ndarray, docs: np.ndarray, keys: np.ndarray, length: int, gram: int = GRAM
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Windows of stretches of ``data`` that also begin in a smaller document: stretch, place, number of windows.
+
+    ``keys`` are those of runs of ``gram`` bytes; equal windows have the same one.
+    """
+    none = np.zeros(0, np.int64)
+    content = np.concatenate(
+        [none.view(np.uint64)]
+        + [_contents(data[starts[a] : starts[b - 1] + sizes[b - 1]], starts[a:b] - starts[a], sizes[a:b]) for a, b in _slices(sizes, SORTED_BYTES)]
+    )
+    later = _later(content, docs)
+    found = [(np.flatnonzero(later), np.zeros(int(later.sum()), np.int64), (sizes - length + 1)[later])]
+    left = np.flatnonzero(~later & _varied(keys, content))
+    left = left[np.argsort(keys[left], kind="stable")]
+    first = np.flatnonzero(np.diff(keys[left], prepend=-1))
+    room = np.add.reduceat(sizes[left], first) if len(left) else none
+    crowded = (room > SORTED_BYTES) & (gram < length)
+    few = ~np.repeat(crowded, np.diff(first, append=len(left)))
+    together, begins = left[few], np.append(0, np.cumsum(np.diff(first, append=len(left))[~crowded]))
+    for a, b in _slices(room[~crowded], SORTED_BYTES):
+        r = together[begins[a] : begins[b]]
+        stretch, place = _covered(data[ragged(starts[r], sizes[r])], sizes[r], docs[r], length)
+        found.append((r[stretch], place, np.ones(len(place), np.int64)))
+    finer = (gram + length + 1) // 2
+    for r in np.split(left, first[1:]) if crowded.any() else ():
+        if sizes[r].sum() <= SORTED_BYTES:
+            continue
+        raw, cut = data[ragged(starts[r], sizes[r])], []
+        offsets = np.append(0, np.cumsum(sizes[r]))
+        for a, b in _slices(sizes[r], SORTED_BYTES):
+            part = TextSlice(a, b, raw[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a])
+            begin, count, key = _runs(part, length, finer)
+            cut.append((begin + offsets[a], count, key))
+        begin, count, key = map(np.concatenate, zip(*cut, strict=True))
+        owner = np.searchsorted(offsets, begin, side="right") - 1
+        stretch, place, windows = _repeated(raw, begin, count + length - 1, docs[r][owner], key, length, finer)
+        found.append((r[owner[stretch]], (begin - offsets[owner])[stretch] + place, windows))
+    return tuple(map(np.concatenate, zip(*found, strict=True)))
+
+
+def repeated_passages(docs: DataFrame, length: int, parts: int, total: int) -> DataFrame:
+    """Runs of windows to remove, by bucket and row key, from all ``total`` rows of ``docs(bucket, doc_id, text)``."""
+    common = _common_keys(docs, length, total)
     shared = _shared_keys(docs, common, length, parts)
 
     def cut(keys: pa.Table, texts: pa.Table) -> pa.Table:
@@ -270,16 +321,9 @@ def repeated_passages(docs: DataFrame, length: int, parts: int) -> DataFrame:
             rows = _arrays(table.column("rows"), np.uint64)
             row, homes = np.concatenate(rows), np.repeat(table.column("home").to_numpy(), [len(r) for r in rows])
             sizes = counts + length - 1
-            starts = np.cumsum(sizes) - sizes
-            content = _contents(data, starts, sizes)
-            later = _later(content, docs_)
-            first = np.flatnonzero(~later & _varied(_joined(table.column("keys"), np.int64), content))
-            stretch, place = np.zeros(0, np.int64), np.zeros(0, np.int64)
-            if len(first):
-                stretch, place = _covered(data[ragged(starts[first], sizes[first])], sizes[first], docs_[first], length)
-            at = np.concatenate([np.flatnonzero(later), first[stretch]])
-            begins = np.concatenate([begin[later], begin[first[stretch]] + place])
-            windows = np.concatenate([counts[later], np.ones(len(place), np.int64)])
+            keys = _joined(table.column("keys"), np.int64)
+            at, place, windows = _repeated(data, np.cumsum(sizes) - sizes, sizes, docs_, keys, length)
+            begins = begin[at] + place
             order = np.argsort(homes[at], kind="stable")
             buckets, edges = np.unique(homes[at][order], return_index=True)
             for bucket, r in zip(buckets.tolist(), np.split(order, edges[1:]), strict=False):
@@ -302,8 +346,9 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     each other; a NULL id counts as the largest.  All columns of the row follow
     as the struct ``row``, but for ``text``.
     """
-    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    buckets = 4 * parts
+    total, size = docs.agg(F.count(F.lit(1)), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
+    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts, buckets = (max(n, -(-size // BUCKET_BYTES)) for n in (partitions, 4 * partitions))
     docs = docs.select(
         F.pmod(F.xxhash64("doc_id"), F.lit(buckets)).cast("int").alias("bucket"), F.col("doc_id").cast("long"), "text", F.struct(*(F.col(f"`{c}`") for c in docs.columns if c != "text")).alias("row")
     )
@@ -336,7 +381,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         )
 
     # the texts as they are here, so that both steps read them from one shuffle
-    spans = repeated_passages(docs, length, parts)
+    spans = repeated_passages(docs, length, parts, total)
     return (
         spans.groupBy("bucket")
         .cogroup(docs.groupBy("bucket"))

@@ -90,11 +90,13 @@ def scramble(x: np.ndarray) -> np.ndarray:
 #: and two different ones meet with a chance of about 2**-64.
 BYTE_VALUES = scramble(np.arange(1, 257, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)) | np.uint64(1)
 MULTIPLIER = np.uint64(0xD6E8FEB86659FD93)
+#: Times the multiplier it is 1 modulo 2**64.
+INVERSE = np.uint64(pow(int(MULTIPLIER), -1, 1 << 64))
 
 
-def powers(n: int) -> np.ndarray:
-    """The first ``n`` powers of the multiplier modulo 2**64."""
-    out = np.full(max(n, 1), MULTIPLIER, dtype=np.uint64)
+def powers(n: int, base: np.uint64 = MULTIPLIER) -> np.ndarray:
+    """The first ``n`` powers of the multiplier, or another base, modulo 2**64."""
+    out = np.full(max(n, 1), base, dtype=np.uint64)
     out[0] = 1
     return np.multiply.accumulate(out)
 

@@ -278,3 +278,27 @@ def test_window_entropy_is_shannons():
     for i in range(len(found)):
         share = np.unique(text[i : i + digest.WINDOW], return_counts=True)[1] / digest.WINDOW
         assert found[i] == pytest.approx(-(share * np.log2(share)).sum() / np.log2(digest.WINDOW) * digest.STEPS, abs=1.01)
+
+
+def test_a_shard_sorts_a_bounded_number_of_bytes_whatever_its_keys(monkeypatch):
+    # made-up texts: one line stands in all of them, each time between other letters
+    draw = np.random.default_rng(3)
+    letters = lambda n: bytes(draw.integers(97, 123, n, dtype=np.uint8))
+    line, length = letters(70), 50
+    texts = [letters(40) + line + letters(40) for _ in range(300)] + [letters(60) * 2 for _ in range(5)] * 2
+    data = np.frombuffer(b"".join(texts), np.uint8)
+    offsets = np.cumsum([0, *map(len, texts)])
+    begin, count, key = repeats._runs(textbytes.TextSlice(0, len(texts), data, offsets), length)
+    doc = np.searchsorted(offsets, begin, side="right") - 1
+    sorted_, covered = [], repeats._covered
+    monkeypatch.setattr(repeats, "SORTED_BYTES", 4000)
+    monkeypatch.setattr(repeats, "_covered", lambda data, *rest: sorted_.append(len(data)) or covered(data, *rest))
+    stretch, place, windows = repeats._repeated(data, begin, count + length - 1, doc, key, length)
+    found = {int(begin[s] + p + i) for s, p, n in zip(stretch, place, windows, strict=True) for i in range(n)}
+    seen, expected = {}, set()
+    for d, text in enumerate(texts):
+        for i in range(len(text) - length + 1):
+            if seen.setdefault(text[i : i + length], d) < d:
+                expected.add(int(offsets[d]) + i)
+    assert found == expected and len(expected) > 299 * 21
+    assert max(sorted_, default=0) <= 2 * 4000
