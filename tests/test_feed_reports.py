@@ -7,11 +7,14 @@ import os
 import random
 from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from sqlcheck import assert_matches_sql
 
 from tabula import catalog
+from tabula.operators import nearby
 from tabula.operators.changes import apply_changes, table_changes
 from tabula.operators.nearby import pairs_within
 from tabula.operators.sessions import sessions
@@ -177,3 +180,25 @@ def test_months_without_a_value_have_a_summary_of_nothing(spark):
     assert sorted((r.period, str(r.start), r.n) for r in merged.collect()) == [
         ("all", "2025-03-01", 1), ("month", "2025-03-01", 0), ("month", "2025-04-01", 1), ("year", "2025-01-01", 1)
     ]
+
+
+def test_meetings_are_summed_up_where_their_pairs_are_found(spark, monkeypatch, capsys):
+    # made-up events: crowded hours, one entity in a third of them, ties, NULLs
+    draw = random.Random(8)
+    rows = [(i, draw.choice([0, 0, *range(1, 12)]), draw.choice(["x", "y"]), draw.randrange(0, 40_000_000, 500_000)) for i in range(600)]
+    rows += [(600, None, "x", 5), (601, 3, None, 5), (602, 3, "x", None)]
+    events = spark.createDataFrame(rows, "key bigint, who bigint, place string, at bigint").withColumn("at", F.timestamp_micros("at"))
+    a, b = F.col("earlier.who"), F.col("later.who")
+    expected = pairs_within(events, "place", "at", "key", 3_000_000).where(a != b).groupBy(
+        F.least(a, b), F.greatest(a, b), "earlier.place").agg(F.count(F.lit(1)), F.min("gap_us"))
+    met = pairs_within(events, "place", "at", "key", 3_000_000, by="who")
+    met.explain()
+    assert capsys.readouterr().out.count("Exchange") == 1  # the events move, not their pairs
+    assert sorted(map(tuple, met.collect())) == sorted(map(tuple, expected.collect()))
+
+    monkeypatch.setattr(nearby, "HELD_PAIRS", 50)
+    table = pa.table({"entity": [r[1] for r in rows[:600]], "at": [r[3] for r in rows[:600]], **{c: [0] * 600 for c in ("block", "low", "high")}})
+    sliced = [np.concatenate(c) for c in zip(*nearby._meetings(table, 3_000_000))]
+    monkeypatch.setattr(nearby, "HELD_PAIRS", 1 << 21)
+    whole = [np.concatenate(c) for c in zip(*nearby._meetings(table, 3_000_000))]
+    assert all((x == y).all() for x, y in zip(sliced, whole, strict=True)) and len(whole[0]) == 66
