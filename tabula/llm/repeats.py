@@ -6,7 +6,8 @@ do too.  The work goes in three steps, each spread by hash:
 
 1. Keys that stand in two documents are found.  The few that stand in a good
    part of all documents are found first and sent to all tasks; their number is
-   bounded by that share.
+   bounded by that share.  Text under these has keys of longer runs of bytes
+   instead, as long as they are as frequent, so no key gathers a part of the corpus.
 2. The stretches of text under such keys are dealt to shards by key.  Equal
    stretches are reduced to the earliest document on the way, so a line that a
    third of all documents hold arrives a few times only.
@@ -76,14 +77,32 @@ def _runs(part: TextSlice, length: int, gram: int = GRAM) -> tuple[np.ndarray, n
     return starts, count, (scramble(hashed[starts]) >> np.uint64(16)).astype(np.int64)
 
 
+def _longer(gram: int, length: int) -> int:
+    """Bytes hashed together where keys of ``gram`` bytes are too frequent."""
+    return (gram + length + 1) // 2
+
+
+def _cut_finer(
+    part: TextSlice, starts: np.ndarray, counts: np.ndarray, length: int, gram: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Some runs of windows, in the order of the text, cut anew by keys of ``gram`` bytes."""
+    if not len(starts):
+        return starts, counts, starts
+    first = np.flatnonzero(np.append(True, starts[1:] != starts[:-1] + counts[:-1]))  # neighbours are read as one
+    starts, sizes = starts[first], np.add.reduceat(counts, first) + length - 1
+    offsets = np.append(0, np.cumsum(sizes))
+    begin, count, key = _runs(TextSlice(0, len(sizes), part.data[ragged(starts, sizes)], offsets), length, gram)
+    owner = np.searchsorted(offsets, begin, side="right") - 1
+    return starts[owner] + begin - offsets[owner], count, key
+
+
 def _ids(column: pa.Array) -> np.ndarray:
     """Document ids; NULL counts as later than any other."""
     return pc.fill_null(column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column, LAST_ID).to_numpy()
 
 
-def _keys_of_texts(part: TextSlice, length: int) -> tuple[np.ndarray, np.ndarray]:
+def _keys_of_texts(part: TextSlice, starts: np.ndarray, key: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Distinct pairs of key and text, sorted by key."""
-    starts, _, key = _runs(part, length)
     text = np.searchsorted(part.offsets, starts, side="right") - 1
     order = np.lexsort([text, key])
     key, text = key[order], text[order]
@@ -92,21 +111,27 @@ def _keys_of_texts(part: TextSlice, length: int) -> tuple[np.ndarray, np.ndarray
 
 
 def _common_keys(docs: DataFrame, length: int, total: int) -> np.ndarray:
-    """Keys in more than ``COMMON_SHARE`` of all ``total`` documents, sorted."""
+    """Keys in more than ``COMMON_SHARE`` of all ``total`` documents, sorted.
+
+    Keys of longer runs are among them, counted where those of shorter ones are frequent.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch.column("text"), 1 << 22):
-                key, times = np.unique(_keys_of_texts(part, length)[0], return_counts=True)
-                often = times >= max(2, COMMON_SHARE * (part.stop - part.start))
-                n = pa.array([part.stop - part.start] + [0] * int(often.sum()), pa.int64())
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.append(-1, key[often])), pa.array(np.append(0, times[often])), n], names=["key", "times", "texts"]
-                )
-
-    found = docs.select("text").mapInArrow(count, "key bigint, times bigint, texts bigint")
-    summed = found.groupBy("key").agg(F.sum("times").alias("times"), F.sum("texts").alias("texts"))
-    common = summed.filter((F.col("key") >= 0) & (F.col("times") > max(2, total * COMMON_SHARE))).select("key").toArrow()
+                (starts, counts, keys), gram = _runs(part, length), GRAM
+                while len(keys):
+                    key, times = np.unique(_keys_of_texts(part, starts, keys)[0], return_counts=True)
+                    often = times >= max(2, COMMON_SHARE * (part.stop - part.start))
+                    yield pa.RecordBatch.from_arrays([pa.array(key[often]), pa.array(times[often])], names=["key", "times"])
+                    if gram >= length:
+                        break
+                    frequent, gram = np.isin(keys, key[often]), _longer(gram, length)
+                    starts, counts, keys = _cut_finer(part, starts[frequent], counts[frequent], length, gram)
+
+    found = docs.select("text").mapInArrow(count, "key bigint, times bigint")
+    summed = found.groupBy("key").agg(F.sum("times").alias("times"))
+    common = summed.filter(F.col("times") > max(2, total * COMMON_SHARE)).select("key").toArrow()
     return np.sort(common.column(0).to_numpy())
 
 
@@ -135,7 +160,8 @@ def _shared_keys(docs: DataFrame, common: np.ndarray, length: int, parts: int) -
         for batch in batches:
             bucket = batch.column("bucket").to_numpy()
             for piece in text_slices(batch.column("text"), 1 << 22):
-                key, text = _keys_of_texts(piece, length)
+                starts, _, key = _runs(piece, length)
+                key, text = _keys_of_texts(piece, starts, key)
                 rare = ~np.isin(key, common)
                 key, home = key[rare], bucket[piece.start : piece.stop][text[rare]].astype(np.int32)
                 order = np.lexsort([home, key % parts])  # equal buckets in a row take little room
@@ -192,6 +218,27 @@ def _later(content: np.ndarray, docs: np.ndarray) -> np.ndarray:
     return later
 
 
+def _dealt(
+    part: TextSlice, docs: np.ndarray, starts: np.ndarray, counts: np.ndarray, keys: np.ndarray, common: np.ndarray, length: int
+) -> tuple[tuple[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Runs of windows that a smaller one of these ``docs`` holds, and the other runs with the keys to deal them by.
+
+    Runs whose key is ``common`` are cut by keys of longer runs of bytes.
+    """
+    gone, left, gram, total = [], [], GRAM, _running(part.data)
+    while True:
+        text = np.searchsorted(part.offsets, starts, side="right") - 1
+        later = _later(_contents(total, starts, counts + length - 1), docs[text])
+        gone.append((starts[later], counts[later]))
+        starts, counts, keys = starts[~later], counts[~later], keys[~later]
+        crowded = np.isin(keys, common) & (gram < length)
+        left.append((starts[~crowded], counts[~crowded], keys[~crowded]))
+        if not crowded.any():
+            return tuple(map(np.concatenate, zip(*gone, strict=True))), tuple(map(np.concatenate, zip(*left, strict=True)))
+        gram = _longer(gram, length)
+        starts, counts, keys = _cut_finer(part, starts[crowded], counts[crowded], length, gram)
+
+
 def _varied(key: np.ndarray, content: np.ndarray) -> np.ndarray:
     """Which stretches have a different one under the same key, with which they may share a part."""
     order = np.lexsort([content, key])
@@ -204,10 +251,14 @@ def _varied(key: np.ndarray, content: np.ndarray) -> np.ndarray:
     return out
 
 
-def _contents(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """A key for each stretch of bytes."""
-    total = np.append(np.uint64(0), np.cumsum(BYTE_VALUES[data] * powers(len(data))[: len(data)]))
-    return scramble((total[starts + sizes] - total[starts]) * powers(len(data) + 1, INVERSE)[starts]) + sizes.astype(np.uint64)
+def _running(data: np.ndarray) -> np.ndarray:
+    """Sums over the bytes up to each place, from which ``_contents`` takes those of a stretch."""
+    return np.append(np.uint64(0), np.cumsum(BYTE_VALUES[data] * powers(len(data))[: len(data)]))
+
+
+def _contents(total: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """A key for each stretch of the bytes with these running sums."""
+    return scramble((total[starts + sizes] - total[starts]) * powers(len(total), INVERSE)[starts]) + sizes.astype(np.uint64)
 
 
 def _slices(sizes: np.ndarray, most: int) -> list[tuple[int, int]]:
@@ -245,7 +296,7 @@ def _repeated(
     none = np.zeros(0, np.int64)
     content = np.concatenate(
         [none.view(np.uint64)]
-        + [_contents(data[starts[a] : starts[b - 1] + sizes[b - 1]], starts[a:b] - starts[a], sizes[a:b]) for a, b in _slices(sizes, SORTED_BYTES)]
+        + [_contents(_running(data[starts[a] : starts[b - 1] + sizes[b - 1]]), starts[a:b] - starts[a], sizes[a:b]) for a, b in _slices(sizes, SORTED_BYTES)]
     )
     later = _later(content, docs)
     found = [(np.flatnonzero(later), np.zeros(int(later.sum()), np.int64), (sizes - length + 1)[later])]
@@ -260,7 +311,7 @@ def _repeated(
         r = together[begins[a] : begins[b]]
         stretch, place = _covered(data[ragged(starts[r], sizes[r])], sizes[r], docs[r], length)
         found.append((r[stretch], place, np.ones(len(place), np.int64)))
-    finer = (gram + length + 1) // 2
+    finer = _longer(gram, length)
     for r in np.split(left, first[1:]) if crowded.any() else ():
         if sizes[r].sum() <= SORTED_BYTES:
             continue
@@ -291,15 +342,17 @@ def repeated_passages(docs: DataFrame, length: int, parts: int, total: int) -> D
             home = texts.column("bucket")[0].as_py()
             starts, counts, key = _runs(piece, length)
             kept = np.isin(key, wanted)
-            starts, counts, key = starts[kept], counts[kept], key[kept]
+            of_piece = ids[piece.start : piece.stop]
+            (starts, counts), found = _dealt(piece, of_piece, starts[kept], counts[kept], key[kept], common, length)
+            text = np.searchsorted(piece.offsets, starts, side="right") - 1
+            settled = rows[piece.start + text], starts - piece.offsets[text], counts
+            out.append((home % parts, home, None, None, *map(_blob, settled), None))
+            starts, counts, key = found
             sizes = counts + length - 1
             text = np.searchsorted(piece.offsets, starts, side="right") - 1
             row, doc, begin = rows[piece.start + text], ids[piece.start + text], starts - piece.offsets[text]
-            later = _later(_contents(piece.data, starts, sizes), doc)
-            first = np.flatnonzero(~later)
-            out.append((home % parts, home, None, None, *map(_blob, (row[later], begin[later], counts[later])), None))
-            part = key[first] % parts
-            order = first[np.argsort(part, kind="stable")]
+            part = key % parts
+            order = np.argsort(part, kind="stable")
             edges = np.searchsorted(np.sort(part), np.arange(parts + 1))
             for p, (a, b) in enumerate(zip(edges[:-1], edges[1:], strict=True)):
                 if a < b:

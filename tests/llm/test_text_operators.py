@@ -302,3 +302,19 @@ def test_a_shard_sorts_a_bounded_number_of_bytes_whatever_its_keys(monkeypatch):
                 expected.add(int(offsets[d]) + i)
     assert found == expected and len(expected) > 299 * 21
     assert max(sorted_, default=0) <= 2 * 4000
+
+
+def test_a_phrase_in_every_text_gathers_no_part_of_the_corpus(spark):
+    # made-up texts: one phrase, shorter than a passage, stands in all of them between other letters
+    draw = np.random.default_rng(4)
+    letters = lambda n: bytes(draw.integers(97, 123, n, dtype=np.uint8)).decode()
+    phrase = letters(35)
+    rows = [(i, letters(60) + phrase + letters(60)) for i in range(600)]
+    rows += [(600 + i, rows[i][1][20:140]) for i in range(20)]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    common = repeats._common_keys(table, 50, len(rows))
+    part = next(textbytes.text_slices(pa.array([r[1] for r in rows])))
+    _, (starts, counts, keys) = repeats._dealt(part, np.arange(len(rows)), *repeats._runs(part, 50), common, 50)
+    assert len(common) and np.unique(keys, return_counts=True)[1].max() < 30
+    found = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in repeats.remove_repeats(table).collect()}
+    assert found == removed_by_hand(rows, 50)
