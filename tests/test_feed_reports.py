@@ -20,7 +20,7 @@ from tabula.operators.nearby import pairs_within
 from tabula.operators.sessions import sessions
 from tabula.operators.summaries import by_period, distribution_by_month
 from tabula.plans import events, neo, neo_reports
-from tabula.streaming.changes import watch_flag
+from tabula.streaming.changes import BUCKETS, watch_flag
 from tabula.streaming.hourly import hourly_counts, split_hourly
 
 UTC = dt.timezone.utc
@@ -110,6 +110,17 @@ def test_alerts_come_once_each_across_restarts_and_replays(spark, scratch):
     assert sorted((r.who, r.k, r.flag) for r in found.collect()) == sorted(expected) and len(expected) > 50
 
 
+def test_entities_share_the_states_of_a_bounded_number_of_groups(spark, scratch):
+    schema = spark.createDataFrame([], REPORT).schema
+    source, checkpoint = os.path.join(scratch, "source"), os.path.join(scratch, "ck")
+    for i, flag in enumerate([True, False]):  # every entity changes once, but for the one that is NULL
+        rows = [(5000 * i + who, who or None, flag if who else True, START, START + dt.timedelta(days=i)) for who in range(3000)]
+        _arrivals(spark, source, rows, schema, i)
+        found = watch_flag(spark, source, schema, "who", "flag", "k", "arrived", os.path.join(scratch, "out"), checkpoint)
+    assert sorted((r.who, r.k, r.flag) for r in found.collect()) == [(who, 5000 + who, False) for who in range(1, 3000)]
+    assert spark.read.format("statestore").load(checkpoint).count() <= BUCKETS + 1
+
+
 def test_crowded_times_are_dealt_out_and_lose_no_pair(spark):
     draw = random.Random(9)
     rows = [(i, draw.choice(["a", "b", None]), START + dt.timedelta(minutes=draw.choice([0, 0, 0, 59, 60, 61, 120, 300]))) for i in range(150)]
