@@ -27,6 +27,7 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,6 +40,8 @@ BYTE_FILE = "byte_bpe_50k.json"
 SHARE_PAIRS = 1 << 22
 #: Characters of text aligned at once; a longer single text is aligned on its own.
 SLICE_CHARS = 1 << 22
+#: Chunks the first tokenizer encodes at once; it keeps much more than the ids of these.
+ENCODED_CHUNKS = 1 << 12
 #: A pair of ids as one number: the first id times this, plus the second.
 SECOND_IDS = 1 << 20
 CHUNK_END = re.compile(r"(?<=\S)(?= \S)")
@@ -130,7 +133,11 @@ class Aligner:
 
     def align(self, chunks: list[str]) -> Chunks:
         """Align distinct chunks, each beginning with the blank that the second tokenizer adds itself."""
-        firsts = [e.ids for e in self.first.encode_batch_fast(chunks, add_special_tokens=False)]
+        firsts = [
+            e.ids
+            for i in range(0, len(chunks), ENCODED_CHUNKS)
+            for e in self.first.encode_batch_fast(chunks[i : i + ENCODED_CHUNKS], add_special_tokens=False)
+        ]
         seconds = self.second.encode([c[1:] for c in chunks], num_threads=1)
         encoded = [c.encode() for c in chunks]
         size = np.fromiter(map(len, encoded), np.int64, len(chunks))
@@ -165,17 +172,20 @@ class Aligner:
 
         NULL and empty texts have no chunks.
         """
-        texts = column.to_pylist()
+        sizes = pc.fill_null(pc.utf8_length(column), 0).to_pylist()
         start = 0
-        while start < len(texts):
-            parts, first, size, stop = [], [0], 0, start
-            while stop < len(texts) and (stop == start or size + len(texts[stop] or "") <= SLICE_CHARS):
-                if texts[stop]:
-                    parts += CHUNK_END.split(" " + texts[stop])
-                    size += len(texts[stop])
-                first.append(len(parts))
+        while start < len(sizes):
+            size, stop = 0, start
+            while stop < len(sizes) and (stop == start or size + sizes[stop] <= SLICE_CHARS):
+                size += sizes[stop]
                 stop += 1
+            parts, first = [], [0]
+            for text in column.slice(start, stop - start).to_pylist():
+                if text:
+                    parts += CHUNK_END.split(" " + text)
+                first.append(len(parts))
             code, distinct = pd.factorize(np.array(parts, dtype=object))
+            del parts  # the distinct ones are enough from here on
             yield start, np.array(first), code, self.align(list(distinct))
             start = stop
 
@@ -191,6 +201,20 @@ def _texts_with_tokens(first: np.ndarray, code: np.ndarray, chunks: Chunks) -> n
     return (sums((~chunks.whole[code]).astype(np.int64), first) == 0) & (np.diff(first) > 0)
 
 
+def _docs_of_pairs(first: np.ndarray, code: np.ndarray, chunks: Chunks) -> pd.Series:
+    """In how many texts of a slice each pair stands."""
+    text = np.repeat(np.arange(len(first) - 1), np.diff(first))
+    used = _texts_with_tokens(first, code, chunks)[text]
+    each = np.unique(text[used] * len(chunks.whole) + code[used])  # a chunk counts once a text
+    text, chunk = np.divmod(each, max(len(chunks.whole), 1))
+    begin = np.cumsum(chunks.n_links) - chunks.n_links
+    known, number = np.unique(chunks.pairs, return_inverse=True)
+    number = number[ragged(begin[chunk], chunks.n_links[chunk])]
+    text = np.repeat(text, chunks.n_links[chunk])
+    once = np.unique(text * max(len(known), 1) + number) % max(len(known), 1)
+    return pd.Series(np.bincount(once, minlength=len(known)), index=known)
+
+
 def count_pairs(docs: DataFrame, files: Tokenizers) -> DataFrame:
     """In how many rows of ``docs(text)`` two tokens overlap, summed within each task: ``pair, docs``."""
 
@@ -202,17 +226,8 @@ def count_pairs(docs: DataFrame, files: Tokenizers) -> DataFrame:
 
         for batch in batches:
             for _, first, code, chunks in aligner.slices(batch.column(0)):
-                text = np.repeat(np.arange(len(first) - 1), np.diff(first))
-                used = _texts_with_tokens(first, code, chunks)[text]
-                each = np.unique(text[used] * len(chunks.whole) + code[used])  # a chunk counts once a text
-                text, chunk = np.divmod(each, max(len(chunks.whole), 1))
-                begin = np.cumsum(chunks.n_links) - chunks.n_links
-                known, number = np.unique(chunks.pairs, return_inverse=True)
-                number = number[ragged(begin[chunk], chunks.n_links[chunk])]
-                text = np.repeat(text, chunks.n_links[chunk])
-                once = np.unique(text * max(len(known), 1) + number) % max(len(known), 1)
-                found.append(pd.Series(np.bincount(once, minlength=len(known)), index=known))
-                size += len(known)
+                found.append(_docs_of_pairs(first, code, chunks))
+                size += len(found[-1])
                 if size > SHARE_PAIRS:
                     found = [summed()]
                     size = len(found[0])

@@ -141,3 +141,20 @@ def test_word_operators_take_empty_tables(spark, nothing):
     assert rules.judge(nothing, rules.log_ratios(nothing.withColumn("trusted", F.lit(True)))).count() == 0
     assert spelling.variant_forms(spark.createDataFrame([], "word string, n bigint")).count() == 0
     assert alignment.align_texts(nothing).count() == 0
+
+
+def test_the_first_tokenizer_holds_few_chunks_at_a_time(monkeypatch):
+    aligner = alignment.Aligner(alignment.load_tokenizers())
+    chunks = [f" word{i}" for i in range(50)]
+    whole, tokenizer, sizes = aligner.align(chunks), aligner.first, []
+
+    class Counting:
+        def encode_batch_fast(self, given, **options):
+            sizes.append(len(given))
+            return tokenizer.encode_batch_fast(given, **options)
+
+    monkeypatch.setattr(alignment, "ENCODED_CHUNKS", 8)
+    aligner.first = Counting()
+    for one, other in zip(whole, aligner.align(chunks), strict=True):
+        assert np.array_equal(one, other)
+    assert max(sizes) == 8 and sum(sizes) == 50
