@@ -34,6 +34,8 @@ DROPOUT = 0.1
 SHORT_CHUNK = 32
 #: Bytes of text encoded at once: more text repeats more of its chunks.
 ENCODE_BYTES = 1 << 21
+#: Occurrences of chunks tested for skipped merges at once.
+SKIP_CHUNKS = 1 << 16
 #: Pieces decoded at once.
 DECODE_PIECES = 1 << 18
 NO_MERGE = np.iinfo(np.int32).max
@@ -180,8 +182,8 @@ class Encoder:
             total += len(result[-1])
         return np.concatenate(result), where, count
 
-    def encode(self, part: TextSlice) -> tuple[np.ndarray, np.ndarray]:
-        """Piece ids of a slice's texts, text after text, and how many each has."""
+    def _symbols(self, part: TextSlice) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Symbols of a slice's texts, where their chunks begin, and each text's first chunk (plus the total)."""
         padded, begins = pad(part)
         lead = (padded & 0xC0) != 0x80
         points = np.frombuffer(padded.tobytes().decode("utf-8").encode("utf-32-le"), dtype=np.uint32)
@@ -194,15 +196,17 @@ class Encoder:
         symbols = np.where(char < 0, self.bytes[padded], char)[kept].astype(np.int32)
         first = np.searchsorted(kept, begins - 1)
         if not len(symbols):
-            return symbols, np.zeros(len(sizes), dtype=np.int64)
+            return symbols, np.zeros(0, dtype=np.int64), np.zeros(len(sizes) + 1, dtype=np.int64)
 
         blank, raw = symbols == self.blank, char[kept] < 0
         cut = np.ones(len(symbols), dtype=bool)
         cut[1:] = (blank[1:] & ~blank[:-1]) | raw[1:] | raw[:-1]
         cut[first[:-1][sizes > 0]] = True
         starts = np.flatnonzero(cut)
-        length = np.diff(starts, append=len(symbols))
-        of_text = np.searchsorted(starts, first)
+        return symbols, starts, np.searchsorted(starts, first)
+
+    def _keys(self, symbols: np.ndarray, starts: np.ndarray, length: np.ndarray, of_text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """A key for each chunk, the same wherever it stands, and what its dropout is drawn from."""
         place = np.arange(len(symbols)) - np.repeat(starts, length)
         key = scramble(
             np.add.reduceat(scramble(symbols.astype(np.uint64) + np.uint64(1)) * powers(int(length.max()))[place], starts)
@@ -210,9 +214,30 @@ class Encoder:
         index = np.arange(len(starts)) - np.repeat(of_text[:-1], np.diff(of_text))
         mixed = np.concatenate([[np.uint64(0)], np.cumsum(scramble(key + index.astype(np.uint64)), dtype=np.uint64)])
         text = np.repeat(mixed[of_text[1:]] - mixed[of_text[:-1]], np.diff(of_text))
-        draw = scramble(key ^ scramble(scramble(text + self.seed) + index.astype(np.uint64)))
+        return key, scramble(key ^ scramble(scramble(text + self.seed) + index.astype(np.uint64)))
+
+    def _skipping(self, draw: np.ndarray, code: np.ndarray, met: list[tuple[np.ndarray, np.ndarray]], distinct: int) -> np.ndarray:
+        """Whether each occurrence of the chunks ``code`` skips a candidate that its chunk ``met``."""
+        chunk, place = (np.concatenate(x) for x in zip(*met, strict=True))
+        place = place[np.argsort(chunk, kind="stable")]
+        n = np.bincount(chunk, minlength=distinct)
+        begin = np.cumsum(n) - n
+        out = np.zeros(len(code), dtype=bool)
+        for i in range(0, len(code), SKIP_CHUNKS):
+            some = code[i : i + SKIP_CHUNKS]
+            of = i + np.repeat(np.arange(len(some)), n[some])
+            out[of[self._skipped(draw[of], place[ragged(begin[some], n[some])])]] = True
+        return out
 
+    def encode(self, part: TextSlice) -> tuple[np.ndarray, np.ndarray]:
+        """Piece ids of a slice's texts, text after text, and how many each has."""
+        symbols, starts, of_text = self._symbols(part)
+        if not len(symbols):
+            return symbols, np.diff(of_text)
+        length = np.diff(starts, append=len(symbols))
+        key, draw = self._keys(symbols, starts, length, of_text)
         code, distinct = pd.factorize(key)
+        del key
         at = np.zeros(len(distinct), dtype=np.int64)
         at[code[::-1]] = np.arange(len(code))[::-1]
         met = [] if self.threshold else None
@@ -221,12 +246,8 @@ class Encoder:
         if self.threshold:
             own = length > SHORT_CHUNK
             if met:
-                chunk, place = (np.concatenate(x) for x in zip(*met, strict=True))
-                place = place[np.argsort(chunk, kind="stable")]
-                n = np.bincount(chunk, minlength=len(at))
-                tried = n[code]
-                of = np.repeat(np.arange(len(code)), tried)
-                own[of[self._skipped(draw[of], place[ragged((np.cumsum(n) - n)[code], tried)])]] = True
+                own |= self._skipping(draw, code, met, len(at))
+                met.clear()
             own = np.flatnonzero(own)
             more, begin, count[own] = self._merge(symbols, starts[own], length[own], draw[own])
             where[own] = len(pieces) + begin

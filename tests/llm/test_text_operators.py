@@ -4,6 +4,7 @@ import hashlib
 import math
 import os
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -119,6 +120,21 @@ def test_every_occurrence_of_a_word_draws_its_own_dropout():
     assert len({c for c in cuts if c.replace(" ", "") == "international"}) > 8
 
 
+def test_encoding_needs_a_bounded_multiple_of_its_text():
+    """On made-up words, most of them rare."""
+    random = np.random.default_rng(5)
+    letters = random.choice(list("aeinorst"), (1 << 17, 6))
+    text = " ".join(map("".join, letters.tolist()))
+    (part,) = textbytes.text_slices(pa.array([text]))
+    encoder = pieces.Encoder(pieces.load_vocabulary(), 0.1, 3)
+    tracemalloc.start()
+    try:
+        encoder.encode(part)
+        assert tracemalloc.get_traced_memory()[1] < 90 * len(text)
+    finally:
+        tracemalloc.stop()
+
+
 def test_seats_go_to_the_highest_quotients(spark):
     claims = [("a", 5300), ("b", 2400), ("c", 1), ("d", 0), ("e", 2299), ("f", 5300)]
     parties = spark.createDataFrame(claims, "name string, claim long").withColumn("seats", F.lit(37))
