@@ -4,11 +4,12 @@ Texts are read with a blank before them and cut where a blank follows a sign
 that is no white space: no token of either vocabulary crosses such a place.  Each
 distinct chunk of a batch is tokenized and aligned once, however often it occurs.
 
-A first pass counts, for every pair of token ids, the documents in which the two
-overlap.  The distinct pairs are numbered without gaps by a minimal perfect hash
-function, and the counts of all tasks are added up as dense vectors in that
-numbering.  A second pass aligns the documents again and looks the counts up,
-where the stored pair tells whether a pair is a known one.
+Each text is aligned once and written with its groups and its distinct pairs of
+linked token ids.  From these it is counted, for every pair, in how many documents
+the two overlap.  The distinct pairs are numbered without gaps by a minimal perfect
+hash function, and the counts of all tasks are added up as dense vectors in that
+numbering.  Then the counts are looked up for the written pairs, where the stored
+pair tells whether a pair is a known one.
 
 Pairs are dealt by their first id into shares of about ``SHARE_PAIRS``, and one
 share at a time is hashed, summed and sent to the tasks, so neither Spark's
@@ -19,7 +20,7 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from itertools import chain
 from typing import NamedTuple
@@ -28,10 +29,11 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabula.llm.textbytes import ragged, scramble, sums
+from tabula.llm.textbytes import lists, ragged, scramble, sums
 from tabula.llm.vocabulary import BLANK, MODEL_FILE
 from tabula.session import fresh_dir, write_and_reload
 
@@ -201,47 +203,62 @@ def _texts_with_tokens(first: np.ndarray, code: np.ndarray, chunks: Chunks) -> n
     return (sums((~chunks.whole[code]).astype(np.int64), first) == 0) & (np.diff(first) > 0)
 
 
-def _docs_of_pairs(first: np.ndarray, code: np.ndarray, chunks: Chunks) -> pd.Series:
-    """In how many texts of a slice each pair stands."""
-    text = np.repeat(np.arange(len(first) - 1), np.diff(first))
-    used = _texts_with_tokens(first, code, chunks)[text]
-    each = np.unique(text[used] * len(chunks.whole) + code[used])  # a chunk counts once a text
-    text, chunk = np.divmod(each, max(len(chunks.whole), 1))
+def _pairs_of_texts(first: np.ndarray, code: np.ndarray, chunks: Chunks, used: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The distinct pairs of each used text, text after text: pairs, links of each, and how many pairs each text has."""
     begin = np.cumsum(chunks.n_links) - chunks.n_links
-    known, number = np.unique(chunks.pairs, return_inverse=True)
-    number = number[ragged(begin[chunk], chunks.n_links[chunk])]
-    text = np.repeat(text, chunks.n_links[chunk])
-    once = np.unique(text * max(len(known), 1) + number) % max(len(known), 1)
-    return pd.Series(np.bincount(once, minlength=len(known)), index=known)
+    number, known = pd.factorize(chunks.pairs)
+    shown = code[np.repeat(used, np.diff(first))]
+    number = number[ragged(begin[shown], chunks.n_links[shown])]
+    text = np.repeat(np.arange(len(used)), sums(chunks.n_links[code], first) * used)
+    place, distinct = pd.factorize(text * max(len(known), 1) + number)  # in the order of the texts
+    text, number = np.divmod(distinct, max(len(known), 1))
+    return known[number], np.bincount(place, minlength=len(distinct)), np.bincount(text, minlength=len(used))
 
 
-def count_pairs(docs: DataFrame, files: Tokenizers) -> DataFrame:
-    """In how many rows of ``docs(text)`` two tokens overlap, summed within each task: ``pair, docs``."""
+ALIGNED = "n_a bigint, n_b bigint, n_groups bigint, n_links bigint, groups string, firsts array<int>, seconds array<int>, times array<int>"
+
+
+def _align_slice(first: np.ndarray, code: np.ndarray, chunks: Chunks) -> list[pa.Array]:
+    """The columns ``ALIGNED`` of a slice of texts."""
+    used = _texts_with_tokens(first, code, chunks)
+    numbers = [sums(n[code], first) * used for n in (chunks.n_a, chunks.n_b, chunks.n_groups, chunks.n_links)]
+    groups = [";".join(chunks.groups[code[a:b]]) if u else "" for a, b, u in zip(first[:-1], first[1:], used, strict=True)]
+    pairs, times, n = _pairs_of_texts(first, code, chunks, used)
+    of_links = (pairs // SECOND_IDS, pairs % SECOND_IDS, times)
+    return [*map(pa.array, numbers), pa.array(groups, pa.string()), *(lists(pa.array(c.astype(np.int32)), n) for c in of_links)]
+
+
+def count_pairs(aligned: DataFrame) -> DataFrame:
+    """In how many rows of ``aligned(firsts, seconds)`` each pair stands, summed within each task: ``pair, docs``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner, found, size = _aligner(files), [], 0
+        found, size = [], 0
 
         def summed() -> pd.Series:
             return pd.concat(found).groupby(level=0).sum()
 
         for batch in batches:
-            for _, first, code, chunks in aligner.slices(batch.column(0)):
-                found.append(_docs_of_pairs(first, code, chunks))
-                size += len(found[-1])
-                if size > SHARE_PAIRS:
-                    found = [summed()]
-                    size = len(found[0])
-                    if size > SHARE_PAIRS // 2:
-                        yield _pair_batch(found.pop())
-                        size = 0
+            number, known = pd.factorize(_pairs(batch.column(0), batch.column(1)))
+            found.append(pd.Series(np.bincount(number, minlength=len(known)), index=known))
+            size += len(known)
+            if size > SHARE_PAIRS:
+                found = [summed()]
+                size = len(found[0])
+                if size > SHARE_PAIRS // 2:
+                    yield _pair_batch(found.pop())
+                    size = 0
         if found:
             yield _pair_batch(summed())
 
-    return docs.select("text").mapInArrow(count, "pair bigint, docs bigint")
+    return aligned.select("firsts", "seconds").mapInArrow(count, "pair bigint, docs bigint")
+
+
+def _pairs(firsts: pa.ListArray, seconds: pa.ListArray) -> np.ndarray:
+    """The pairs of all rows, one after another."""
+    return firsts.flatten().to_numpy().astype(np.int64) * SECOND_IDS + seconds.flatten().to_numpy()
 
 
 def _pair_batch(counts: pd.Series) -> pa.RecordBatch:
-    counts = counts[counts > 0]
     return pa.RecordBatch.from_arrays([pa.array(counts.index.to_numpy(np.int64)), pa.array(counts.to_numpy(np.int64))], names=["pair", "docs"])
 
 
@@ -334,48 +351,44 @@ def align_texts(docs: DataFrame, files: Tokenizers | None = None, share_pairs: i
     """
     spark = docs.sparkSession
     files = files or load_tokenizers()
-    partial = write_and_reload(count_pairs(docs, files), fresh_dir(spark, "alignment"))
-    shares = max(1, -(-partial.select("pair").distinct().count() // share_pairs))
     kind = docs.schema["doc_id"].dataType.simpleString()
-    schema = f"doc_id {kind}, text string, n_a bigint, n_b bigint, n_groups bigint, n_links bigint, n_best bigint, count_sum bigint, groups string"
+    names = ["doc_id", *(c.split()[0] for c in ALIGNED.split(", "))]
+
+    def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        aligner = _aligner(files)
+        for batch in batches:
+            for start, first, code, chunks in aligner.slices(batch.column("text")):
+                ids = batch.column("doc_id").slice(start, len(first) - 1)
+                yield pa.RecordBatch.from_arrays([ids, *_align_slice(first, code, chunks)], names=names)
+
+    rows = write_and_reload(docs.select("doc_id", "text").mapInArrow(align, f"doc_id {kind}, {ALIGNED}"), fresh_dir(spark, "alignment"))
+    partial = write_and_reload(count_pairs(rows), fresh_dir(spark, "alignment"))
+    shares = max(1, -(-partial.select("pair").distinct().count() // share_pairs))
     zero = F.lit(0).cast("long")
-    rows = docs.select("doc_id", "text", zero.alias("n_best"), zero.alias("count_sum"))
+    rows = rows.withColumns({"n_best": zero, "count_sum": zero})
     for share in range(shares):
         of_share = F.pmod(F.xxhash64(F.floor(F.col("pair") / SECOND_IDS)), F.lit(shares)) == share
         counts = spark.sparkContext.broadcast(sum_counts(partial.where(of_share)))
-
-        def add(batches: Iterator[pa.RecordBatch], counts=counts, last=share == shares - 1) -> Iterator[pa.RecordBatch]:
-            aligner = _aligner(files)
-            for batch in batches:
-                yield _add_share(batch, aligner, counts.value, last)
-
-        rows = rows.mapInArrow(add, schema)
+        found = _look_up(counts)("firsts", "seconds", "times")
+        rows = rows.withColumn("found", found).withColumns({c: F.col(c) + F.col("found").getField(c) for c in ("n_best", "count_sum")}).drop("found")
         if share < shares - 1:
             rows = write_and_reload(rows, fresh_dir(spark, "alignment"))
-    return rows.drop("text")
-
-
-def _add_share(batch: pa.RecordBatch, aligner: Aligner, counts: PairCounts, last: bool) -> pa.RecordBatch:
-    """Align the texts and add what one share knows of their links; the last share drops the texts."""
-    n = np.zeros((6, batch.num_rows), dtype=np.int64)
-    groups = [""] * batch.num_rows
-    for start, first, code, chunks in aligner.slices(batch.column("text")):
-        stop = start + len(first) - 1
-        docs, best = counts.look_up(chunks.pairs)
-        links = np.concatenate([[0], np.cumsum(chunks.n_links)])
-        values = [chunks.n_a, chunks.n_b, chunks.n_groups, chunks.n_links, sums(best.astype(np.int64), links), sums(docs, links)]
-        used = _texts_with_tokens(first, code, chunks)
-        for row, value in enumerate(values):
-            n[row, start:stop] = sums(value[code], first) * used
-        if last:
-            for i in np.flatnonzero(used):
-                groups[start + i] = ";".join(chunks.groups[code[first[i] : first[i + 1]]])
-    n[4] += batch.column("n_best").to_numpy()
-    n[5] += batch.column("count_sum").to_numpy()
-    text = pa.nulls(batch.num_rows, pa.string()) if last else batch.column("text")
-    columns = [batch.column("doc_id"), text, *map(pa.array, n), pa.array(groups, pa.string())]
-    names = ["doc_id", "text", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups"]
-    return pa.RecordBatch.from_arrays(columns, names=names)
+    return rows.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups")
+
+
+def _look_up(counts: Broadcast[PairCounts]) -> Callable[..., Column]:
+    """What one share of the pairs adds to ``n_best`` and ``count_sum`` of each text."""
+
+    @F.arrow_udf("n_best bigint, count_sum bigint")
+    def look_up(firsts: pa.Array, seconds: pa.Array, times: pa.Array) -> pa.Array:
+        number, known = pd.factorize(_pairs(firsts, seconds))
+        docs, best = counts.value.look_up(known)
+        links = times.flatten().to_numpy().astype(np.int64)
+        of_text = np.concatenate([[0], np.cumsum(times.value_lengths().to_numpy())])
+        added = (sums(links * best[number], of_text), sums(links * docs[number], of_text))
+        return pa.StructArray.from_arrays([pa.array(a) for a in added], names=["n_best", "count_sum"])
+
+    return look_up
 
 
 def document_alignments(spark: SparkSession, data_dir: str) -> DataFrame:

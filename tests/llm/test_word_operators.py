@@ -158,3 +158,12 @@ def test_the_first_tokenizer_holds_few_chunks_at_a_time(monkeypatch):
     for one, other in zip(whole, aligner.align(chunks), strict=True):
         assert np.array_equal(one, other)
     assert max(sizes) == 8 and sum(sizes) == 50
+
+
+def test_every_text_is_tokenized_once(spark, docs, tmp_path):
+    """Whatever the number of shares in which pairs are counted."""
+    calls = spark.sparkContext.accumulator(0)
+    seen = F.udf(lambda text: calls.add(1) or text, "string")
+    table = docs.select("doc_id", seen("text").alias("text"))
+    alignment.align_texts(table, share_pairs=200).collect()
+    assert calls.value == docs.count()
