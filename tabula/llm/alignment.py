@@ -42,8 +42,10 @@ BYTE_FILE = "byte_bpe_50k.json"
 SHARE_PAIRS = 1 << 22
 #: Characters of text aligned at once; a longer single text is aligned on its own.
 SLICE_CHARS = 1 << 22
-#: Chunks the first tokenizer encodes at once; it keeps much more than the ids of these.
+#: Chunks encoded at once; a tokenizer keeps much more than the ids of these.
 ENCODED_CHUNKS = 1 << 12
+#: Chunks whose texts are written at once.
+WRITTEN_CHUNKS = 1 << 16
 #: A pair of ids as one number: the first id times this, plus the second.
 SECOND_IDS = 1 << 20
 CHUNK_END = re.compile(r"(?<=\S)(?= \S)")
@@ -109,6 +111,16 @@ def _letter_bytes() -> dict[str, int]:
     return {chr(b): b for b in shown} | {chr(0x100 + i): b for i, b in enumerate(rest)}
 
 
+def _encode(tokenize: Callable[[list[str]], list[list[int]]], chunks: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all chunks, one after another, and how many each has; few are held as lists at a time."""
+    ids, n = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    for i in range(0, len(chunks), ENCODED_CHUNKS):
+        some = tokenize(chunks[i : i + ENCODED_CHUNKS])
+        ids.append(np.fromiter(chain.from_iterable(some), np.int64))
+        n.append(np.fromiter(map(len, some), np.int64))
+    return np.concatenate(ids), np.concatenate(n)
+
+
 class Aligner:
     """Both tokenizers in a task, with the bytes of every token."""
 
@@ -135,16 +147,12 @@ class Aligner:
 
     def align(self, chunks: list[str]) -> Chunks:
         """Align distinct chunks, each beginning with the blank that the second tokenizer adds itself."""
-        firsts = [
-            e.ids
-            for i in range(0, len(chunks), ENCODED_CHUNKS)
-            for e in self.first.encode_batch_fast(chunks[i : i + ENCODED_CHUNKS], add_special_tokens=False)
-        ]
-        seconds = self.second.encode([c[1:] for c in chunks], num_threads=1)
+        a, n_a = _encode(lambda some: [e.ids for e in self.first.encode_batch_fast(some, add_special_tokens=False)], chunks)
+        b, n_b = _encode(lambda some: self.second.encode([c[1:] for c in some], num_threads=1), chunks)
         encoded = [c.encode() for c in chunks]
         size = np.fromiter(map(len, encoded), np.int64, len(chunks))
         text = np.frombuffer(b"".join(encoded), dtype=np.uint8)
-        (a, n_a), (b, n_b) = ((np.fromiter(chain.from_iterable(ids), np.int64), np.fromiter(map(len, ids), np.int64)) for ids in (firsts, seconds))
+        del encoded
         whole = _spells(a, n_a, self.first_table, text, size) & _spells(b, n_b, self.second_table, text, size)
         a, b = a[np.repeat(whole, n_a)], b[np.repeat(whole, n_b)]
         a_ends, b_ends = np.cumsum(self.first_table.length[a]), np.cumsum(self.second_table.length[b])
@@ -188,7 +196,11 @@ class Aligner:
                 first.append(len(parts))
             code, distinct = pd.factorize(np.array(parts, dtype=object))
             del parts  # the distinct ones are enough from here on
-            yield start, np.array(first), code, self.align(list(distinct))
+            distinct = list(distinct)
+            aligned = self.align(distinct)
+            del distinct
+            yield start, np.array(first), code, aligned
+            del code, aligned  # before the next run is read
             start = stop
 
 
@@ -203,29 +215,28 @@ def _texts_with_tokens(first: np.ndarray, code: np.ndarray, chunks: Chunks) -> n
     return (sums((~chunks.whole[code]).astype(np.int64), first) == 0) & (np.diff(first) > 0)
 
 
-def _pairs_of_texts(first: np.ndarray, code: np.ndarray, chunks: Chunks, used: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The distinct pairs of each used text, text after text: pairs, links of each, and how many pairs each text has."""
-    begin = np.cumsum(chunks.n_links) - chunks.n_links
-    number, known = pd.factorize(chunks.pairs)
-    shown = code[np.repeat(used, np.diff(first))]
-    number = number[ragged(begin[shown], chunks.n_links[shown])]
-    text = np.repeat(np.arange(len(used)), sums(chunks.n_links[code], first) * used)
-    place, distinct = pd.factorize(text * max(len(known), 1) + number)  # in the order of the texts
-    text, number = np.divmod(distinct, max(len(known), 1))
-    return known[number], np.bincount(place, minlength=len(distinct)), np.bincount(text, minlength=len(used))
-
-
 ALIGNED = "n_a bigint, n_b bigint, n_groups bigint, n_links bigint, groups string, firsts array<int>, seconds array<int>, times array<int>"
 
 
-def _align_slice(first: np.ndarray, code: np.ndarray, chunks: Chunks) -> list[pa.Array]:
-    """The columns ``ALIGNED`` of a slice of texts."""
-    used = _texts_with_tokens(first, code, chunks)
-    numbers = [sums(n[code], first) * used for n in (chunks.n_a, chunks.n_b, chunks.n_groups, chunks.n_links)]
-    groups = [";".join(chunks.groups[code[a:b]]) if u else "" for a, b, u in zip(first[:-1], first[1:], used, strict=True)]
-    pairs, times, n = _pairs_of_texts(first, code, chunks, used)
-    of_links = (pairs // SECOND_IDS, pairs % SECOND_IDS, times)
-    return [*map(pa.array, numbers), pa.array(groups, pa.string()), *(lists(pa.array(c.astype(np.int32)), n) for c in of_links)]
+def _aligned_texts(first: np.ndarray, code: np.ndarray, chunks: Chunks) -> Iterator[tuple[int, list[pa.Array]]]:
+    """The columns ``ALIGNED`` of a slice's texts, some texts at a time, and how many texts were before these."""
+    number, known = pd.factorize(chunks.pairs)
+    number, begin = number.astype(np.int32), np.cumsum(chunks.n_links) - chunks.n_links
+    start = 0
+    while start < len(first) - 1:
+        stop = max(int(np.searchsorted(first, first[start] + WRITTEN_CHUNKS, side="right")) - 1, start + 1)
+        some, at = code[first[start] : first[stop]], first[start : stop + 1] - first[start]
+        used = _texts_with_tokens(at, some, chunks)
+        numbers = [sums(n[some], at) * used for n in (chunks.n_a, chunks.n_b, chunks.n_groups, chunks.n_links)]
+        groups = [";".join(chunks.groups[some[a:b]]) if u else "" for a, b, u in zip(at[:-1], at[1:], used, strict=True)]
+        shown = some[np.repeat(used, np.diff(at))]
+        text = np.repeat(np.arange(len(used)) * len(known), numbers[3])
+        place, distinct = pd.factorize(text + number[ragged(begin[shown], chunks.n_links[shown])])  # text after text
+        text, pair = np.divmod(distinct, max(len(known), 1))
+        pairs, n = known[pair], np.bincount(text, minlength=len(used))
+        links = (pairs // SECOND_IDS, pairs % SECOND_IDS, np.bincount(place, minlength=len(distinct)))
+        yield start, [*map(pa.array, numbers), pa.array(groups, pa.string()), *(lists(pa.array(c.astype(np.int32)), n) for c in links)]
+        start = stop
 
 
 def count_pairs(aligned: DataFrame) -> DataFrame:
@@ -358,8 +369,10 @@ def align_texts(docs: DataFrame, files: Tokenizers | None = None, share_pairs: i
         aligner = _aligner(files)
         for batch in batches:
             for start, first, code, chunks in aligner.slices(batch.column("text")):
-                ids = batch.column("doc_id").slice(start, len(first) - 1)
-                yield pa.RecordBatch.from_arrays([ids, *_align_slice(first, code, chunks)], names=names)
+                for more, columns in _aligned_texts(first, code, chunks):
+                    ids = batch.column("doc_id").slice(start + more, len(columns[0]))
+                    yield pa.RecordBatch.from_arrays([ids, *columns], names=names)
+                del first, code, chunks
 
     rows = write_and_reload(docs.select("doc_id", "text").mapInArrow(align, f"doc_id {kind}, {ALIGNED}"), fresh_dir(spark, "alignment"))
     partial = write_and_reload(count_pairs(rows), fresh_dir(spark, "alignment"))
