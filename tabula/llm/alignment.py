@@ -20,6 +20,8 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
+from collections import defaultdict
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 from itertools import chain
@@ -46,6 +48,8 @@ SLICE_CHARS = 1 << 22
 ENCODED_CHUNKS = 1 << 12
 #: Chunks whose texts are written at once.
 WRITTEN_CHUNKS = 1 << 16
+#: Bytes of aligned texts that a task gathers before it writes them, and reads back at once.
+ROW_GROUP_BYTES = 1 << 22
 #: A pair of ids as one number: the first id times this, plus the second.
 SECOND_IDS = 1 << 20
 CHUNK_END = re.compile(r"(?<=\S)(?= \S)")
@@ -189,17 +193,18 @@ class Aligner:
             while stop < len(sizes) and (stop == start or size + sizes[stop] <= SLICE_CHARS):
                 size += sizes[stop]
                 stop += 1
-            parts, first = [], [0]
-            for text in column.slice(start, stop - start).to_pylist():
-                if text:
-                    parts += CHUNK_END.split(" " + text)
-                first.append(len(parts))
-            code, distinct = pd.factorize(np.array(parts, dtype=object))
-            del parts  # the distinct ones are enough from here on
-            distinct = list(distinct)
+            number: defaultdict[str, int] = defaultdict()
+            number.default_factory = number.__len__  # a new chunk gets the next number
+            code, first = array("q"), [0]
+            for text in column.slice(start, stop - start):
+                if text := text.as_py():
+                    code.extend(map(number.__getitem__, CHUNK_END.split(" " + text)))
+                first.append(len(code))
+            distinct = list(number)
+            del number
             aligned = self.align(distinct)
             del distinct
-            yield start, np.array(first), code, aligned
+            yield start, np.array(first), np.array(code), aligned
             del code, aligned  # before the next run is read
             start = stop
 
@@ -374,7 +379,7 @@ def align_texts(docs: DataFrame, files: Tokenizers | None = None, share_pairs: i
                     yield pa.RecordBatch.from_arrays([ids, *columns], names=names)
                 del first, code, chunks
 
-    rows = write_and_reload(docs.select("doc_id", "text").mapInArrow(align, f"doc_id {kind}, {ALIGNED}"), fresh_dir(spark, "alignment"))
+    rows = _write_texts(docs.select("doc_id", "text").mapInArrow(align, f"doc_id {kind}, {ALIGNED}"))
     partial = write_and_reload(count_pairs(rows), fresh_dir(spark, "alignment"))
     shares = max(1, -(-partial.select("pair").distinct().count() // share_pairs))
     zero = F.lit(0).cast("long")
@@ -385,10 +390,17 @@ def align_texts(docs: DataFrame, files: Tokenizers | None = None, share_pairs: i
         found = _look_up(counts)("firsts", "seconds", "times")
         rows = rows.withColumn("found", found).withColumns({c: F.col(c) + F.col("found").getField(c) for c in ("n_best", "count_sum")}).drop("found")
         if share < shares - 1:
-            rows = write_and_reload(rows, fresh_dir(spark, "alignment"))
+            rows = _write_texts(rows)
     return rows.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups")
 
 
+def _write_texts(rows: DataFrame) -> DataFrame:
+    """Write aligned texts in small row groups, since their groups and pairs take several times the text's bytes."""
+    path = fresh_dir(rows.sparkSession, "alignment")
+    rows.write.option("parquet.block.size", ROW_GROUP_BYTES).parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
 def _look_up(counts: Broadcast[PairCounts]) -> Callable[..., Column]:
     """What one share of the pairs adds to ``n_best`` and ``count_sum`` of each text."""
 

@@ -3,9 +3,12 @@
 import math
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -160,6 +163,26 @@ def test_the_first_tokenizer_holds_few_chunks_at_a_time(monkeypatch):
     assert max(sizes) == 8 and sum(sizes) == 50
 
 
+def test_repeated_chunks_are_held_once():
+    aligner = alignment.Aligner(alignment.load_tokenizers())
+    texts = pa.array(["so it goes on " * 100] * 1000)
+    tracemalloc.start()
+    (_, first, code, chunks), = aligner.slices(texts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert first[-1] == len(code) and len(chunks.n_a) == code.max() + 1 < 10
+    assert peak < 24 * len(code)
+
+
+def test_aligned_texts_are_written_in_small_row_groups(spark, monkeypatch):
+    monkeypatch.setattr(alignment, "ROW_GROUP_BYTES", 1 << 16)
+    rows = spark.range(0, 4000, 1, 1).select("id", F.repeat(F.sha2(F.col("id").cast("string"), 256), 4).alias("groups"))
+    written = alignment._write_texts(rows)
+    (file,) = written.inputFiles()
+    assert pq.ParquetFile(file.removeprefix("file://")).num_row_groups > 4
+    assert written.count() == 4000
+
+
 def test_every_text_is_tokenized_once(spark, docs, tmp_path):
     """Whatever the number of shares in which pairs are counted."""
     calls = spark.sparkContext.accumulator(0)
