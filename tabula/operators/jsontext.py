@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 #: SQL types that a field's values can share; any other field stays JSON text.
 SCALARS = ("BIGINT", "DOUBLE", "DECIMAL", "STRING", "BOOLEAN")
+#: What a field's value can be, and what a text without fields can be.
+TYPES = ("number", "string", "boolean", "null", "object", "array", "missing", "broken", "not_object", "empty")
 
 
 def parse_json_strictly(text: Column | str) -> Column:
@@ -31,11 +33,11 @@ def parse_json_strictly(text: Column | str) -> Column:
 
 def kind_of(value: Column | str) -> Column:
     """The JSON type of a variant: number, string, boolean, null, object or array."""
-    name = F.regexp_extract(F.schema_of_variant(value), "^[A-Z]+", 0)
+    name = F.schema_of_variant(value)
     known = {"OBJECT": "object", "ARRAY": "array", "STRING": "string", "BOOLEAN": "boolean", "VOID": "null"}
     kind = F.lit("number")
     for sql, json in known.items():
-        kind = F.when(name == sql, json).otherwise(kind)
+        kind = F.when(name.startswith(sql), json).otherwise(kind)
     return kind
 
 
@@ -46,26 +48,29 @@ def parse_objects(df: DataFrame, text: str) -> DataFrame:
     NULL where there are fields.
     """
     parsed = df.withColumn("_value", parse_json_strictly(text))
-    is_object = F.col("_value").isNotNull() & (kind_of("_value") == "object")
-    fields = F.when(is_object, F.col("_value")).cast("map<string, variant>")
+    fields = F.try_variant_get("_value", "$", "map<string, variant>")
     odd = (
-        F.when(F.col(text).isNull(), "missing").when(F.col("_value").isNull(), "broken").when(~is_object, "not_object")
-        .when(F.size("fields") == 0, "empty")
+        F.when(F.col(text).isNull(), "missing").when(F.col("_value").isNull(), "broken")
+        .when(F.col("fields").isNull(), "not_object").when(F.size("fields") == 0, "empty")
     )
     return parsed.withColumn("fields", fields).withColumn("odd", odd).drop("_value")
 
 
 def field_types(parsed: DataFrame) -> DataFrame:
-    """Rows of :func:`parse_objects` by field and JSON type: ``field, type, n``.
+    """Rows of :func:`parse_objects` by field and JSON type: ``field, type, n, sql_type``.
 
     Rows without any field are counted under field NULL, their ``odd`` as the type.
+    ``sql_type`` is the SQL type that all the field's values share, whatever their JSON type.
     """
-    values = parsed.select(F.explode("fields").alias("field", "value")).select("field", kind_of("value").alias("type"))
-    odd = parsed.where("odd IS NOT NULL").select(F.lit(None).cast("string").alias("field"), F.col("odd").alias("type"))
-    return values.union(odd).groupBy("field", "type").agg(F.count(F.lit(1)).alias("n"))
+    # A plain explode, or a filter on ``odd``, would make Spark parse every text again in a filter at the scan.
+    values = parsed.select("odd", F.explode_outer("fields").alias("field", "value"))
+    values = values.select("field", "value", F.coalesce("odd", kind_of("value")).alias("type"))
+    counts = [F.count_if(F.col("type") == name).alias(name) for name in TYPES]
+    found = values.groupBy("field").agg(F.schema_of_variant_agg("value").alias("sql_type"), *counts)
+    return found.unpivot(["field", "sql_type"], list(TYPES), "type", "n").where("n > 0").select("field", "type", "n", "sql_type")
 
 
-def spread_fields(parsed: DataFrame, text: str) -> DataFrame:
+def spread_fields(parsed: DataFrame, text: str, types: DataFrame | None = None) -> DataFrame:
     """One column per field found in rows of :func:`parse_objects`, after the others.
 
     A column is called after ``text`` and the field, in letters, digits and
@@ -73,12 +78,13 @@ def spread_fields(parsed: DataFrame, text: str) -> DataFrame:
     field's exact name.  It has the SQL type that all the field's values share, or
     holds JSON text.  ``text`` itself is kept only where there are no fields.  There
     are as many columns as field names, so the names must fit into a table.
+    ``types`` is the result of :func:`field_types` for the same rows, if it is at hand.
     """
-    values = parsed.select(F.explode("fields").alias("field", "value"))
-    found = values.groupBy("field").agg(F.schema_of_variant_agg("value").alias("type")).orderBy("field").collect()
+    types = field_types(parsed) if types is None else types
+    found = {r.field: r.sql_type for r in types.where("field IS NOT NULL").collect()}
     taken = {c.lower() for c in parsed.columns}
     columns = []
-    for field, kind in found:
+    for field, kind in sorted(found.items()):
         plain = name = f"{text}_{re.sub(r'[^0-9A-Za-z_]', '_', field)}"
         number = 2
         while name.lower() in taken:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tabula.operators.jsontext import field_types, parse_objects, spread_fields
 from tabula.operators.sessions import sessions
-from tabula.session import fresh_dir
+from tabula.session import fresh_dir, write_and_reload
 
 
 def event_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,5 +30,6 @@ SELECT user_id, min(ts) AS session_start, max(ts) AS session_end, count(*) AS ev
 def event_props_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the events with a column for every field of their JSON text; return the fields, by type."""
     parsed = parse_objects(spark.read.parquet(f"{data_dir}/events.parquet"), "props")
-    spread_fields(parsed, "props").write.parquet(fresh_dir(spark, "event-fields"))
-    return field_types(parsed)
+    types = write_and_reload(field_types(parsed), fresh_dir(spark, "event-field-types"))
+    spread_fields(parsed, "props", types).write.parquet(fresh_dir(spark, "event-fields"))
+    return types.drop("sql_type")

@@ -55,6 +55,17 @@ def test_fields_become_columns_and_odd_texts_stay(spark, scratch):
             assert r[field.name] == (values.get(name) if typed else json.dumps(values[name]).replace(" ", "") if name in values else None)
 
 
+def test_repeated_texts_count_each_time(spark):
+    parsed = parse_objects(spark.createDataFrame([(text,) for text in TEXTS * 3], "props string"), "props")
+    found = {(r.field, r.type): r.n for r in field_types(parsed).collect()}
+    assert found == Counter(pair for text in TEXTS * 3 for pair in _plain(text))
+
+
+def test_no_events_have_no_fields(spark, scratch):
+    spark.createDataFrame([], "event_id bigint, props string").write.parquet(f"{scratch}/events.parquet")
+    assert events.event_props_fields(spark, scratch).collect() == []
+
+
 def test_every_event_is_counted(spark, odd):
     rows = spark.read.parquet(f"{odd}/events.parquet").select("props").collect()
     found = {(r.field, r.type): r.n for r in events.event_props_fields(spark, odd).collect()}

@@ -14,6 +14,7 @@ import re
 import pytest
 
 from tabula.operators import metrics
+from tabula.operators.jsontext import field_types, parse_objects
 from tabula.plans import cells, neo, possum, survey, wine
 
 
@@ -54,6 +55,12 @@ def test_class_metrics_reduce_to_counts_first(spark, tiny):
     assert "partial_count" in text
 
 
+def test_fields_of_json_text_are_found_in_one_scan(spark, tiny):
+    text = plan_text(field_types(parse_objects(spark.read.parquet(f"{tiny}/events.parquet"), "props")))
+    assert text.count("ReadSchema") == 1
+    assert text.count("parseJson") <= 3  # no filter parses the texts again
+
+
 def test_preview_is_a_top_k(spark, tiny):
     assert "TakeOrderedAndProject" in plan_text(wine.wine_preview(spark, tiny))
 
