event_props_fields: parse each JSON text once a pass

Symptom: After its scans were merged, event_props_fields still spent most of its CPU parsing: 295 and 199 task CPU seconds per GB of events in two runs.
Evidence: Every text was parsed up to three times a pass: inside an object, and inside a list for each of the two values read from it. The SQL type of a value was also worked out anew for every JSON type it was compared with.
Fix: The parsed list is now a column that both reads share, and the object is parsed only for texts with a closing bracket, as no other text can end the list early. A value's type is looked up once in a map.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2721 -> 192 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.10 GB, longest task 166 -> 8 s, peak JVM execution memory of a task 34 -> 0 MB; at 6 GB of input CPU 15816 -> 502 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.76 -> 0.70 GB, longest task 472 -> 22 s, peak JVM execution memory of a task 34 -> 0 MB; with hot keys, at 1 GB of input CPU 2798 -> 186 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.10 GB, longest task 161 -> 9 s, peak JVM execution memory of a task 34 -> 0 MB.

@@ -17,28 +17,28 @@ SCALARS = ("BIGINT", "DOUBLE", "DECIMAL", "STRING", "BOOLEAN")
 TYPES = ("number", "string", "boolean", "null", "object", "array", "missing", "broken", "not_object", "empty")
 
 
-def parse_json_strictly(text: Column | str) -> Column:
-    """The text as a variant, NULL if it isn't one whole JSON value.
+def parse_json_strictly(df: DataFrame, text: str, name: str) -> DataFrame:
+    """Add the text as a variant called ``name``, NULL if it isn't one whole JSON value.
 
     Spark's parser ends with the first value and ignores what follows, so the
-    text is also read inside a list and inside an object: whatever could follow
-    it breaks at least one of them.
+    text is read inside a list.  Only a text with a closing bracket can end that
+    list early; it is also read inside an object, and whatever could follow it
+    breaks at least one of them.
     """
-    text = F.col(text) if isinstance(text, str) else text
-    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("\n]")))
-    named = F.try_parse_json(F.concat(F.lit('{"x":'), text, F.lit("\n}")))
-    alone = F.try_variant_get(listed, "$[1]", "variant").isNull()
-    return F.when(named.isNotNull() & alone, F.try_variant_get(listed, "$[0]", "variant"))
+    listed = F.try_parse_json(F.concat(F.lit("["), F.col(text), F.lit("\n]")))
+    named = F.try_parse_json(F.concat(F.lit('{"x":'), F.col(text), F.lit("\n}")))
+    alone = F.try_variant_get("_listed", "$[1]", "variant").isNull()
+    whole = alone & (~F.contains(F.col(text), F.lit("]")) | named.isNotNull())
+    value = F.when(whole, F.try_variant_get("_listed", "$[0]", "variant"))
+    return df.withColumn("_listed", listed).withColumn(name, value).drop("_listed")
 
 
 def kind_of(value: Column | str) -> Column:
     """The JSON type of a variant: number, string, boolean, null, object or array."""
-    name = F.schema_of_variant(value)
+    name = F.substring_index(F.substring_index(F.schema_of_variant(value), "<", 1), "(", 1)
     known = {"OBJECT": "object", "ARRAY": "array", "STRING": "string", "BOOLEAN": "boolean", "VOID": "null"}
-    kind = F.lit("number")
-    for sql, json in known.items():
-        kind = F.when(name.startswith(sql), json).otherwise(kind)
-    return kind
+    kinds = F.create_map(*(F.lit(word) for pair in known.items() for word in pair))
+    return F.coalesce(F.try_element_at(kinds, name), F.lit("number"))
 
 
 def parse_objects(df: DataFrame, text: str) -> DataFrame:
@@ -47,7 +47,7 @@ def parse_objects(df: DataFrame, text: str) -> DataFrame:
     ``odd`` is ``missing`` (NULL), ``broken`` (no JSON), ``not_object``, ``empty``, or
     NULL where there are fields.
     """
-    parsed = df.withColumn("_value", parse_json_strictly(text))
+    parsed = parse_json_strictly(df, text, "_value")
     fields = F.try_variant_get("_value", "$", "map<string, variant>")
     odd = (
         F.when(F.col(text).isNull(), "missing").when(F.col("_value").isNull(), "broken")

@@ -17,6 +17,7 @@ TEXTS = [
     '{"a": 1, "b": "x"}', '{"a": 1.5}', '{"A b": null, "c":{"d":1},"e":[1]}', "", " ", '{"a":1}}', '{"a":1}]', '{"a":1} x', "1,2",
     "1],[2", '1,"y":2', "null", "3", '"s"', "{}", None, "{a:1}", "{'a':1}", '{"a":01}', '{"\\u0061":true}', '{"a":NaN}', ' {"b":"y"} ',
     "[1,2]", "1//c", '{"row":7}', "[]", '{"a":1}\n', '{"x.y\'\\"z":1, "A_b": 2}', '{"a":1', "{'a':1, }",
+    '{"b":"]"}', '{"b":"]"} ]', '{"b":"]"},1', '{"e":[{}]}', '{"e":[{}]}]x', '{"e":[]},"y":{}', '{"a":1},{"a":2}', '{"a":1},"y":2', "1]x", "1}x", "[1]]", '"]"',
 ]
 KINDS = {dict: "object", list: "array", str: "string", bool: "boolean", type(None): "null", int: "number", float: "number"}
 

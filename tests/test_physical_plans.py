@@ -58,7 +58,7 @@ def test_class_metrics_reduce_to_counts_first(spark, tiny):
 def test_fields_of_json_text_are_found_in_one_scan(spark, tiny):
     text = plan_text(field_types(parse_objects(spark.read.parquet(f"{tiny}/events.parquet"), "props")))
     assert text.count("ReadSchema") == 1
-    assert text.count("parseJson") <= 3  # no filter parses the texts again
+    assert text.count("parseJson") == 2  # inside a list, and inside an object where that leaves a doubt
 
 
 def test_preview_is_a_top_k(spark, tiny):
